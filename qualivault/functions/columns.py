@@ -38,8 +38,13 @@ def duration_hours(start, end, default: int) -> Column:
 
 
 def round_half_up(c, digits: int) -> Column:
-    """Round half away from zero (Spark's ``round`` on the decimal text of a double)."""
-    return F.round(col(c), digits)
+    """Round half away from zero, as double.
+
+    The value is first fixed to 10 decimal places, so a double that is a tie
+    up to binary representation error (12145.904999999999 for 12145.905)
+    rounds as the tie it stands for.
+    """
+    return F.round(col(c).cast("decimal(38,10)"), digits).cast("double")
 
 
 def safe_div(num, den) -> Column:

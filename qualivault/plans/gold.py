@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qualivault.functions import decision as D
+from qualivault.functions.columns import round_half_up
 from qualivault.operators.dedupe import latest_per_key
 from qualivault.plans import features as fe
 from qualivault.plans import finance as fin
@@ -133,7 +134,7 @@ def overall_risk(predictions: DataFrame, financial_risk: DataFrame) -> DataFrame
     df = predictions.select("BATCH_ID", "FAILURE_PROBABILITY") \
         .join(financial_risk, "BATCH_ID", "left")
     fr = F.coalesce(F.col("FINANCIAL_RISK"), F.lit(0.5))
-    return df.select("BATCH_ID", F.round(F.col("FAILURE_PROBABILITY") * 0.6 + fr * 0.4, 4)
+    return df.select("BATCH_ID", round_half_up(F.col("FAILURE_PROBABILITY") * 0.6 + fr * 0.4, 4)
                      .alias("OVERALL_RISK_SCORE"))
 
 

@@ -23,6 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from qualivault.functions.columns import round_half_up
 from qualivault.functions.decision import Thresholds, ml_action
 from qualivault.plans.features import CATEGORICAL_FEATURES, MODEL_FEATURES, NUMERIC_FEATURES
 from qualivault.sources import fs
@@ -170,42 +171,45 @@ def training_rows(ml_input: DataFrame, current: DataFrame) -> DataFrame:
     return model_frame(ml_input).join(release_labels(current), "BATCH_ID")
 
 
-def train_release_model(spark: SparkSession, ml_input: DataFrame, current: DataFrame,
-                        model_dir: str, params: ModelParams = ModelParams()) -> DataFrame:
-    """Train, cross-validate and evaluate; save model, metadata and importances.
-
-    The final fit and the cross-validation fits run concurrently (each is a
-    sequence of small distributed jobs).  Returns the one-row metrics frame.
-    """
+def _prepared(ml_input: DataFrame, current: DataFrame, params: ModelParams):
     rows = training_rows(ml_input, current)
     split, info = stratified_split(rows, params)
     n = sum(info["classes"].values())
     parts = max(1, math.ceil(n / params.rows_per_partition))
-    split = split.coalesce(parts).cache()
     pos = info["classes"].get(1, 0)
     neg = info["classes"].get(0, 0)
-    weight = neg / max(pos, 1)
+    return split.coalesce(parts), info, n, pos, neg, neg / max(pos, 1)
+
+
+def train_release_model(spark: SparkSession, ml_input: DataFrame, current: DataFrame,
+                        model_dir: str, params: ModelParams = ModelParams(),
+                        cross_validate: bool = True) -> DataFrame:
+    """Train on the stratified 80%, evaluate on the 20%, save model, importances and
+    metadata; with ``cross_validate`` also run the stratified folds of the 80%.
+
+    The final fit and the fold fits run concurrently (each is a sequence of
+    small distributed jobs).  Returns the one-row metrics frame.
+    """
+    split, info, n, pos, neg, weight = _prepared(ml_input, current, params)
+    split = split.cache()
     train = split.where(~F.col("TEST"))
     test = split.where(F.col("TEST"))
 
-    def fit_final():
-        return fit_release_model(train, params, weight)
-
     def fit_fold(k):
         m = fit_release_model(train.where(F.col("FOLD") != k), params, weight)
         return auc(m, train.where(F.col("FOLD") == k))
 
-    with ThreadPoolExecutor(max_workers=params.folds + 1) as pool:
-        final_future = pool.submit(fit_final)
-        fold_futures = [pool.submit(fit_fold, k) for k in range(params.folds)]
+    folds = params.folds if cross_validate else 0
+    with ThreadPoolExecutor(max_workers=folds + 1) as pool:
+        final_future = pool.submit(fit_release_model, train, params, weight)
+        fold_futures = [pool.submit(fit_fold, k) for k in range(folds)]
         model = final_future.result()
         fold_auc = [f.result() for f in fold_futures]
     test_auc = auc(model, test)
-    mean = sum(fold_auc) / len(fold_auc)
-    std = math.sqrt(sum((a - mean) ** 2 for a in fold_auc) / len(fold_auc))
     train_rows = n - sum(info["test"].values())
     metrics = {"TRAIN_ROWS": train_rows, "TEST_ROWS": n - train_rows, "POSITIVES": pos,
-               "NEGATIVES": neg, "TEST_AUC": test_auc, "CV_AUC_MEAN": mean, "CV_AUC_STD": std}
+               "NEGATIVES": neg, "TEST_AUC": test_auc}
+    metrics.update(_cv_summary(fold_auc))
     model.write().overwrite().save(f"{model_dir}/model")
     ranked = sorted(feature_importances(model), key=lambda kv: (-kv[1], kv[0]))
     spark.createDataFrame([(i + 1, name, float(v)) for i, (name, v) in enumerate(ranked)],
@@ -214,12 +218,44 @@ def train_release_model(spark: SparkSession, ml_input: DataFrame, current: DataF
     meta = {"features": MODEL_FEATURES, "categorical": CATEGORICAL_FEATURES,
             "params": asdict(params), "positive_weight": weight, "class_counts": info["classes"],
             "fold_auc": fold_auc, **metrics}
-    spark.createDataFrame([(json.dumps(meta, default=str),)], "METADATA string") \
-        .coalesce(1).write.mode("overwrite").json(f"{model_dir}/metadata")
+    _write_metadata(spark, f"{model_dir}/metadata", meta)
+    if fold_auc:
+        _write_metadata(spark, f"{model_dir}/cross_validation", {"fold_auc": fold_auc})
     split.unpersist()
     return metrics_frame(spark, metrics)
 
 
+def cross_validate_saved(spark: SparkSession, ml_input: DataFrame, current: DataFrame,
+                         model_dir: str, params: ModelParams = ModelParams()) -> list[float]:
+    """Run the stratified folds for a saved model that was trained without them."""
+    split, info, n, pos, neg, weight = _prepared(ml_input, current, params)
+    split = split.cache()
+    train = split.where(~F.col("TEST"))
+
+    def fit_fold(k):
+        m = fit_release_model(train.where(F.col("FOLD") != k), params, weight)
+        return auc(m, train.where(F.col("FOLD") == k))
+
+    with ThreadPoolExecutor(max_workers=params.folds) as pool:
+        fold_auc = list(pool.map(fit_fold, range(params.folds)))
+    split.unpersist()
+    _write_metadata(spark, f"{model_dir}/cross_validation", {"fold_auc": fold_auc})
+    return fold_auc
+
+
+def _cv_summary(fold_auc: list[float]) -> dict:
+    if not fold_auc:
+        return {"CV_AUC_MEAN": None, "CV_AUC_STD": None}
+    mean = sum(fold_auc) / len(fold_auc)
+    std = math.sqrt(sum((a - mean) ** 2 for a in fold_auc) / len(fold_auc))
+    return {"CV_AUC_MEAN": mean, "CV_AUC_STD": std}
+
+
+def _write_metadata(spark: SparkSession, path: str, meta: dict) -> None:
+    spark.createDataFrame([(json.dumps(meta, default=str),)], "METADATA string") \
+        .coalesce(1).write.mode("overwrite").json(path)
+
+
 def metrics_frame(spark: SparkSession, metrics: dict) -> DataFrame:
     return spark.createDataFrame(
         [(metrics["TRAIN_ROWS"], metrics["TEST_ROWS"], metrics["POSITIVES"], metrics["NEGATIVES"],
@@ -228,11 +264,22 @@ def metrics_frame(spark: SparkSession, metrics: dict) -> DataFrame:
         "TEST_AUC double, CV_AUC_MEAN double, CV_AUC_STD double")
 
 
+def _read_metadata(spark: SparkSession, path: str) -> dict | None:
+    if not fs.exists(spark, f"{path}/_SUCCESS"):
+        return None
+    return json.loads(spark.read.json(path).first()["METADATA"])
+
+
 def saved_metrics(spark: SparkSession, model_dir: str) -> dict | None:
-    if not fs.exists(spark, f"{model_dir}/metadata/_SUCCESS"):
+    """Saved metadata of a trained model, with cross-validation results when present."""
+    meta = _read_metadata(spark, f"{model_dir}/metadata")
+    if meta is None:
         return None
-    row = spark.read.json(f"{model_dir}/metadata").first()
-    return json.loads(row["METADATA"])
+    cv = _read_metadata(spark, f"{model_dir}/cross_validation")
+    if cv is not None:
+        meta["fold_auc"] = cv["fold_auc"]
+        meta.update(_cv_summary(cv["fold_auc"]))
+    return meta
 
 
 def load_model(model_dir: str) -> PipelineModel:
@@ -248,14 +295,14 @@ def importances_top(spark: SparkSession, model_dir: str, n: int = 15) -> DataFra
 # --------------------------------------------------------------------------
 
 def score_batches(ml_input: DataFrame, model: PipelineModel,
-                  thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """Failure probability per batch with the sterility hard rule, and the model's action."""
+                  thresholds: Thresholds = Thresholds(), key: str = "BATCH_ID") -> DataFrame:
+    """Failure probability per row with the sterility hard rule, and the model's action."""
     scored = failure_probability(model, ml_input)
     hard = (F.col("STERILITY_FAIL_FLAG") == 1) & (F.col("ENDOTOXIN_FAIL_FLAG") == 1)
     p = F.when(hard, F.lit(1.0)).otherwise(
-        F.round(F.least(F.greatest(F.col("_P_MODEL"), F.lit(0.0)), F.lit(1.0)), 6))
-    return scored.select("BATCH_ID", p.alias("FAILURE_PROBABILITY")).select(
-        "BATCH_ID", "FAILURE_PROBABILITY",
+        round_half_up(F.least(F.greatest(F.col("_P_MODEL"), F.lit(0.0)), F.lit(1.0)), 6))
+    return scored.select(key, p.alias("FAILURE_PROBABILITY")).select(
+        key, "FAILURE_PROBABILITY",
         (1 - F.col("FAILURE_PROBABILITY")).alias("RELEASE_SCORE"),
         ml_action("FAILURE_PROBABILITY", thresholds).alias("ML_ACTION"))
 

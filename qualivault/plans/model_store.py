@@ -13,7 +13,8 @@ import threading
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from qualivault.plans.model import ModelParams, load_model, saved_metrics, train_release_model
+from qualivault.plans.model import (ModelParams, cross_validate_saved, load_model, saved_metrics,
+                                    train_release_model)
 from qualivault.session import shared_folder
 from qualivault.sources import fs
 from qualivault.sources.feeds import Feeds, table_path
@@ -30,14 +31,24 @@ def model_dir_for(spark: SparkSession, feeds: Feeds, params: ModelParams) -> str
     return f"{shared_folder(spark)}/qualivault/models/{digest}"
 
 
-def ensure_trained(spark: SparkSession, feeds: Feeds, params: ModelParams = ModelParams()) -> str:
-    """Directory of a complete trained model for these feeds (training it if needed)."""
+def ensure_trained(spark: SparkSession, feeds: Feeds, params: ModelParams = ModelParams(),
+                   cross_validated: bool = False) -> str:
+    """Directory of a trained model for these feeds, training it if needed.
+
+    Scoring only needs the model; ``cross_validated`` also makes sure the
+    stratified cross-validation of the training rows has been run.
+    """
     from qualivault.plans.gold import BatchContext
     with _LOCK:
         model_dir = model_dir_for(spark, feeds, params)
-        if saved_metrics(spark, model_dir) is None:
+        meta = saved_metrics(spark, model_dir)
+        if meta is None:
+            ctx = BatchContext(feeds)
+            train_release_model(spark, ctx.ml_input, ctx.current, model_dir, params,
+                                cross_validate=cross_validated)
+        elif cross_validated and meta.get("CV_AUC_MEAN") is None:
             ctx = BatchContext(feeds)
-            train_release_model(spark, ctx.ml_input, ctx.current, model_dir, params)
+            cross_validate_saved(spark, ctx.ml_input, ctx.current, model_dir, params)
         return model_dir
 
 

@@ -16,7 +16,7 @@ from qualivault.functions import decision as D
 from qualivault.functions.columns import round_half_up
 
 
-def _numbered(df: DataFrame, name: str, order: list[Column], n: int | None) -> DataFrame:
+def numbered(df: DataFrame, name: str, order: list[Column], n: int | None) -> DataFrame:
     """Sort by ``order`` (a total order), keep ``n`` rows, number them from 1."""
     kept = df.orderBy(*order)
     if n is not None:
@@ -35,8 +35,8 @@ def batch_list_view(fact: DataFrame) -> DataFrame:
     """Every batch with decision, rounded scores, top risk factor and profit, numbered."""
     rows = fact.select(
         "BATCH_ID", "BATCH_DATE", "PRODUCT_NAME", "FINAL_DECISION", "ML_ACTION",
-        "RULE_OVERRIDE_REASON", F.round("FAILURE_PROBABILITY", 4).alias("FAILURE_PROBABILITY"),
-        F.round("RELEASE_SCORE", 4).alias("RELEASE_SCORE"), "OVERALL_RISK_SCORE",
+        "RULE_OVERRIDE_REASON", round_half_up("FAILURE_PROBABILITY", 4).alias("FAILURE_PROBABILITY"),
+        round_half_up("RELEASE_SCORE", 4).alias("RELEASE_SCORE"), "OVERALL_RISK_SCORE",
         F.col("RISK_TAG_1").alias("TOP_RISK_FACTOR_1"), "FINAL_PROFIT")
     # rows per release date (one row per date) -> rows on later dates come first
     per_date = rows.groupBy("BATCH_DATE").agg(F.count(F.lit(1)).alias("_N"))
@@ -65,8 +65,8 @@ def batch_list_filtered(fact: DataFrame, decision: str | None, product_type: str
     if product_type is not None:
         df = df.where(F.col("PRODUCT_TYPE") == product_type)
     df = df.select("BATCH_ID", "BATCH_DATE", "PRODUCT_TYPE", "FINAL_DECISION",
-                   F.round("FAILURE_PROBABILITY", 4).alias("FAILURE_PROBABILITY"))
-    out = _numbered(df, "FILTER_POSITION", list_order(), n)
+                   round_half_up("FAILURE_PROBABILITY", 4).alias("FAILURE_PROBABILITY"))
+    out = numbered(df, "FILTER_POSITION", list_order(), n)
     return out.select("FILTER_POSITION", "BATCH_ID", "PRODUCT_TYPE", "FINAL_DECISION",
                       "FAILURE_PROBABILITY")
 
@@ -186,21 +186,21 @@ def batch_improvement_lookup(fact: DataFrame, violations: DataFrame, batch_id: s
 
 def failed_batches_top10(fact: DataFrame) -> DataFrame:
     df = fact.where(F.col("FINAL_DECISION").isin("REJECT", "HOLD"))
-    out = _numbered(df, "RANK_NO", [F.col("FAILURE_PROBABILITY").desc(), F.col("BATCH_ID")], 10)
+    out = numbered(df, "RANK_NO", [F.col("FAILURE_PROBABILITY").desc(), F.col("BATCH_ID")], 10)
     return out.select("RANK_NO", "BATCH_ID", "PRODUCT_TYPE", "FINAL_DECISION",
                       "FAILURE_PROBABILITY", "RULE_OVERRIDE_REASON")
 
 
 def high_risk_top10(fact: DataFrame) -> DataFrame:
     df = fact.where((F.col("OVERALL_RISK_SCORE") > 0.6) | (F.col("FAILURE_PROBABILITY") > 0.65))
-    out = _numbered(df, "RANK_NO", [F.col("FAILURE_PROBABILITY").desc(), F.col("BATCH_ID")], 10)
+    out = numbered(df, "RANK_NO", [F.col("FAILURE_PROBABILITY").desc(), F.col("BATCH_ID")], 10)
     return out.select("RANK_NO", "BATCH_ID", "FAILURE_PROBABILITY", "OVERALL_RISK_SCORE",
                       "FINAL_DECISION")
 
 
 def released_top10(fact: DataFrame) -> DataFrame:
     df = fact.where(F.col("FINAL_DECISION") == "RELEASE")
-    out = _numbered(df, "RANK_NO", [F.col("RELEASE_SCORE").desc(), F.col("BATCH_ID")], 10)
+    out = numbered(df, "RANK_NO", [F.col("RELEASE_SCORE").desc(), F.col("BATCH_ID")], 10)
     return out.select("RANK_NO", "BATCH_ID", "PRODUCT_TYPE", "RELEASE_SCORE", "FINAL_PROFIT")
 
 
@@ -208,7 +208,7 @@ def fda_violations_top15(violations: DataFrame) -> DataFrame:
     order = [F.col("VIOLATION_CATEGORY").asc_nulls_last(),
              F.col("ESTIMATED_PENALTY_USD").desc_nulls_last(), F.col("BATCH_ID"),
              F.col("PENALTY_RULE_ID")]
-    out = _numbered(violations, "RANK_NO", order, 15)
+    out = numbered(violations, "RANK_NO", order, 15)
     return out.select("RANK_NO", "BATCH_ID", "PENALTY_RULE_ID", "VIOLATION_CATEGORY",
                       "CFR_REFERENCE", "ESTIMATED_PENALTY_USD")
 
@@ -229,7 +229,7 @@ def financial_summary(fact: DataFrame) -> DataFrame:
 def temperature_top10(quality: DataFrame) -> DataFrame:
     df = quality.select("BATCH_ID", "TEMP_VIOLATION_COUNT", "HUMIDITY_VIOLATION_COUNT",
                         "PRESSURE_VIOLATION_COUNT", "AVG_TEMP_DEVIATION_C")
-    out = _numbered(df, "RANK_NO", [F.col("TEMP_VIOLATION_COUNT").desc(), F.col("BATCH_ID")], 10)
+    out = numbered(df, "RANK_NO", [F.col("TEMP_VIOLATION_COUNT").desc(), F.col("BATCH_ID")], 10)
     return out.select("RANK_NO", "BATCH_ID", "TEMP_VIOLATION_COUNT", "HUMIDITY_VIOLATION_COUNT",
                       "PRESSURE_VIOLATION_COUNT", "AVG_TEMP_DEVIATION_C")
 
@@ -237,7 +237,7 @@ def temperature_top10(quality: DataFrame) -> DataFrame:
 def deviation_top10(quality: DataFrame) -> DataFrame:
     df = quality.select("BATCH_ID", "CRITICAL_DEVIATION_COUNT", "HIGH_DEVIATION_COUNT",
                         "TOTAL_DEVIATIONS", "WEIGHTED_DEVIATION_SCORE")
-    out = _numbered(df, "RANK_NO", [F.col("CRITICAL_DEVIATION_COUNT").desc(), F.col("BATCH_ID")], 10)
+    out = numbered(df, "RANK_NO", [F.col("CRITICAL_DEVIATION_COUNT").desc(), F.col("BATCH_ID")], 10)
     return out.select("RANK_NO", "BATCH_ID", "CRITICAL_DEVIATION_COUNT", "HIGH_DEVIATION_COUNT",
                       "TOTAL_DEVIATIONS", "WEIGHTED_DEVIATION_SCORE")
 
@@ -250,7 +250,7 @@ def product_type_summary(fact: DataFrame) -> DataFrame:
         F.sum("TOTAL_COMMITTED_REVENUE").alias("REVENUE"),
         F.sum("TOTAL_PENALTY_EXPOSURE").alias("PENALTY"))
     # one row per product type: the global numbering runs over that small table
-    out = _numbered(agg, "ROW_NO", [F.col("AVG_FAIL_PCT").desc(),
+    out = numbered(agg, "ROW_NO", [F.col("AVG_FAIL_PCT").desc(),
                                     F.col("PRODUCT_TYPE").asc_nulls_last()], None)
     return out.select("ROW_NO", "PRODUCT_TYPE", "BATCH_COUNT", "AVG_FAIL_PCT", "REJECTED",
                       "REVENUE", "PENALTY")
@@ -259,5 +259,5 @@ def product_type_summary(fact: DataFrame) -> DataFrame:
 def product_type_options(current: DataFrame) -> DataFrame:
     agg = current.where(F.col("PRODUCT_TYPE").isNotNull()).groupBy("PRODUCT_TYPE") \
         .agg(F.count(F.lit(1)).alias("BATCHES"))
-    out = _numbered(agg, "OPTION_NO", [F.col("PRODUCT_TYPE")], None)
+    out = numbered(agg, "OPTION_NO", [F.col("PRODUCT_TYPE")], None)
     return out.select("OPTION_NO", "PRODUCT_TYPE", "BATCHES")

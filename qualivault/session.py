@@ -8,6 +8,8 @@ that is what the setting points at.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -21,11 +23,13 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "qualivault", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "qualivault", extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the settings every job here assumes."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(SESSION_DEFAULTS)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -37,13 +41,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for persisted job state.
 
-    Read from ``spark.checkpoint.dir``; callers (tests, local runs) set it
-    when it is unset.
+    Read from ``spark.checkpoint.dir``.  Only a single-machine (``local``)
+    session without the setting gets a fresh temporary folder of its own; a
+    cluster session must name a folder every executor can reach.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="qualivault-"))
         folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return folder.rstrip("/")

@@ -116,15 +116,15 @@ class Feeds:
     job touches and pushes its filters into the Parquet scan.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, path_of=None):
+    def __init__(self, spark: SparkSession, folder: str, reader=None):
         self.spark = spark
         self.folder = folder
-        self._path_of = path_of or (lambda name: table_path(folder, name))
+        self._reader = reader or (lambda name: spark.read.parquet(table_path(folder, name)))
         self._cache: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(self._path_of(name))
+            self._cache[name] = self._reader(name)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
