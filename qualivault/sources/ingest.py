@@ -46,7 +46,7 @@ def typed_landing(df: DataFrame, spec: FeedSpec) -> DataFrame:
         elif src == target:
             typed = value
         else:
-            typed = F.try_cast(value, target) if isinstance(src, T.StringType) else value.cast(target)
+            typed = value.try_cast(target) if isinstance(src, T.StringType) else value.cast(target)
             problems.append(F.when(value.isNotNull() & typed.isNull(),
                                    F.lit(f"{name} is not a {target.simpleString()}")))
         cols.append(typed.alias(name))
