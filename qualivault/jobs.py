@@ -608,7 +608,10 @@ def question_routing(spark, source_dir):
 
 
 def assistant_answer_questions(spark, source_dir):
+    """Route every question and answer it; the fact and violations are checkpointed
+    once in the shared folder because a dozen canned queries read them."""
+    shared_folder(spark)
     ctx = context(spark, source_dir)
     questions = feeds_of(spark, source_dir).table(QUESTION_TABLE)
-    return assistant.answer_questions(questions, ctx.fact, ctx.violations)
+    return assistant.answer_questions(questions, ctx.fact.checkpoint(), ctx.violations.checkpoint())
 

@@ -99,15 +99,20 @@ def financial_features(feeds: Feeds, current: DataFrame | None = None) -> DataFr
         .alias("PENALTY_TO_REVENUE_RATIO"))
 
 
-def financial_risk(financial: DataFrame, enhanced: DataFrame) -> DataFrame:
+def financial_risk_expr(revenue="TOTAL_COMMITTED_REVENUE", penalty="TOTAL_PENALTY_EXPOSURE",
+                        on_time="ON_TIME_RATE_PCT") -> F.Column:
     """Penalty-to-revenue and on-time shortfall blended into a [0,1] risk (0.5 without revenue)."""
+    r, p = F.col(revenue), F.col(penalty)
+    t = F.coalesce(F.col(on_time), F.lit(100.0))
+    return F.when(r <= 0, F.lit(0.5)).otherwise(
+        round_half_up(F.least(safe_div(p, r) * 0.6 + (1 - t / 100) * 0.4, F.lit(1.0)), 4))
+
+
+def financial_risk(financial: DataFrame, enhanced: DataFrame) -> DataFrame:
+    """Financial risk of every batch of the financial features."""
     df = financial.select("BATCH_ID", "TOTAL_COMMITTED_REVENUE", "TOTAL_PENALTY_EXPOSURE") \
         .join(enhanced.select("BATCH_ID", "ON_TIME_RATE_PCT"), "BATCH_ID", "left")
-    r, p = F.col("TOTAL_COMMITTED_REVENUE"), F.col("TOTAL_PENALTY_EXPOSURE")
-    t = F.coalesce(F.col("ON_TIME_RATE_PCT"), F.lit(100.0))
-    risk = F.when(r <= 0, F.lit(0.5)).otherwise(
-        round_half_up(F.least(safe_div(p, r) * 0.6 + (1 - t / 100) * 0.4, F.lit(1.0)), 4))
-    return df.select("BATCH_ID", risk.alias("FINANCIAL_RISK"))
+    return df.select("BATCH_ID", financial_risk_expr().alias("FINANCIAL_RISK"))
 
 
 def pnl_by_decision(financial: DataFrame, overrides: DataFrame) -> DataFrame:

@@ -130,12 +130,16 @@ def final_decisions(predictions: DataFrame, quality: DataFrame, overrides: DataF
         F.col("RULE_OVERRIDE_REASON").isNotNull().alias("IS_OVERRIDDEN"))
 
 
+def overall_risk_expr(p="FAILURE_PROBABILITY", financial="FINANCIAL_RISK") -> F.Column:
+    """Model probability and financial risk (0.5 when missing) blended 60/40."""
+    fr = F.coalesce(F.col(financial), F.lit(0.5))
+    return round_half_up(F.col(p) * 0.6 + fr * 0.4, 4)
+
+
 def overall_risk(predictions: DataFrame, financial_risk: DataFrame) -> DataFrame:
     df = predictions.select("BATCH_ID", "FAILURE_PROBABILITY") \
         .join(financial_risk, "BATCH_ID", "left")
-    fr = F.coalesce(F.col("FINANCIAL_RISK"), F.lit(0.5))
-    return df.select("BATCH_ID", round_half_up(F.col("FAILURE_PROBABILITY") * 0.6 + fr * 0.4, 4)
-                     .alias("OVERALL_RISK_SCORE"))
+    return df.select("BATCH_ID", overall_risk_expr().alias("OVERALL_RISK_SCORE"))
 
 
 def batch_meta(current: DataFrame) -> DataFrame:
@@ -211,26 +215,46 @@ FACT_QUALITY_COLUMNS = [
 
 
 def batch_fact(ctx: BatchContext) -> DataFrame:
-    """One row per scored batch: meta, quality, score, overrides, tags, reasons, money."""
+    """One row per scored batch: meta, quality, score, overrides, tags, reasons, money.
+
+    The per-batch inputs are joined once on BATCH_ID into one wide row; the
+    decision, its reasons, tags, risks, bands and P&L are then column
+    expressions on that row.
+    """
     enhanced = ctx.enhanced.select(
         "BATCH_ID", F.col("START_HOUR").alias("BATCH_START_HOUR"),
         F.col("DAY_OF_WEEK").alias("BATCH_START_DOW"), F.col("IS_WEEKEND").alias("IS_WEEKEND_BATCH"),
         "IS_NIGHT_SHIFT", "TOTAL_DELIVERIES", "DELAYED_DELIVERIES", "FAILED_DELIVERIES",
-        F.coalesce(F.col("ON_TIME_RATE_PCT"), F.lit(100.0)).alias("ON_TIME_RATE_PCT"))
-    fact = (ctx.predictions.select("BATCH_ID", "FAILURE_PROBABILITY", "RELEASE_SCORE")
-            .join(ctx.decisions, "BATCH_ID")
+        F.col("ON_TIME_RATE_PCT").alias("_ON_TIME"))
+    quality = ctx.quality.select("BATCH_ID", *FACT_QUALITY_COLUMNS)
+    wide = (ctx.predictions.select("BATCH_ID", "FAILURE_PROBABILITY", "RELEASE_SCORE", "ML_ACTION")
             .join(ctx.meta, "BATCH_ID", "left")
-            .join(ctx.quality.select("BATCH_ID", *FACT_QUALITY_COLUMNS), "BATCH_ID", "left")
+            .join(quality, "BATCH_ID", "left")
             .join(enhanced, "BATCH_ID", "left")
             .join(ctx.overrides, "BATCH_ID", "left")
-            .join(ctx.tags, "BATCH_ID", "left")
-            .join(decision_reasons(ctx), "BATCH_ID", "left")
             .join(ctx.top_deviations, "BATCH_ID", "left")
             .join(ctx.financial, "BATCH_ID", "left")
-            .join(ctx.financial_risk.withColumnRenamed("FINANCIAL_RISK", "FINANCIAL_RISK_SCORE"),
-                  "BATCH_ID", "left")
-            .join(ctx.overall_risk, "BATCH_ID", "left"))
-    fact = fact.fillna(OVERRIDE_DEFAULTS)
+            .fillna(OVERRIDE_DEFAULTS))
+    reason = D.override_reason("STERILITY_FAIL_FLAG", "ENDOTOXIN_FAIL_FLAG", "HAS_AUTO_BLOCK_RULE",
+                               "FDA_CRITICAL_VIOLATIONS", "MAX_HOLD_DAYS", "ML_ACTION")
+    narrative = D.decision_reason_text("STERILITY_FAIL_FLAG", "ENDOTOXIN_FAIL_FLAG",
+                                       "HAS_AUTO_BLOCK_RULE", "CRITICAL_CFR_REFERENCE",
+                                       "FDA_CRITICAL_VIOLATIONS", "ML_ACTION", "FAILURE_PROBABILITY",
+                                       ctx.thresholds)
+    step1 = wide.select(
+        "*", reason.alias("RULE_OVERRIDE_REASON"),
+        *[D.risk_tag(n).alias(n) for n in D.RISK_TAG_RULES],
+        narrative.alias("AI_DECISION_REASON"),
+        fin.financial_risk_expr(on_time="_ON_TIME").alias("FINANCIAL_RISK_SCORE"),
+        F.coalesce(F.col("_ON_TIME"), F.lit(100.0)).alias("ON_TIME_RATE_PCT"))
+    step2 = step1.select(
+        "*", D.final_decision("RULE_OVERRIDE_REASON", "ML_ACTION").alias("FINAL_DECISION"),
+        F.col("RULE_OVERRIDE_REASON").isNotNull().alias("IS_OVERRIDDEN"),
+        overall_risk_expr(financial="FINANCIAL_RISK_SCORE").alias("OVERALL_RISK_SCORE")).drop("_ON_TIME")
     money = D.pnl("FINAL_DECISION", "TOTAL_COMMITTED_REVENUE", "TOTAL_PENALTY_EXPOSURE",
                   "TOTAL_MATERIAL_COST", "TOTAL_ESTIMATED_PENALTY_USD")
-    return fact.select("*", *[v.alias(k) for k, v in money.items()])
+    bands = {"RISK_BAND": D.risk_band("FAILURE_PROBABILITY"),
+             "RELEASE_SCORE_BAND": D.score_band("RELEASE_SCORE"),
+             "OVERALL_RISK_BAND": D.overall_risk_band("OVERALL_RISK_SCORE")}
+    return step2.select("*", *[v.alias(k) for k, v in money.items()],
+                        *[v.alias(k) for k, v in bands.items()])

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualivault.functions.decision import Thresholds
+from qualivault.plans import config
 from qualivault.plans.gold import BatchContext
 from qualivault.plans.model import load_model
 from qualivault.plans.silver import SILVER, VAULT_NAMES, load_vault
@@ -111,13 +112,15 @@ def _logged(wh: Warehouse, run_id: str, step: int, layer: str, work):
     return counts
 
 
-def run_full_refresh(feeds: Feeds, wh: Warehouse, model_dir: str,
-                     thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """SILVER, FEATURE and GOLD in order; returns this run's log rows with the outcome."""
+def run_full_refresh(feeds: Feeds, wh: Warehouse, model_dir: str) -> DataFrame:
+    """SILVER, FEATURE and GOLD in order; returns this run's log rows with the outcome.
+
+    The decision thresholds come from the warehouse's pipeline configuration.
+    """
     run_id = new_id()
     steps = [("SILVER", lambda: build_silver(feeds, wh)),
              ("FEATURE", lambda: build_features(feeds, wh)),
-             ("GOLD", lambda: build_gold(feeds, wh, load_model(model_dir), thresholds))]
+             ("GOLD", lambda: build_gold(feeds, wh, load_model(model_dir), config.thresholds(wh)))]
     result = "SUCCESS"
     for i, (layer, work) in enumerate(steps):
         try:

@@ -50,7 +50,7 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target).count()
 
-    def read_appended(self, layer: str, name: str) -> DataFrame | None:
+    def read_appended(self, layer: str, name: str, with_load_id: bool = False) -> DataFrame | None:
         """All committed loads of an append-only table (None if never loaded)."""
         base = self.path(layer, name)
         loads = [c for c in fs.list_children(self.spark, base) if c.startswith("LOAD_ID=")
@@ -58,7 +58,8 @@ class Warehouse:
         if not loads:
             return None
         paths = [f"{base}/{c}" for c in loads]
-        return self.spark.read.option("basePath", base).parquet(*paths).drop("LOAD_ID")
+        df = self.spark.read.option("basePath", base).parquet(*paths)
+        return df if with_load_id else df.drop("LOAD_ID")
 
     # ---------------------------------------------------------------- replaced
     def replace(self, layer: str, name: str, df: DataFrame) -> int:

@@ -17,6 +17,14 @@ from pyspark.sql import types as T
 from qualivault.sources.feeds import FEED_SPECS, LOAD_COLUMNS, FeedSpec
 
 NULL_TOKENS = ["NULL", "null", "N/A", ""]
+
+# Values of load columns a delivered file does not carry: the load time, the
+# file the row came from, and no source hash (the backfill job fills it).
+LOAD_COLUMN_DEFAULTS = {
+    "_RAW_LOAD_TS": lambda: F.localtimestamp(),
+    "_SOURCE_FILE": lambda: F.input_file_name(),
+    "_ROW_HASH": lambda: F.lit(None).cast("string"),
+}
 LOADED, REJECTED = "loaded", "rejected"
 
 
@@ -34,7 +42,7 @@ def typed_landing(df: DataFrame, spec: FeedSpec) -> DataFrame:
         name, target = field.name, field.dataType
         if name in LOAD_COLUMNS:
             cols.append(F.col(name).cast(target).alias(name) if name in source_types
-                        else F.lit(None).cast(target).alias(name))
+                        else LOAD_COLUMN_DEFAULTS[name]().cast(target).alias(name))
             continue
         if name not in source_types:
             cols.append(F.lit(None).cast(target).alias(name))

@@ -72,3 +72,14 @@ def test_hub_batch_watermark_skips_loaded_rows(spark, odd):
     assert n1 + n2 == hub.count() == ids
     assert n3 == 0
     assert hub.select("BATCH_ID").distinct().count() == hub.count()
+
+
+def test_config_defaults_inserted_once_and_overridable(spark):
+    from qualivault.plans import config
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="config-"))
+    assert config.ensure_defaults(wh) == 3
+    assert config.ensure_defaults(wh) == 0
+    assert config.thresholds(wh).release == 0.20
+    config.set_value(wh, "THRESHOLD_RELEASE", "0.15")
+    t = config.thresholds(wh)
+    assert (t.release, t.retest, t.hold) == (0.15, 0.40, 0.65)
