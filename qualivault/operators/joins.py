@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a reference table may have and still be shipped whole to
+# Largest row count a lookup table may have and still be shipped whole to
 # every task.
 BROADCAST_ROW_LIMIT = 100_000
 

@@ -77,10 +77,17 @@ def not_yet_stored(candidates: DataFrame, existing: DataFrame | None,
 
 
 def mark_current(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """IS_CURRENT on the greatest row per key by ``order`` (desc, nulls last).
+    """IS_CURRENT on the greatest row per key by ``order`` (nulls lowest).
 
-    Satellite versions per key are few, so the per-key window is small.
+    The greatest ``order`` per key is one partially aggregated maximum; rows
+    are flagged by a null-safe join back on key and order, so a key with very
+    many versions is never sorted in one task.
     """
-    from pyspark.sql import Window
-    w = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
-    return df.withColumn("IS_CURRENT", F.row_number().over(w) == 1)
+    order = list(order)
+    latest = df.groupBy(key).agg(F.max(F.struct(*order)).alias("_L"))
+    latest = latest.select(F.col(key).alias("_K"), *[F.col("_L")[c].alias(f"_L_{c}") for c in order],
+                           F.lit(True).alias("_HIT"))
+    cond = [df[key] == latest["_K"]] + [df[c].eqNullSafe(latest[f"_L_{c}"]) for c in order]
+    flagged = df.join(latest, cond, "left")
+    return flagged.withColumn("IS_CURRENT", F.coalesce(F.col("_HIT"), F.lit(False))) \
+        .drop("_K", "_HIT", *[f"_L_{c}" for c in order])

@@ -228,7 +228,7 @@ DEVIATION_COUNTS = ["TOTAL_DEVIATIONS", "CRITICAL_DEVIATION_COUNT", "HIGH_DEVIAT
                     "PROCESS_DEVIATION_COUNT", "EQUIPMENT_DEVIATION_COUNT",
                     "HUMAN_DEVIATION_COUNT", "ENV_DEVIATION_COUNT"]
 
-QUALITY_CONTRACT_COLUMNS = [
+QUALITY_COLUMNS = [
     "BATCH_ID", "PRODUCT_TYPE", "BATCH_DURATION_HOURS", "PASS_RATE_PCT", "OOS_RATE_PCT",
     "FAIL_RATE_PCT", "STERILITY_X_ENDOTOXIN", "IOT_VIOLATION_DENSITY", "TEMP_X_DURATION",
     "DEVIATION_DENSITY", "CRITICAL_DEV_RATE", "TEMP_X_CRITICAL_DEV", "PROCESS_VARIANCE",
@@ -279,7 +279,7 @@ def quality_feature_table(feeds: Feeds, current: DataFrame | None = None) -> Dat
 
 
 def quality_features(feeds: Feeds) -> DataFrame:
-    return quality_feature_table(feeds).select(*QUALITY_CONTRACT_COLUMNS)
+    return quality_feature_table(feeds).select(*QUALITY_COLUMNS)
 
 
 # --------------------------------------------------------------------------

@@ -2,9 +2,8 @@
 
 Top-N reports sort-and-limit (each partition keeps its own top N before the
 merge); numbering happens on the few kept rows.  The full batch list is
-numbered without a single global window: rows are numbered inside their
-release date and shifted by the count of rows on earlier dates, which comes
-from a table with one row per date.
+numbered by a distributed sort (see ``operators.ranking``), not by a single
+global window.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from qualivault.functions import decision as D
 from qualivault.functions.columns import round_half_up
+from qualivault.operators.ranking import number_rows
 
 
 def numbered(df: DataFrame, name: str, order: list[Column], n: int | None) -> DataFrame:
@@ -32,26 +32,16 @@ def list_order() -> list[Column]:
 
 
 def batch_list_view(fact: DataFrame) -> DataFrame:
-    """Every batch with decision, rounded scores, top risk factor and profit, numbered."""
+    """Every batch with decision, rounded scores, top risk factor and profit, numbered
+    newest release date first, riskiest first, then by id."""
     rows = fact.select(
         "BATCH_ID", "BATCH_DATE", "PRODUCT_NAME", "FINAL_DECISION", "ML_ACTION",
         "RULE_OVERRIDE_REASON", round_half_up("FAILURE_PROBABILITY", 4).alias("FAILURE_PROBABILITY"),
         round_half_up("RELEASE_SCORE", 4).alias("RELEASE_SCORE"), "OVERALL_RISK_SCORE",
         F.col("RISK_TAG_1").alias("TOP_RISK_FACTOR_1"), "FINAL_PROFIT")
-    # rows per release date (one row per date) -> rows on later dates come first
-    per_date = rows.groupBy("BATCH_DATE").agg(F.count(F.lit(1)).alias("_N"))
-    before = Window.orderBy(F.col("BATCH_DATE").desc_nulls_last()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_date.select("BATCH_DATE", F.coalesce(F.sum("_N").over(before), F.lit(0))
-                              .alias("_OFFSET"))
-    within = Window.partitionBy("BATCH_DATE").orderBy(F.col("FAILURE_PROBABILITY").desc(),
-                                                      F.col("BATCH_ID"))
-    numbered = rows.withColumn("_RN", F.row_number().over(within)) \
-        .join(offsets, rows["BATCH_DATE"].eqNullSafe(offsets["BATCH_DATE"])) \
-        .drop(offsets["BATCH_DATE"])
-    return numbered.select(
-        (F.col("_OFFSET") + F.col("_RN")).cast("int").alias("LIST_POSITION"),
-        "BATCH_ID", "BATCH_DATE", "PRODUCT_NAME", "FINAL_DECISION", "ML_ACTION",
+    out = number_rows(rows, list_order(), "LIST_POSITION")
+    return out.select(
+        "LIST_POSITION", "BATCH_ID", "BATCH_DATE", "PRODUCT_NAME", "FINAL_DECISION", "ML_ACTION",
         "RULE_OVERRIDE_REASON", "FAILURE_PROBABILITY", "RELEASE_SCORE", "OVERALL_RISK_SCORE",
         "TOP_RISK_FACTOR_1", "FINAL_PROFIT")
 
