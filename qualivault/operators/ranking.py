@@ -15,9 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from qualivault.session import shared_folder
+
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """``df`` with ``name`` = 1, 2, ... following ``order`` (which must be total)."""
+    shared_folder(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     placed = ordered.withColumn("_PID", F.spark_partition_id()) \
         .withColumn("_MID", F.monotonically_increasing_id())

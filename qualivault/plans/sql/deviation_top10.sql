@@ -94,7 +94,9 @@ qf AS (
            coalesce(v.PROCESS_DEVIATION_COUNT, 0) AS PROCESS_DEVIATION_COUNT,
            coalesce(v.EQUIPMENT_DEVIATION_COUNT, 0) AS EQUIPMENT_DEVIATION_COUNT,
            coalesce(v.HUMAN_DEVIATION_COUNT, 0) AS HUMAN_DEVIATION_COUNT,
-           coalesce(r.REPEAT_TEST_COUNT, 0) AS REPEAT_TEST_COUNT
+           coalesce(r.REPEAT_TEST_COUNT, 0) AS REPEAT_TEST_COUNT,
+           coalesce(s.TEMP_MAX_EXCURSION_MINS, 0) AS TEMP_MAX_EXCURSION_MINS,
+           d.BATCH_SIZE, d.PROCESS_STAGE, d.PLANT_ID, d.START_TIME
     FROM dur d
     LEFT JOIN lab l USING (BATCH_ID) LEFT JOIN sen s USING (BATCH_ID)
     LEFT JOIN dev v USING (BATCH_ID) LEFT JOIN rep r USING (BATCH_ID)
