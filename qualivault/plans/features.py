@@ -59,18 +59,24 @@ def deliveries(feeds: Feeds, columns) -> DataFrame:
     return distinct_by(df, ["FULFILLMENT_ID"], columns)
 
 
-def _only_batches(per_batch: DataFrame, feeds: Feeds) -> DataFrame:
-    return per_batch.join(batch_ids(feeds), "BATCH_ID", "left_semi")
+def _only_batches(per_batch: DataFrame, feeds: Feeds, ids: DataFrame | None = None) -> DataFrame:
+    return per_batch.join(ids if ids is not None else batch_ids(feeds), "BATCH_ID", "left_semi")
 
 
 # --------------------------------------------------------------------------
 # laboratory
 # --------------------------------------------------------------------------
 
-def lab_features(feeds: Feeds) -> DataFrame:
-    """Test counts by status, failure flags and normalised spec distance per batch."""
+LAB_COLUMNS = ["BATCH_ID", "TOTAL_TESTS", "FAILED_TESTS", "OOS_COUNT", "BORDERLINE_COUNT",
+               "PASSED_TESTS", "STERILITY_FAIL_FLAG", "ENDOTOXIN_FAIL_FLAG", "POTENCY_FAIL_FLAG",
+               "AVG_SPEC_DISTANCE_NORMALIZED"]
+
+
+def lab_aggregates(feeds: Feeds) -> DataFrame:
+    """Per batch id of the lab feed (known batch or not): test counts by status,
+    failure flags, normalised spec distance and repeated tests, from one pass."""
     tests = current_tests(feeds, ["BATCH_ID", "TEST_NAME", "RESULT_STATUS", "TEST_RESULT",
-                                  "SPEC_MIN", "SPEC_MAX"])
+                                  "SPEC_MIN", "SPEC_MAX", "REPEAT_TEST_FLAG"])
     status = F.col("RESULT_STATUS")
     name = F.upper(F.col("TEST_NAME"))
     failed = status.isin(*FAIL_STATES)
@@ -78,7 +84,7 @@ def lab_features(feeds: Feeds) -> DataFrame:
     mid = (F.col("SPEC_MIN") + F.col("SPEC_MAX")) / 2
     distance = (F.when(F.coalesce(half <= 0, F.lit(True)), F.lit(0.0))
                 .otherwise(F.abs(F.col("TEST_RESULT") - mid) / half))
-    agg = tests.where(F.col("BATCH_ID").isNotNull()).groupBy("BATCH_ID").agg(
+    return tests.where(F.col("BATCH_ID").isNotNull()).groupBy("BATCH_ID").agg(
         F.count(F.lit(1)).alias("TOTAL_TESTS"),
         count_where(status == "FAIL").alias("FAILED_TESTS"),
         count_where(status == "OOS").alias("OOS_COUNT"),
@@ -88,16 +94,18 @@ def lab_features(feeds: Feeds) -> DataFrame:
         F.max(flag(name.contains("ENDOTOXIN") & failed)).alias("ENDOTOXIN_FAIL_FLAG"),
         F.max(flag(name.contains("POTENCY") & failed)).alias("POTENCY_FAIL_FLAG"),
         F.avg(distance).alias("AVG_SPEC_DISTANCE_NORMALIZED"),
+        count_where(F.upper(F.trim(F.col("REPEAT_TEST_FLAG"))) == "TRUE").alias("REPEAT_TEST_COUNT"),
     )
-    return _only_batches(agg, feeds)
+
+
+def lab_features(feeds: Feeds, ids: DataFrame | None = None) -> DataFrame:
+    """Test counts by status, failure flags and normalised spec distance per batch."""
+    return _only_batches(lab_aggregates(feeds), feeds, ids).select(*LAB_COLUMNS)
 
 
 def repeat_test_counts(feeds: Feeds) -> DataFrame:
     """Repeated tests (flag trimmed and upper-cased equals TRUE) per batch id."""
-    tests = current_tests(feeds, ["BATCH_ID", "REPEAT_TEST_FLAG"])
-    return tests.where(F.col("BATCH_ID").isNotNull()).groupBy("BATCH_ID").agg(
-        count_where(F.upper(F.trim(F.col("REPEAT_TEST_FLAG"))) == "TRUE")
-        .alias("REPEAT_TEST_COUNT"))
+    return lab_aggregates(feeds).select("BATCH_ID", "REPEAT_TEST_COUNT")
 
 
 # --------------------------------------------------------------------------
@@ -132,18 +140,22 @@ SENSOR_COLUMNS = ["BATCH_ID", "SENSOR_TYPE", "SENSOR_VALUE", "THRESHOLD_MIN",
                   "THRESHOLD_MAX", "IS_OUT_OF_RANGE"]
 
 
-def sensor_features(feeds: Feeds) -> DataFrame:
+def sensor_features(feeds: Feeds, ids: DataFrame | None = None) -> DataFrame:
     """Temperature statistics and violation counts per batch."""
     readings = current_readings(feeds, SENSOR_COLUMNS)
-    return _only_batches(sensor_reading_aggregates(readings), feeds)
+    return _only_batches(sensor_reading_aggregates(readings), feeds, ids)
 
 
 # --------------------------------------------------------------------------
 # deviations
 # --------------------------------------------------------------------------
 
-def deviation_features(feeds: Feeds) -> DataFrame:
+def deviation_features(feeds: Feeds, ids: DataFrame | None = None) -> DataFrame:
     """Deviation counts by severity and type and a severity-weighted score per batch."""
+    return _only_batches(_deviation_aggregates(feeds), feeds, ids)
+
+
+def _deviation_aggregates(feeds: Feeds) -> DataFrame:
     devs = current_deviations(feeds, ["BATCH_ID", "SEVERITY", "DEVIATION_TYPE"])
     sev = F.upper(F.col("SEVERITY"))
     dtype = F.upper(F.col("DEVIATION_TYPE"))
@@ -164,7 +176,7 @@ def deviation_features(feeds: Feeds) -> DataFrame:
         count_where(has("HUMAN") | has("OPERATOR")).alias("HUMAN_DEVIATION_COUNT"),
         count_where(has("ENVIRONMENT")).alias("ENV_DEVIATION_COUNT"),
     )
-    return _only_batches(agg, feeds)
+    return agg
 
 
 # --------------------------------------------------------------------------
@@ -243,10 +255,11 @@ def quality_feature_table(feeds: Feeds, current: DataFrame | None = None) -> Dat
     """
     cur = current if current is not None else current_batch_rows(feeds)
     base = batch_duration_hours(feeds, cur)
-    df = (base.join(lab_features(feeds), "BATCH_ID", "left")
-          .join(repeat_test_counts(feeds), "BATCH_ID", "left")
-          .join(sensor_features(feeds), "BATCH_ID", "left")
-          .join(deviation_features(feeds), "BATCH_ID", "left"))
+    # left joins onto the batches keep only known batch ids, so the per-feed
+    # aggregates need no separate batch filter here
+    df = (base.join(lab_aggregates(feeds), "BATCH_ID", "left")
+          .join(sensor_reading_aggregates(current_readings(feeds, SENSOR_COLUMNS)), "BATCH_ID", "left")
+          .join(_deviation_aggregates(feeds), "BATCH_ID", "left"))
     zero_fill = {c: 0 for c in LAB_COUNTS + SENSOR_COUNTS + DEVIATION_COUNTS + ["REPEAT_TEST_COUNT"]}
     df = df.fillna(zero_fill).fillna({"TOTAL_SENSOR_READINGS": 1})
     hours = F.col("BATCH_DURATION_HOURS")
