@@ -200,6 +200,10 @@ class LoadStopped(RuntimeError):
     """Raised when a load is deliberately stopped after a given object."""
 
 
+class VaultLoadError(RuntimeError):
+    """A vault object failed to load; the message names the object."""
+
+
 def load_object(obj: VaultObject, feeds: Feeds, wh: Warehouse, as_of: datetime) -> int:
     existing = wh.read_appended(SILVER, obj.name)
     candidates = obj.build(feeds, existing, as_of)
@@ -217,7 +221,10 @@ def load_vault(feeds: Feeds, wh: Warehouse, as_of: datetime | None = None,
     as_of = as_of or utc_now()
     done = []
     for obj in VAULT_OBJECTS:
-        n = load_object(obj, feeds, wh, as_of)
+        try:
+            n = load_object(obj, feeds, wh, as_of)
+        except Exception as err:
+            raise VaultLoadError(f"vault load failed at {obj.name}: {err}") from err
         done.append((obj.name, n))
         if on_object:
             on_object(obj.name, n)

@@ -83,3 +83,19 @@ def test_config_defaults_inserted_once_and_overridable(spark):
     config.set_value(wh, "THRESHOLD_RELEASE", "0.15")
     t = config.thresholds(wh)
     assert (t.release, t.retest, t.hold) == (0.15, 0.40, 0.65)
+
+
+def test_failed_object_is_named_and_stops_the_load(spark, odd):
+    feeds = Feeds(spark, odd)
+
+    def reader(name):
+        if name == "deviations":
+            raise FileNotFoundError("deviations feed not delivered")
+        return feeds.table(name)
+
+    broken = Feeds(spark, odd, reader)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="vault-d-"))
+    with pytest.raises(silver.VaultLoadError, match="HUB_DEVIATION"):
+        silver.load_vault(broken, wh)
+    assert wh.read_appended(silver.SILVER, "HUB_LAB_TEST") is not None
+    assert wh.read_appended(silver.SILVER, "SAT_BATCH") is None
