@@ -8,6 +8,7 @@ that is what the setting points at.
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -42,14 +43,17 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for persisted job state.
 
     Read from ``spark.checkpoint.dir``.  Only a single-machine (``local``)
-    session without the setting gets a fresh temporary folder of its own; a
-    cluster session must name a folder every executor can reach.
+    session without the setting gets a folder of its own under the system's
+    temporary folder; a cluster session must name a folder every executor can
+    reach.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="qualivault-"))
-        folder = spark.sparkContext.getCheckpointDir()
+        # one machine: a stable folder, so trained models are reused across processes
+        folder = os.path.join(tempfile.gettempdir(), f"qualivault-shared-{os.getuid()}")
+        os.makedirs(folder, exist_ok=True)
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
