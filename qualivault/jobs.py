@@ -53,8 +53,14 @@ def row_hash_backfill(spark, source_dir):
     return checks.row_hash_backfill(feeds_of(spark, source_dir))
 
 
+CURRENT_ROW_LEAD = ["BATCH_ID", "PRODUCT_ID", "BATCH_STATUS", "START_TIME", "END_TIME", "UPDATED_AT",
+                    "_RAW_LOAD_TS"]
+
+
 def current_batch_rows(spark, source_dir):
-    return fe.current_batch_rows(feeds_of(spark, source_dir))
+    """Latest delivered record of each batch: identifying columns first, then the rest."""
+    cur = fe.current_batch_rows(feeds_of(spark, source_dir))
+    return cur.select(*CURRENT_ROW_LEAD, *[c for c in cur.columns if c not in CURRENT_ROW_LEAD])
 
 
 # ------------------------------------------------------------------ vault

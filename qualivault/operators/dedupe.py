@@ -35,7 +35,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         df = df.filter(cond)
     packed = F.max(F.struct(*[F.col(c) for c in order + payload])).alias("_pick")
     out = df.groupBy(*keys).agg(packed)
-    return out.select(*keys, *[F.col("_pick")[c].alias(c) for c in order + payload])
+    wanted = set(keys + order + payload)
+    return out.select(*[F.col(c) if c in keys else F.col("_pick")[c].alias(c)
+                        for c in df.columns if c in wanted])
 
 
 def distinct_by(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
