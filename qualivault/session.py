@@ -23,6 +23,21 @@ SESSION_DEFAULTS = {
 }
 
 
+# Settings for a large cluster reading the full feeds (hundreds of TB): a high
+# initial shuffle width that adaptive execution coalesces to ~256 MB
+# partitions, splits of hot partitions in joins, and 256 MB input splits so
+# each task's share of the largest feed (sensor readings) fits its memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "qualivault", extra: dict | None = None,
                   driver_memory: str = "8g") -> SparkSession:
