@@ -99,3 +99,23 @@ def test_failed_object_is_named_and_stops_the_load(spark, odd):
         silver.load_vault(broken, wh)
     assert wh.read_appended(silver.SILVER, "HUB_LAB_TEST") is not None
     assert wh.read_appended(silver.SILVER, "SAT_BATCH") is None
+
+
+def test_rerun_job_reports_zero_inserts_and_full_totals(spark, odd):
+    from qualivault import jobs
+    rerun = {r.OBJECT: r for r in jobs.silver_rerun_idempotent(spark, odd).collect()}
+    built = {r.OBJECT: r.ROWS_INSERTED for r in jobs.build_silver_vault(spark, odd).collect()}
+    assert set(rerun) == set(built) == set(silver.VAULT_NAMES)
+    assert all(r.ROWS_INSERTED == 0 for r in rerun.values())
+    assert all(rerun[n].ROWS_TOTAL == built[n] for n in built)
+
+
+def test_watermark_job_adds_only_new_batches(spark, odd):
+    from qualivault import jobs
+    second = jobs.hub_incremental_watermark(spark, odd).toPandas()
+    full = jobs.hub_batch_load(spark, odd).toPandas()
+    assert second.BATCH_ID.is_unique
+    assert set(second.BATCH_ID) <= set(full.BATCH_ID)
+    merged = second.merge(full, on="BATCH_ID", suffixes=("", "_ALL"))
+    assert (merged.HK_BATCH == merged.HK_BATCH_ALL).all()
+    assert (merged.LOAD_DATE == merged.LOAD_DATE_ALL).all()
