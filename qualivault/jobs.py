@@ -231,7 +231,7 @@ def build_silver_vault(spark, source_dir):
     feeds = feeds_of(spark, source_dir)
     wh = scratch_warehouse(spark, "silver")
     run_id = new_id()
-    counts = refresh._logged(wh, run_id, 1, "SILVER", lambda: refresh.build_silver(feeds, wh))
+    counts = refresh.run_logged(wh, run_id, 1, "SILVER", lambda: refresh.build_silver(feeds, wh))
     return spark.createDataFrame(counts, "OBJECT string, ROWS_INSERTED bigint")
 
 
@@ -297,7 +297,7 @@ def build_feature_layer(spark, source_dir):
     """Land the feeds, then rebuild the five feature tables; rows per table."""
     wh = scratch_warehouse(spark, "feature")
     refresh.ingest_raw_feeds(feeds_of(spark, source_dir), wh)
-    counts = refresh._logged(wh, new_id(), 1, "FEATURE",
+    counts = refresh.run_logged(wh, new_id(), 1, "FEATURE",
                              lambda: refresh.build_features(refresh.raw_feeds(wh), wh))
     return spark.createDataFrame(counts, "TABLE_NAME string, ROWS bigint")
 
@@ -512,7 +512,7 @@ def build_gold_layer(spark, source_dir):
     refresh.ingest_raw_feeds(feeds, wh)
     raw = refresh.raw_feeds(wh)
     refresh.build_features(raw, wh)
-    counts = refresh._logged(wh, new_id(), 1, "GOLD", lambda: refresh.build_gold(raw, wh, model))
+    counts = refresh.run_logged(wh, new_id(), 1, "GOLD", lambda: refresh.build_gold(raw, wh, model))
     return spark.createDataFrame(counts, "TABLE_NAME string, ROWS bigint")
 
 
@@ -576,7 +576,7 @@ def whatif_recommendations(spark, source_dir):
 
 def whatif_rescore_batch(spark, source_dir):
     ctx = context(spark, source_dir)
-    return whatif.rescore(ctx, _scenarios(spark, source_dir), ctx._model)
+    return whatif.rescore(ctx, _scenarios(spark, source_dir), ctx.model)
 
 
 def whatif_outcome(spark, source_dir):
@@ -587,7 +587,7 @@ def _append_simulations(spark, source_dir, wh: Warehouse) -> str:
     ctx = context(spark, source_dir)
     scenarios = _scenarios(spark, source_dir)
     run_id = new_id()
-    rows = whatif.simulation_log_rows(whatif.rescore(ctx, scenarios, ctx._model), scenarios,
+    rows = whatif.simulation_log_rows(whatif.rescore(ctx, scenarios, ctx.model), scenarios,
                                       run_id, utc_now())
     wh.append("GOLD", "BATCH_SIMULATION_LOG", rows)
     return run_id

@@ -38,6 +38,10 @@ class BatchContext:
         self._predictions = predictions
         self.thresholds = thresholds
 
+    @property
+    def model(self) -> PipelineModel | None:
+        return self._model
+
     @cached_property
     def current(self) -> DataFrame:
         return fe.current_batch_rows(self.feeds)

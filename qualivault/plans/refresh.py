@@ -99,7 +99,12 @@ def build_gold(feeds: Feeds, wh: Warehouse, model: PipelineModel,
 
 # ------------------------------------------------------------------ full refresh
 
-def _logged(wh: Warehouse, run_id: str, step: int, layer: str, work):
+def run_logged(wh: Warehouse, run_id: str, step: int, layer: str, work):
+    """Run one layer between a STARTED and a COMPLETED/FAILED run-log row.
+
+    ``work()`` returns (table, rows) pairs; their rows are the layer's
+    ROWS_PROCESSED.  A failure is logged and then re-raised unchanged.
+    """
     wh.log(run_id, step, layer, "STARTED")
     try:
         counts = work()
@@ -124,7 +129,7 @@ def run_full_refresh(feeds: Feeds, wh: Warehouse, model_dir: str) -> DataFrame:
     result = "SUCCESS"
     for i, (layer, work) in enumerate(steps):
         try:
-            _logged(wh, run_id, 2 * i + 1, layer, work)
+            run_logged(wh, run_id, 2 * i + 1, layer, work)
         except Exception:
             result = f"FAILED_AT_{layer}"
             break
