@@ -183,12 +183,12 @@ def _prepared(ml_input: DataFrame, current: DataFrame, params: ModelParams):
 
 def train_release_model(spark: SparkSession, ml_input: DataFrame, current: DataFrame,
                         model_dir: str, params: ModelParams = ModelParams(),
-                        cross_validate: bool = True) -> DataFrame:
+                        cross_validate: bool = True) -> tuple[DataFrame, PipelineModel]:
     """Train on the stratified 80%, evaluate on the 20%, save model, importances and
     metadata; with ``cross_validate`` also run the stratified folds of the 80%.
 
     The final fit and the fold fits run concurrently (each is a sequence of
-    small distributed jobs).  Returns the one-row metrics frame.
+    small distributed jobs).  Returns the one-row metrics frame and the model.
     """
     split, info, n, pos, neg, weight = _prepared(ml_input, current, params)
     split = split.cache()
@@ -222,7 +222,7 @@ def train_release_model(spark: SparkSession, ml_input: DataFrame, current: DataF
     if fold_auc:
         _write_metadata(spark, f"{model_dir}/cross_validation", {"fold_auc": fold_auc})
     split.unpersist()
-    return metrics_frame(spark, metrics)
+    return metrics_frame(spark, metrics), model
 
 
 def cross_validate_saved(spark: SparkSession, ml_input: DataFrame, current: DataFrame,

@@ -44,14 +44,21 @@ def ensure_trained(spark: SparkSession, feeds: Feeds, params: ModelParams = Mode
         meta = saved_metrics(spark, model_dir)
         if meta is None:
             ctx = BatchContext(feeds)
-            train_release_model(spark, ctx.ml_input, ctx.current, model_dir, params,
-                                cross_validate=cross_validated)
+            _, model = train_release_model(spark, ctx.ml_input, ctx.current, model_dir, params,
+                                           cross_validate=cross_validated)
+            _LOADED[model_dir] = model
         elif cross_validated and meta.get("CV_AUC_MEAN") is None:
             ctx = BatchContext(feeds)
             cross_validate_saved(spark, ctx.ml_input, ctx.current, model_dir, params)
         return model_dir
 
 
+def remember(model_dir: str, model: PipelineModel) -> None:
+    """Keep a model just trained into ``model_dir`` for reuse in this process."""
+    with _LOCK:
+        _LOADED[model_dir] = model
+
+
 def release_model(spark: SparkSession, feeds: Feeds, params: ModelParams = ModelParams()) -> PipelineModel:
     model_dir = ensure_trained(spark, feeds, params)
     with _LOCK:
