@@ -66,11 +66,6 @@ def material_cost_per_batch(feeds: Feeds) -> DataFrame:
     return agg.join(batch_ids(feeds), "BATCH_ID", "left_semi")
 
 
-FINANCIAL_COLUMNS = ["BATCH_ID", "TOTAL_COMMITTED_REVENUE", "TOTAL_MATERIAL_COST", "GROSS_MARGIN",
-                     "GROSS_MARGIN_PCT", "TOTAL_PENALTY_EXPOSURE", "COST_PER_BATCH_UNIT",
-                     "PENALTY_TO_REVENUE_RATIO"]
-
-
 def financial_features(feeds: Feeds, current: DataFrame | None = None) -> DataFrame:
     """Revenue (deliveries first, else pro-rata agreements), cost, margin and exposure."""
     cur = current if current is not None else current_batch_rows(feeds)

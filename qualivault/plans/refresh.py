@@ -30,7 +30,6 @@ RAW, FEATURE, GOLD = "RAW", "FEATURE", "GOLD"
 FEATURE_TABLES = ["FEAT_BATCH_QUALITY_FEATURES", "FEAT_ML_INPUT", "FEAT_FDA_RULE_VIOLATIONS",
                   "FEAT_FINANCIAL_FEATURES", "FEAT_ML_ENHANCED"]
 GOLD_TABLES = ["ML_PREDICTIONS", "RULE_ENGINE_OVERRIDES", "BATCH_FACT"]
-LAYERS = ["SILVER", "FEATURE", "GOLD"]
 
 
 # ------------------------------------------------------------------ raw landing

@@ -23,10 +23,6 @@ from qualivault.sources.feeds import Feeds
 
 AUTO_BLOCK_KEY = "*AUTO_BLOCK_RELEASE*"
 
-RULE_COLUMNS = ["PENALTY_RULE_ID", "CFR_REFERENCE", "VIOLATION_TYPE", "VIOLATION_CATEGORY",
-                "APPLICABLE_PRODUCT_TYPE", "MIN_PENALTY_USD", "MAX_PENALTY_USD",
-                "AUTO_BLOCK_RELEASE", "MANDATORY_CAPA", "REGULATORY_HOLD_DAYS"]
-
 
 def current_rule_versions(feeds: Feeds) -> DataFrame:
     """Each rule's latest-loaded version, text flags as delivered."""

@@ -98,8 +98,6 @@ FEED_SPECS: dict[str, FeedSpec] = {spec.name: spec for spec in [
         ("CREATED_AT", TS)), ("PENALTY_RULE_ID", "_RAW_LOAD_TS")),
 ]}
 
-FEED_NAMES = list(FEED_SPECS)
-
 # Request tables that drive the what-if and assistant jobs (not vault feeds).
 SCENARIO_TABLE = "whatif_scenarios"
 QUESTION_TABLE = "assistant_questions"

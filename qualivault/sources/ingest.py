@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from qualivault.sources.feeds import FEED_SPECS, LOAD_COLUMNS, FeedSpec
+from qualivault.sources.feeds import LOAD_COLUMNS, FeedSpec
 
 NULL_TOKENS = ["NULL", "null", "N/A", ""]
 
@@ -97,6 +97,3 @@ def loaded_rows(spark: SparkSession, target: str) -> DataFrame:
 
 def quarantined_rows(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).where(F.col("LANDING") == REJECTED).drop("LANDING")
-
-
-FEEDS = list(FEED_SPECS.values())
