@@ -24,7 +24,7 @@ def job_names() -> list[str]:
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         params = list(inspect.signature(fn).parameters)
         if (fn.__module__ == jobs.__name__ and params[:2] == ["spark", "source_dir"]
-                and name not in HELPERS):
+                and name not in HELPERS and not name.startswith("_")):
             names.append(name)
     return sorted(names)
 
@@ -39,7 +39,9 @@ def main(argv=None) -> int:
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(job_names()))
+        for name in job_names():
+            doc = (getattr(jobs, name).__doc__ or "").strip().split("\n")[0]
+            print(f"{name:32s} {doc}")
         return 0
     if args.job not in job_names() or not args.source_dir:
         parser.error(f"unknown job {args.job!r} or missing SOURCE_DIR (see --list)")

@@ -46,10 +46,12 @@ def ingest_raw_feeds(spark, source_dir):
 
 
 def key_quality_check(spark, source_dir):
+    """Record-id quality of every feed: rows, null ids, distinct and repeated ids, repeated rows."""
     return checks.key_quality_check(feeds_of(spark, source_dir))
 
 
 def row_hash_backfill(spark, source_dir):
+    """Batch records with missing source row hashes filled from id, status and update time."""
     return checks.row_hash_backfill(feeds_of(spark, source_dir))
 
 
@@ -89,11 +91,13 @@ HUB_KEYS = [("PRODUCT", "HUB_PRODUCT", "PRODUCT_ID", "HK_PRODUCT"),
 
 
 def hub_batch_load(spark, source_dir):
+    """Batch hub rows of a first load: one per batch id with its hash key and first load time."""
     wh = _load(spark, source_dir, ["HUB_BATCH"], "hub")
     return _stored(wh, "HUB_BATCH").select("HK_BATCH", "BATCH_ID", "LOAD_DATE")
 
 
 def hub_keys_load(spark, source_dir):
+    """First load of the product, customer, agreement, sensor, lab-test, deviation and rule hubs."""
     wh = _load(spark, source_dir, [h[1] for h in HUB_KEYS], "hubs")
     out = None
     for hub, table, key, hk in HUB_KEYS:
@@ -138,6 +142,7 @@ LINK_PAIRS = [("BATCH_PRODUCT", "LNK_BATCH_PRODUCT", "BATCH_ID", "PRODUCT_ID"),
 
 
 def link_pairs_load(spark, source_dir):
+    """First load of the five two-way links (batch-product, customer-agreement, ...)."""
     wh = _load(spark, source_dir, [p[1] for p in LINK_PAIRS], "links")
     out = None
     for link, table, k1, k2 in LINK_PAIRS:
@@ -158,12 +163,14 @@ def link_batch_sensor(spark, source_dir):
 
 
 def link_batch_agreement(spark, source_dir):
+    """First load of the batch-agreement-product link from deliveries with a batch."""
     wh = _load(spark, source_dir, ["LNK_BATCH_AGREEMENT"], "agreementlink")
     return _stored(wh, "LNK_BATCH_AGREEMENT").select("BATCH_ID", "AGREEMENT_ID", "PRODUCT_ID",
                                                      "HK_LINK", "LOAD_DATE")
 
 
 def sat_batch_history(spark, source_dir):
+    """Every delivered version of a batch's attributes, with the current one marked."""
     wh = _load(spark, source_dir, ["SAT_BATCH"], "satbatch")
     rows = _stored(wh, "SAT_BATCH")
     return VT.mark_current(rows, "HK_BATCH", ["LOAD_DATE", "UPDATED_AT"]).select(
@@ -172,6 +179,7 @@ def sat_batch_history(spark, source_dir):
 
 
 def sat_name_change(spark, source_dir):
+    """Product and customer versions recorded when a name/type/market combination first appears."""
     wh = _load(spark, source_dir, ["SAT_PRODUCT", "SAT_CUSTOMER"], "satnames")
     p = _stored(wh, "SAT_PRODUCT").select(
         F.lit("PRODUCT").alias("SATELLITE"), F.col("PRODUCT_ID").alias("BUSINESS_KEY"),
@@ -185,12 +193,14 @@ def sat_name_change(spark, source_dir):
 
 
 def sat_sensor_profile(spark, source_dir):
+    """Each sensor's type and location combinations with their first load time."""
     wh = _load(spark, source_dir, ["SAT_SENSOR"], "satsensor")
     return _stored(wh, "SAT_SENSOR").select("HK_SENSOR", "SENSOR_ID", "SENSOR_TYPE", "LOCATION",
                                             "LOAD_DATE")
 
 
 def sat_material_cost(spark, source_dir):
+    """Material lots bought per batch with total and unit cost."""
     wh = _load(spark, source_dir, ["SAT_MATERIAL_COST"], "satmaterial")
     return _stored(wh, "SAT_MATERIAL_COST").select(
         "MATERIAL_ID", "BATCH_ID", "MATERIAL_CATEGORY", "LOAD_DATE", "QUANTITY",
@@ -198,6 +208,7 @@ def sat_material_cost(spark, source_dir):
 
 
 def sat_fulfillment(spark, source_dir):
+    """Delivery versions on the batch-agreement link."""
     wh = _load(spark, source_dir, ["SAT_BATCH_FULFILLMENT"], "satdelivery")
     return _stored(wh, "SAT_BATCH_FULFILLMENT").select(
         "FULFILLMENT_ID", "HK_LINK", "LOAD_DATE", "FULFILLED_QTY", "FULFILLMENT_DATE",
@@ -211,6 +222,7 @@ SATS_BY_LOAD = [("AGREEMENT", "SAT_AGREEMENT", "AGREEMENT_ID", "HK_AGREEMENT"),
 
 
 def sat_by_load_time(spark, source_dir):
+    """Agreement, lab-test, deviation and rule versions by load time, current one marked."""
     wh = _load(spark, source_dir, [s[1] for s in SATS_BY_LOAD], "satload")
     out = None
     for sat, table, key, hk in SATS_BY_LOAD:
@@ -223,6 +235,7 @@ def sat_by_load_time(spark, source_dir):
 
 
 def silver_rule_links(spark, source_dir):
+    """Batch-rule links triggered by raw lab, sensor and deviation records."""
     return rules.silver_rule_links(feeds_of(spark, source_dir))
 
 
@@ -254,42 +267,52 @@ def silver_rerun_idempotent(spark, source_dir, stop_after: str = "LNK_BATCH_PROD
 # ------------------------------------------------------------------ features
 
 def lab_features(spark, source_dir):
+    """Per-batch test counts by status, failure flags and spec distance."""
     return fe.lab_features(feeds_of(spark, source_dir))
 
 
 def repeat_test_counts(spark, source_dir):
+    """Repeated lab tests per batch id."""
     return fe.repeat_test_counts(feeds_of(spark, source_dir))
 
 
 def sensor_features(spark, source_dir):
+    """Per-batch temperature statistics and violation counts."""
     return fe.sensor_features(feeds_of(spark, source_dir))
 
 
 def deviation_features(spark, source_dir):
+    """Per-batch deviation counts by severity and type, and weighted score."""
     return fe.deviation_features(feeds_of(spark, source_dir))
 
 
 def batch_duration_hours(spark, source_dir):
+    """Per-batch duration in hour boundaries and descriptive attributes."""
     return fe.batch_duration_hours(feeds_of(spark, source_dir))
 
 
 def quality_features(spark, source_dir):
+    """Per-batch quality features: rates, densities and interactions."""
     return fe.quality_features(feeds_of(spark, source_dir))
 
 
 def temporal_buckets(spark, source_dir):
+    """Per-batch start-time features and size/duration buckets."""
     return fe.temporal_buckets(feeds_of(spark, source_dir))
 
 
 def ml_input_features(spark, source_dir):
+    """The 39-feature model input per batch."""
     return fe.ml_input_features(feeds_of(spark, source_dir))
 
 
 def delivery_metrics(spark, source_dir):
+    """Per-batch delivery counts and on-time rate."""
     return fe.delivery_metrics(feeds_of(spark, source_dir))
 
 
 def ml_enhanced_features(spark, source_dir):
+    """Per-batch start-time features with delivery counts."""
     return fe.ml_enhanced_features(feeds_of(spark, source_dir))
 
 
@@ -305,86 +328,106 @@ def build_feature_layer(spark, source_dir):
 # ------------------------------------------------------------------ rules and money
 
 def active_rule_versions(spark, source_dir):
+    """Regulatory rules in force with their flags as booleans."""
     return rules.active_rule_versions(feeds_of(spark, source_dir))
 
 
 def rule_violations(spark, source_dir):
+    """Every active rule each batch violates, with estimated penalty."""
     return rules.rule_violations(feeds_of(spark, source_dir))
 
 
 def rule_overrides(spark, source_dir):
+    """Per-batch summary of rule violations: flags, hold days, counts, penalty."""
     return rules.rule_overrides(feeds_of(spark, source_dir))
 
 
 def fulfillment_revenue(spark, source_dir):
+    """Delivery revenue and delay penalties per delivered batch id."""
     return fin.fulfillment_revenue(feeds_of(spark, source_dir))
 
 
 def prorata_agreement_revenue(spark, source_dir):
+    """Live agreement value and penalty spread over the product's batches."""
     return fin.prorata_agreement_revenue(feeds_of(spark, source_dir))
 
 
 def material_cost_per_batch(spark, source_dir):
+    """Purchased material cost per batch."""
     return fin.material_cost_per_batch(feeds_of(spark, source_dir))
 
 
 def financial_features(spark, source_dir):
+    """Per-batch revenue, cost, margin and penalty exposure."""
     return fin.financial_features(feeds_of(spark, source_dir))
 
 
 def financial_risk_score(spark, source_dir):
+    """Per-batch financial risk from penalty ratio and on-time shortfall."""
     ctx = context(spark, source_dir, scored=False)
     return ctx.financial_risk
 
 
 def pnl_by_decision(spark, source_dir):
+    """Revenue, profit and penalty of every batch under each decision."""
     return context(spark, source_dir, scored=False).pnl
 
 
 def batch_meta_dosage(spark, source_dir):
+    """Descriptive batch facts and dosage form from the current record."""
     return context(spark, source_dir, scored=False).meta
 
 
 def risk_tags(spark, source_dir):
+    """Three prioritised regulatory risk tags per batch."""
     return context(spark, source_dir, scored=False).tags
 
 
 def top3_deviations(spark, source_dir):
+    """Up to three deviation types per batch by priority and recency."""
     return gold.top3_deviations(feeds_of(spark, source_dir))
 
 
 def violation_share(spark, source_dir):
+    """Whole-percent shares of the main risk contributors per batch."""
     return views.violation_share(context(spark, source_dir, scored=False).quality)
 
 
 def temperature_top10(spark, source_dir):
+    """Ten batches with the most temperature violations."""
     return views.temperature_top10(context(spark, source_dir, scored=False).quality)
 
 
 def deviation_top10(spark, source_dir):
+    """Ten batches with the most critical deviations."""
     return views.deviation_top10(context(spark, source_dir, scored=False).quality)
 
 
 def fda_violations_top15(spark, source_dir):
+    """First fifteen rule violations by category and penalty."""
     return views.fda_violations_top15(context(spark, source_dir, scored=False).violations)
 
 
 def product_type_options(spark, source_dir):
+    """Distinct product types of current batch records, numbered."""
     return views.product_type_options(context(spark, source_dir, scored=False).current)
 
 
 # ------------------------------------------------------------------ model
 
 def class_balance(spark, source_dir):
+    """Batches per release label and their share."""
     return ml.class_balance(fe.current_batch_rows(feeds_of(spark, source_dir)))
 
 
 def risk_label(spark, source_dir):
+    """Linear quality risk score labelled against its exact 58th percentile."""
     ctx = context(spark, source_dir, scored=False)
     return ml.risk_label(ctx.quality, ctx.temporal)
 
 
 def risk_label_approx(spark, source_dir):
+    """Risk labels with an approximate (sketch) 58th-percentile cutoff."""
     ctx = context(spark, source_dir, scored=False)
     return ml.risk_label(ctx.quality, ctx.temporal, approximate=True)
 
@@ -396,11 +439,13 @@ def train_release_model(spark, source_dir):
 
 
 def feature_importance_top15(spark, source_dir):
+    """The fifteen most important model features."""
     model_dir = ensure_trained(spark, feeds_of(spark, source_dir))
     return ml.importances_top(spark, model_dir, 15)
 
 
 def score_batch_failure(spark, source_dir):
+    """Failure probability, release score and recommended action per batch."""
     return context(spark, source_dir).predictions
 
 
@@ -416,35 +461,43 @@ def probability_range_check(spark, source_dir):
 # ------------------------------------------------------------------ gold and views
 
 def final_decision(spark, source_dir):
+    """Final decision and override reason per scored batch."""
     return context(spark, source_dir).decisions
 
 
 def overall_risk_score(spark, source_dir):
+    """Blend of failure probability and financial risk per batch."""
     return context(spark, source_dir).overall_risk
 
 
 def decision_reason_text(spark, source_dir):
+    """Narrative reason for each batch's decision."""
     return gold.decision_reasons(context(spark, source_dir))
 
 
 def batch_fact(spark, source_dir):
+    """The one-row-per-batch fact table."""
     return context(spark, source_dir).fact
 
 
 def batch_list_view(spark, source_dir):
+    """Every batch for the dashboard list, numbered newest and riskiest first."""
     return views.batch_list_view(context(spark, source_dir).fact)
 
 
 def kpi_summary(spark, source_dir):
+    """One-row KPI strip over all batches."""
     return views.kpi_summary(context(spark, source_dir).fact)
 
 
 def simulation_base(spark, source_dir):
+    """Per-batch what-if base: originals, mutable and fixed inputs, derived features."""
     ctx = context(spark, source_dir)
     return views.simulation_base(ctx.fact, ctx.ml_input)
 
 
 def risk_bands(spark, source_dir):
+    """Probability risk band and a detail band that weighs critical deviations."""
     ctx = context(spark, source_dir)
     return views.risk_bands(ctx.predictions, ctx.quality)
 
@@ -455,11 +508,13 @@ def riskiest_batch(fact: DataFrame) -> str | None:
 
 
 def batch_drilldown(spark, source_dir, batch_id: str | None = None):
+    """One batch's decision detail (by default the riskiest batch)."""
     ctx = context(spark, source_dir)
     return views.batch_drilldown(ctx.fact, batch_id or riskiest_batch(ctx.fact))
 
 
 def batch_improvement_lookup(spark, source_dir, batch_id: str | None = None):
+    """A batch's decision facts with each violated rule (by default the batch with most violations)."""
     ctx = context(spark, source_dir)
     if batch_id is None:
         row = ctx.violations.groupBy("BATCH_ID").count() \
@@ -469,27 +524,33 @@ def batch_improvement_lookup(spark, source_dir, batch_id: str | None = None):
 
 
 def failed_batches_top10(spark, source_dir):
+    """Ten rejected or held batches with the highest failure probability."""
     return views.failed_batches_top10(context(spark, source_dir).fact)
 
 
 def high_risk_top10(spark, source_dir):
+    """Ten riskiest batches above the overall-risk or probability limits."""
     return views.high_risk_top10(context(spark, source_dir).fact)
 
 
 def released_top10(spark, source_dir):
+    """Ten released batches with the best release score."""
     return views.released_top10(context(spark, source_dir).fact)
 
 
 def financial_summary(spark, source_dir):
+    """Portfolio revenue, penalty exposure, margin and decision counts."""
     return views.financial_summary(context(spark, source_dir).fact)
 
 
 def product_type_summary(spark, source_dir):
+    """Per product type: batches, average failure, rejections and money."""
     return views.product_type_summary(context(spark, source_dir).fact)
 
 
 def batch_list_filtered(spark, source_dir, decision: str | None = "REJECT",
                         product_type: str | None = None):
+    """First hundred batch-list rows for a decision and product type."""
     ctx = context(spark, source_dir)
     if product_type is None:
         top = ctx.current.where(F.col("PRODUCT_TYPE").isNotNull()).groupBy("PRODUCT_TYPE").count() \
@@ -548,14 +609,17 @@ def run_full_refresh(spark, source_dir):
 
 
 def warehouse_health(spark, source_dir):
+    """Tables, rows and last successful run per warehouse layer."""
     return refresh.warehouse_health(refreshed_warehouse(spark, source_dir))
 
 
 def run_log_recent(spark, source_dir):
+    """The twenty most recent run-log rows."""
     return refresh.run_log_recent(refreshed_warehouse(spark, source_dir))
 
 
 def run_log_failures(spark, source_dir):
+    """The five most recent failed layer runs."""
     return refresh.run_log_failures(refreshed_warehouse(spark, source_dir))
 
 
@@ -566,20 +630,24 @@ def _scenarios(spark, source_dir):
 
 
 def whatif_effective_inputs(spark, source_dir):
+    """Each scenario's ten inputs: override or batch value, clipped."""
     ctx = context(spark, source_dir, scored=False)
     return whatif.effective_inputs(_scenarios(spark, source_dir), ctx.quality)
 
 
 def whatif_recommendations(spark, source_dir):
+    """Improvement actions each scenario calls for."""
     return whatif.recommendations(whatif_effective_inputs(spark, source_dir))
 
 
 def whatif_rescore_batch(spark, source_dir):
+    """Every scenario re-scored: probability, decision, P&L and deltas."""
     ctx = context(spark, source_dir)
     return whatif.rescore(ctx, _scenarios(spark, source_dir), ctx.model)
 
 
 def whatif_outcome(spark, source_dir):
+    """Each scenario's decision change classified as improved, worse, ..."""
     return whatif.outcome(whatif_rescore_batch(spark, source_dir))
 
 
@@ -610,6 +678,7 @@ def simulation_log_metrics(spark, source_dir, warehouse: Warehouse | None = None
 
 
 def question_routing(spark, source_dir):
+    """The canned query each assistant question routes to."""
     return assistant.route_questions(feeds_of(spark, source_dir).table(QUESTION_TABLE))
 
 
