@@ -57,13 +57,13 @@ def prorata_agreement_revenue(feeds: Feeds, current: DataFrame | None = None) ->
         "BATCH_ID", "PRODUCT_ID", "AGR_COMMITTED_REVENUE", "AGR_PENALTY_EXPOSURE")
 
 
-def material_cost_per_batch(feeds: Feeds) -> DataFrame:
+def material_cost_per_batch(feeds: Feeds, ids: DataFrame | None = None) -> DataFrame:
     """Total purchased material cost and lot count per batch."""
     m = distinct_by(feeds.material_purchases, ["MATERIAL_ID"], ["BATCH_ID", "TOTAL_COST"])
     agg = m.where(F.col("BATCH_ID").isNotNull()).groupBy("BATCH_ID").agg(
         F.sum(_z("TOTAL_COST")).alias("TOTAL_MATERIAL_COST"),
         F.count(F.lit(1)).alias("LOTS"))
-    return agg.join(batch_ids(feeds), "BATCH_ID", "left_semi")
+    return agg.join(ids if ids is not None else batch_ids(feeds), "BATCH_ID", "left_semi")
 
 
 def financial_features(feeds: Feeds, current: DataFrame | None = None) -> DataFrame:
@@ -72,7 +72,7 @@ def financial_features(feeds: Feeds, current: DataFrame | None = None) -> DataFr
     df = (cur.select("BATCH_ID")
           .join(fulfillment_revenue(feeds), "BATCH_ID", "left")
           .join(prorata_agreement_revenue(feeds, cur).drop("PRODUCT_ID"), "BATCH_ID", "left")
-          .join(material_cost_per_batch(feeds).drop("LOTS"), "BATCH_ID", "left"))
+          .join(material_cost_per_batch(feeds, cur.select("BATCH_ID")).drop("LOTS"), "BATCH_ID", "left"))
     r = F.coalesce(F.nullif(F.col("FULFILLED_REVENUE"), F.lit(0.0)),
                    F.col("AGR_COMMITTED_REVENUE"), F.lit(0.0))
     p = F.coalesce(F.nullif(F.col("FULFILLMENT_PENALTY"), F.lit(0.0)),

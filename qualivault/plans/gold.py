@@ -112,7 +112,7 @@ class BatchContext:
 
     @cached_property
     def top_deviations(self) -> DataFrame:
-        return top3_deviations(self.feeds)
+        return top3_deviations(self.feeds, self.current.select("BATCH_ID"))
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -165,7 +165,7 @@ DEVIATION_PRIORITY = [("CRITICAL", 1), ("HIGH", 2), ("MAJOR", 3)]
 DEVIATION_PRIORITY_OTHER = 4
 
 
-def top3_deviations(feeds: Feeds) -> DataFrame:
+def top3_deviations(feeds: Feeds, ids: DataFrame | None = None) -> DataFrame:
     """Up to three deviation types per batch by type priority, recency, id; pivoted.
 
     The rank-and-limit runs as a window with a per-batch limit of three,
@@ -174,7 +174,7 @@ def top3_deviations(feeds: Feeds) -> DataFrame:
     """
     devs = latest_per_key(feeds.deviations, ["DEVIATION_ID"], ["_RAW_LOAD_TS"],
                           ["BATCH_ID", "DEVIATION_TYPE"])
-    devs = devs.join(fe.batch_ids(feeds), "BATCH_ID", "left_semi")
+    devs = devs.join(ids if ids is not None else fe.batch_ids(feeds), "BATCH_ID", "left_semi")
     prio = None
     for text, rank in DEVIATION_PRIORITY:
         cond = F.col("DEVIATION_TYPE") == text
