@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from qualivault.functions.decision import ml_action
 from qualivault.plans import assistant, whatif
 from qualivault.plans.gold import BatchContext
+from qualivault.plans.model import ModelParams, train_release_model
 from qualivault.sources.feeds import Feeds
 
 
@@ -118,3 +121,31 @@ def test_answers_cover_every_question(spark, ctx):
         assert (part.INTENT == routed.INTENT[qid]).all()
         if routed.INTENT[qid] in assistant.NO_DATA_INTENTS:
             assert part.ANSWER.isna().all()
+
+
+def test_rescore_invariants(spark, odd):
+    """Re-scoring with a small model: decisions follow the rules, deltas are consistent."""
+    base = BatchContext(Feeds(spark, odd))
+    _, model = train_release_model(spark, base.ml_input, base.current, tempfile.mkdtemp(prefix="wi-"),
+                                   ModelParams(trees=3, folds=2), cross_validate=False)
+    ctx = BatchContext(Feeds(spark, odd), model=model)
+    out = whatif.rescore(ctx, ctx.feeds.whatif_scenarios, model).toPandas()
+    fact = ctx.fact.toPandas().set_index("BATCH_ID")
+    eff = whatif.effective_inputs(ctx.feeds.whatif_scenarios, ctx.quality).toPandas()
+    assert sorted(out.SCENARIO_ID) == sorted(eff.SCENARIO_ID)
+    assert out.NEW_FAILURE_PROB.between(0, 1).all()
+    for r in out.itertuples():
+        b = fact.loc[r.BATCH_ID]
+        if b.STERILITY_FAIL_FLAG == 1 and b.ENDOTOXIN_FAIL_FLAG == 1:
+            assert r.NEW_DECISION == "REJECT" and r.NEW_FAILURE_PROB == 1.0
+        elif b.HAS_AUTO_BLOCK_RULE == 1 or b.FDA_CRITICAL_VIOLATIONS >= 3:
+            assert r.NEW_DECISION == "REJECT"
+        elif b.MAX_HOLD_DAYS > 0 and r.NEW_ML_ACTION == "RELEASE":
+            assert r.NEW_DECISION == "HOLD"
+        else:
+            assert r.NEW_DECISION == r.NEW_ML_ACTION
+        assert r.ORIGINAL_DECISION == b.FINAL_DECISION
+        assert abs(r.DELTA_PP - 100 * (r.NEW_FAILURE_PROB - b.FAILURE_PROBABILITY)) < 1e-9
+        for c in ["REVENUE_DELTA", "PROFIT_DELTA", "PENALTY_DELTA"]:
+            v = getattr(r, c)
+            assert abs(v * 100 - round(v * 100)) < 1e-6
