@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,3 +29,14 @@ def row_key(id_: Column, text: Column) -> list[Column]:
     with another text differ in ``k2``.
     """
     return [F.coalesce(id_.cast("long"), F.xxhash64(text)).alias("k1"), F.hash(text).alias("k2")]
+
+
+def filtered(docs: DataFrame, text_col: str, keeps: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows whose text ``keeps`` marks, with all their columns and without a shuffle."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.filter(pa.array(keeps(batch.column(at))))
+
+    at = docs.columns.index(text_col)
+    return docs.mapInArrow(run, docs.schema)

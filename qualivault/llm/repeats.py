@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,7 +115,7 @@ def _suffix_rows(width: int, group_rows: int):
                 lists = mine.flatten()
                 known = lists.field("prefix").to_numpy().view(np.uint64)
                 count = lists.field("n").to_numpy()
-                owner = np.repeat(np.arange(texts.n_rows), pa.compute.list_value_length(mine).to_numpy())
+                owner = np.repeat(np.arange(texts.n_rows), pc.list_value_length(mine).to_numpy())
                 row = words.row[starts]
                 # prefixes shared by documents of this slice, looked up per row
                 key, known_key = _pair(row, prefix), _pair(owner, known)
@@ -181,7 +182,7 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in whole_groups(batches, ("g", "deal")):
         table = table.combine_chunks()
         cells = table["cells"].chunk(0)
-        sizes = pa.compute.binary_length(cells).to_numpy() // 8
+        sizes = pc.binary_length(cells).to_numpy() // 8
         _, offsets, data = cells.buffers()
         begin = np.frombuffer(offsets, np.int32)[cells.offset]
         deep = np.frombuffer(data, np.uint8)[begin:begin + int(sizes.sum()) * 8].view(np.uint64)
