@@ -77,4 +77,5 @@ def number_text(c) -> Column:
 
 
 def clip(c, low, high) -> Column:
-    return F.least(F.greatest(col(c), F.lit(low)), F.lit(high))
+    """The value, or the nearer bound where it lies outside; null stays null."""
+    return F.when(col(c).isNotNull(), F.least(F.greatest(col(c), F.lit(low)), F.lit(high)))

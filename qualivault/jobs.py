@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualivault.operators import vault as VT
-from qualivault.operators.metrics import BATCH_FACT_METRICS, SIMULATION_LOG_METRICS, metric_query
+from qualivault.operators.metrics import metric_query
 from qualivault.plans import assistant, checks, features as fe, finance as fin, gold
 from qualivault.plans import model as ml, refresh, rules, silver, views, whatif
 from qualivault.plans.model_store import ensure_trained, release_model
@@ -550,19 +550,14 @@ def product_type_summary(spark, source_dir):
 
 def batch_list_filtered(spark, source_dir, decision: str | None = "REJECT",
                         product_type: str | None = None):
-    """First hundred batch-list rows for a decision and product type."""
-    ctx = context(spark, source_dir)
-    if product_type is None:
-        top = ctx.current.where(F.col("PRODUCT_TYPE").isNotNull()).groupBy("PRODUCT_TYPE").count() \
-            .orderBy(F.col("count").desc(), F.col("PRODUCT_TYPE")).first()
-        product_type = top[0] if top else None
-    return views.batch_list_filtered(ctx.fact, decision, product_type)
+    """First hundred batch-list rows for a decision and product type; null means any."""
+    return views.batch_list_filtered(context(spark, source_dir).fact, decision, product_type)
 
 
 def metric_layer_query(spark, source_dir):
     """Fact measures by product type and final decision (default aggregations)."""
     ctx = context(spark, source_dir)
-    return metric_query(ctx.fact, BATCH_FACT_METRICS, ["PRODUCT_TYPE", "FINAL_DECISION"])
+    return metric_query(ctx.fact, ["PRODUCT_TYPE", "FINAL_DECISION"])
 
 
 def build_gold_layer(spark, source_dir):
@@ -674,7 +669,7 @@ def simulation_log_metrics(spark, source_dir, warehouse: Warehouse | None = None
     wh = warehouse or scratch_warehouse(spark, "simlog")
     _append_simulations(spark, source_dir, wh)
     log = wh.read_appended("GOLD", "BATCH_SIMULATION_LOG")
-    return metric_query(log, SIMULATION_LOG_METRICS, ["SIM_ML_DECISION", "DECISION_CHANGED"])
+    return metric_query(log, ["SIM_ML_DECISION", "DECISION_CHANGED"], ["SIM_FAILURE_PROB", "DELTA_PP"])
 
 
 def question_routing(spark, source_dir):

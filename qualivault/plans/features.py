@@ -299,7 +299,7 @@ def quality_features(feeds: Feeds) -> DataFrame:
 # model input
 # --------------------------------------------------------------------------
 
-CATEGORICAL_FEATURES = ["PRODUCT_TYPE", "BATCH_SIZE_BUCKET", "DURATION_BUCKET", "PROCESS_STAGE"]
+CATEGORICAL_FEATURES = ["PRODUCT_TYPE", "BATCH_SIZE_BUCKET", "DURATION_BUCKET", "PLANT_ID"]
 NUMERIC_FEATURES = [
     "TOTAL_TESTS", "FAILED_TESTS", "OOS_COUNT", "BORDERLINE_COUNT",
     "PASS_RATE_PCT", "OOS_RATE_PCT", "FAIL_RATE_PCT",
@@ -323,7 +323,7 @@ def ml_input_from(quality: DataFrame, temporal: DataFrame) -> DataFrame:
                         F.col("DAY_OF_WEEK").alias("BATCH_START_DOW"),
                         F.col("IS_WEEKEND").alias("IS_WEEKEND_BATCH"), "IS_NIGHT_SHIFT")
     df = quality.join(t, "BATCH_ID", "left")
-    return df.select("BATCH_ID", "PLANT_ID", *CATEGORICAL_FEATURES,
+    return df.select("BATCH_ID", "PROCESS_STAGE", *CATEGORICAL_FEATURES,
                      *[c for c in NUMERIC_FEATURES])
 
 

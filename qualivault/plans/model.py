@@ -23,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from qualivault.functions.columns import round_half_up
+from qualivault.functions.columns import clip, round_half_up
 from qualivault.functions.decision import Thresholds, ml_action
 from qualivault.plans.features import CATEGORICAL_FEATURES, MODEL_FEATURES, NUMERIC_FEATURES
 from qualivault.sources import fs
@@ -300,7 +300,7 @@ def score_batches(ml_input: DataFrame, model: PipelineModel,
     scored = failure_probability(model, ml_input)
     hard = (F.col("STERILITY_FAIL_FLAG") == 1) & (F.col("ENDOTOXIN_FAIL_FLAG") == 1)
     p = F.when(hard, F.lit(1.0)).otherwise(
-        round_half_up(F.least(F.greatest(F.col("_P_MODEL"), F.lit(0.0)), F.lit(1.0)), 6))
+        round_half_up(clip("_P_MODEL", 0.0, 1.0), 6))
     return scored.select(key, p.alias("FAILURE_PROBABILITY")).select(
         key, "FAILURE_PROBABILITY",
         (1 - F.col("FAILURE_PROBABILITY")).alias("RELEASE_SCORE"),

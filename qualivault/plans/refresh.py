@@ -109,7 +109,7 @@ def run_logged(wh: Warehouse, run_id: str, step: int, layer: str, work):
         counts = work()
     except Exception as err:  # the layer failed: record it, then re-raise the same error
         try:
-            wh.log(run_id, step + 1, layer, "FAILED", error=f"{type(err).__name__}: {err}"[:4000])
+            wh.log(run_id, step + 1, layer, "FAILED", error=f"{type(err).__name__}: {err}")
         finally:
             raise err
     wh.log(run_id, step + 1, layer, "COMPLETED", rows=sum(n for _, n in counts))

@@ -55,6 +55,7 @@ def feature_triggers() -> list[tuple[str, F.Column]]:
         ("FDA-PEN-003", F.col("CRITICAL_DEVIATION_COUNT") >= 1),
         ("FDA-PEN-005", F.col("TOTAL_DEVIATIONS") >= 5),
         ("FDA-PEN-009", F.col("ENDOTOXIN_FAIL_FLAG") == 1),
+        # blocks every auto-block rule that has no trigger above
         (AUTO_BLOCK_KEY, F.col("STERILITY_FAIL_FLAG") == 1),
     ]
 
@@ -70,7 +71,8 @@ def match_rules(batches: DataFrame, triggers, rules: DataFrame) -> DataFrame:
     keys = batches.select("BATCH_ID", F.col("PRODUCT_TYPE").alias("_BATCH_TYPE"),
                           F.explode(F.array_compact(fired)).alias("_KEY"))
     by_id = rules.withColumn("_KEY", F.col("PENALTY_RULE_ID"))
-    by_block = rules.where(F.col("AUTO_BLOCK_RELEASE")).withColumn("_KEY", F.lit(AUTO_BLOCK_KEY))
+    own_trigger = F.col("PENALTY_RULE_ID").isin([rule_id for rule_id, _ in triggers])
+    by_block = rules.where(F.col("AUTO_BLOCK_RELEASE") & ~own_trigger).withColumn("_KEY", F.lit(AUTO_BLOCK_KEY))
     keyed = bounded_broadcast(by_id.unionByName(by_block))
     matched = keys.join(keyed, "_KEY").where(
         F.col("APPLICABLE_PRODUCT_TYPE").isNull()

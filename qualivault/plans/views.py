@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from qualivault.functions import decision as D
 from qualivault.functions.columns import round_half_up
 from qualivault.operators.ranking import number_rows
+from qualivault.plans.features import MODEL_FEATURES
 
 
 def numbered(df: DataFrame, name: str, order: list[Column], n: int | None) -> DataFrame:
@@ -91,37 +92,27 @@ SIMULATION_MUTABLE = ["TEMP_VIOLATION_COUNT", "HUMIDITY_VIOLATION_COUNT", "PRESS
                       "CRITICAL_DEVIATION_COUNT", "HIGH_DEVIATION_COUNT", "PROCESS_VARIANCE"]
 
 
+# Outcomes that a simulation is compared with, and features that follow from the ten inputs.
+SIMULATION_OUTCOMES = ["ML_ACTION", "FINAL_DECISION", "FAILURE_PROBABILITY", "FINAL_PROFIT"]
+SIMULATION_DERIVED = ["TOTAL_IOT_VIOLATIONS", "TEMP_MAX_EXCURSION_MINS", "IOT_VIOLATION_DENSITY",
+                      "TEMP_X_DURATION", "OOS_RATE_PCT", "FAIL_RATE_PCT", "TOTAL_DEVIATIONS",
+                      "WEIGHTED_DEVIATION_SCORE", "DEVIATION_DENSITY", "CRITICAL_DEV_RATE",
+                      "TEMP_X_CRITICAL_DEV"]
+
+
 def simulation_base(fact: DataFrame, ml_input: DataFrame) -> DataFrame:
-    """Per batch: original outcome, the ten mutable inputs, fixed inputs, derived features."""
-    mi = ml_input.select("BATCH_ID", "BATCH_SIZE_BUCKET", "DURATION_BUCKET", "IOT_VIOLATION_DENSITY",
-                         "TEMP_X_DURATION", "DEVIATION_DENSITY", "CRITICAL_DEV_RATE",
-                         "TEMP_X_CRITICAL_DEV", "STERILITY_X_ENDOTOXIN")
-    df = fact.join(mi, "BATCH_ID")
-    return df.select(
-        "BATCH_ID", "PRODUCT_NAME", "PRODUCT_TYPE", "DOSAGE_FORM", "PLANT_ID", "BATCH_SIZE",
-        "BATCH_DURATION_HOURS", "BATCH_DATE",
-        F.col("FAILURE_PROBABILITY").alias("ORIG_FAILURE_PROB"),
-        F.col("RELEASE_SCORE").alias("ORIG_RELEASE_SCORE"),
-        F.col("ML_ACTION").alias("ORIG_ML_DECISION"),
-        F.col("FINAL_DECISION").alias("ORIG_FINAL_DECISION"), "RULE_OVERRIDE_REASON",
-        *SIMULATION_MUTABLE,
-        "TOTAL_TESTS", "STERILITY_FAIL_FLAG", "ENDOTOXIN_FAIL_FLAG", "PROCESS_DEVIATION_COUNT",
-        "EQUIPMENT_DEVIATION_COUNT", "HUMAN_DEVIATION_COUNT", "BATCH_START_HOUR",
-        "BATCH_START_DOW", "IS_WEEKEND_BATCH", "IS_NIGHT_SHIFT", "AVG_TEMP_DEVIATION_C",
-        "TOTAL_COMMITTED_REVENUE", "TOTAL_MATERIAL_COST", "GROSS_MARGIN_PCT",
-        "TOTAL_PENALTY_EXPOSURE", "PENALTY_TO_REVENUE_RATIO", "COST_PER_BATCH_UNIT",
-        "ON_TIME_RATE_PCT", "DELAYED_DELIVERIES", "FAILED_DELIVERIES", "FINANCIAL_RISK_SCORE",
-        "FDA_VIOLATION_COUNT", "FDA_CRITICAL_VIOLATIONS", "FDA_MAJOR_VIOLATIONS",
-        "TOTAL_ESTIMATED_PENALTY_USD", "HAS_AUTO_BLOCK_RULE", "FDA_CRITICAL_RATE", "MAX_HOLD_DAYS",
-        "BATCH_SIZE_BUCKET", "DURATION_BUCKET", "TEMP_MAX_EXCURSION_MINS", "TOTAL_IOT_VIOLATIONS",
-        "IOT_VIOLATION_DENSITY", "TEMP_X_DURATION", "TOTAL_DEVIATIONS", "WEIGHTED_DEVIATION_SCORE",
-        "DEVIATION_DENSITY", "CRITICAL_DEV_RATE", "TEMP_X_CRITICAL_DEV", "STERILITY_X_ENDOTOXIN",
-        "OOS_RATE_PCT", "FAIL_RATE_PCT",
-        F.col("FINAL_REVENUE").alias("ORIG_FINAL_REVENUE"),
-        F.col("FINAL_PROFIT").alias("ORIG_FINAL_PROFIT"),
-        F.col("PENALTY_APPLIED").alias("ORIG_PENALTY_APPLIED"), "OVERALL_RISK_SCORE",
-        F.when(F.coalesce(F.col("TOTAL_COMMITTED_REVENUE"), F.lit(0.0)) > 0, "ACTUAL")
-        .otherwise("ESTIMATED").alias("REVENUE_DATA_QUALITY"))
+    """Per batch: what a simulation starts from.
+
+    The batch's outcomes as ``ORIG_`` columns, the ten inputs that can be changed,
+    the model's other inputs (fixed, then those derived from the ten), and whether
+    its revenue is known from agreements or estimated.
+    """
+    fixed = [f for f in MODEL_FEATURES if f not in SIMULATION_MUTABLE + SIMULATION_DERIVED]
+    known = F.when(F.col("TOTAL_COMMITTED_REVENUE") > 0, "ACTUAL").otherwise("ESTIMATED")
+    outcomes = fact.select("BATCH_ID", *[F.col(c).alias(f"ORIG_{c}") for c in SIMULATION_OUTCOMES],
+                           known.alias("REVENUE_DATA_QUALITY"))
+    inputs = ml_input.select("BATCH_ID", *SIMULATION_MUTABLE, *fixed, *SIMULATION_DERIVED)
+    return outcomes.join(inputs, "BATCH_ID")
 
 
 def risk_bands(predictions: DataFrame, quality: DataFrame) -> DataFrame:

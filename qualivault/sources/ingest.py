@@ -40,9 +40,8 @@ def typed_landing(df: DataFrame, spec: FeedSpec) -> DataFrame:
     cols, problems = [], []
     for field in spec.schema.fields:
         name, target = field.name, field.dataType
-        if name in LOAD_COLUMNS:
-            cols.append(F.col(name).cast(target).alias(name) if name in source_types
-                        else LOAD_COLUMN_DEFAULTS[name]().cast(target).alias(name))
+        if name in LOAD_COLUMNS and name not in source_types:
+            cols.append(LOAD_COLUMN_DEFAULTS[name]().cast(target).alias(name))
             continue
         if name not in source_types:
             cols.append(F.lit(None).cast(target).alias(name))
@@ -54,7 +53,7 @@ def typed_landing(df: DataFrame, spec: FeedSpec) -> DataFrame:
         elif src == target:
             typed = value
         else:
-            typed = value.try_cast(target) if isinstance(src, T.StringType) else value.cast(target)
+            typed = value.try_cast(target)
             problems.append(F.when(value.isNotNull() & typed.isNull(),
                                    F.lit(f"{name} is not a {target.simpleString()}")))
         cols.append(typed.alias(name))
@@ -74,11 +73,15 @@ def typed_landing(df: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def read_csv_feed(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
-    """Read delivered CSV files of a feed with every column as text (header row skipped)."""
-    schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in spec.schema.fields])
-    return (spark.read.schema(schema).option("header", True).option("quote", '"')
-            .option("escape", '"').option("ignoreLeadingWhiteSpace", True)
-            .option("ignoreTrailingWhiteSpace", True).option("mode", "PERMISSIVE").csv(path))
+    """Read delivered CSV files of one layout, with every column as text.
+
+    The columns are those of the files' header, so load columns that a delivery
+    doesn't carry are missing here and get their defaults on landing.
+    """
+    delivered = (spark.read.option("header", True).option("inferSchema", False).option("quote", '"')
+                 .option("escape", '"').option("multiLine", True).option("ignoreLeadingWhiteSpace", True)
+                 .option("ignoreTrailingWhiteSpace", True).option("mode", "PERMISSIVE").csv(path))
+    return delivered.select([f.name for f in spec.schema.fields if f.name in delivered.columns])
 
 
 def land(df: DataFrame, spec: FeedSpec, target: str) -> tuple[int, int]:

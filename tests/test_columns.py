@@ -85,10 +85,10 @@ def test_decision_reason_text(spark):
     rows = [(0, 0, 1, None, 1, "RELEASE", 0.1), (0, 0, 0, None, 4, "HOLD", 0.5),
             (0, 0, 0, None, 0, "RETEST", 0.12), (0, 0, 0, None, 0, "REJECT", 0.9)]
     got = one(spark, D.decision_reason_text("s", "e", "a", "cfr", "c", "act", "p"), schema, rows)
-    assert "(see violation log)" in got[0] and "ML predicted RELEASE" in got[0]
-    assert got[1].startswith("HIGH REGULATORY RISK: 4 critical")
-    assert "assigns 12% failure" in got[2]
-    assert "assigns 90% failure" in got[3]
+    assert "(no reference given)" in got[0] and "would have been RELEASE" in got[0]
+    assert got[1].startswith("Reject: 4 critical rule violations") and "HOLD" in got[1]
+    assert got[2].startswith("Release") and "12%" in got[2]
+    assert got[3].startswith("Reject") and "90%" in got[3]
 
 
 def test_risk_bands(spark):
@@ -111,7 +111,7 @@ def test_safe_div(spark):
 
 
 def test_clip(spark):
-    assert one(spark, C.clip("x", 0, 100), "x int", [(-5,), (50,), (500,)]) == [0, 50, 100]
+    assert one(spark, C.clip("x", 0, 100), "x int", [(-5,), (50,), (500,), (None,)]) == [0, 50, 100, None]
 
 
 def test_count_where_ignores_null(spark):

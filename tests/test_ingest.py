@@ -75,3 +75,17 @@ def test_loading_twice_gives_the_same_table(spark):
     a = ingest.loaded_rows(spark, t1)
     b = ingest.loaded_rows(spark, t2)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_missing_load_columns_get_defaults(spark):
+    text = "\n".join(",".join(line.split(",")[:-3]) for line in CSV.splitlines() if "coated" not in line) + "\n"
+    _, target, loaded, _ = _land(spark, text)
+    rows = ingest.loaded_rows(spark, target).collect()
+    assert loaded == len(rows) == 2
+    assert all(r._RAW_LOAD_TS is not None and r._SOURCE_FILE.endswith("material_purchases.csv") and r._ROW_HASH is None for r in rows)
+
+
+def test_unreadable_load_time_rejects_its_row(spark):
+    _, target, loaded, rejected = _land(spark, CSV.replace("2025-02-04 02:00:00", "not a time", 1))
+    assert (loaded, rejected) == (3, 3)
+    assert "_RAW_LOAD_TS" in " ".join(r.REJECT_REASON for r in ingest.quarantined_rows(spark, target).collect())
