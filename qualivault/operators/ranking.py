@@ -32,3 +32,15 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     numbered = placed.join(F.broadcast(offsets), "_PID")
     position = F.col("_OFFSET") + F.col("_MID") - F.col("_FIRST") + 1
     return numbered.withColumn(name, position.cast("int")).drop("_PID", "_MID", "_FIRST", "_OFFSET")
+
+
+def running_total(df: DataFrame, order: Sequence[Column], amount: str, name: str) -> DataFrame:
+    """``df`` with ``name`` = sum of ``amount`` up to and including each row in ``order`` (which must be total)."""
+    shared_folder(df.sparkSession)
+    placed = df.orderBy(*order).checkpoint(eager=True).withColumn("_PID", F.spark_partition_id())
+    before = Window.orderBy("_PID").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_PID").agg(F.sum(amount).alias("_N")) \
+        .select("_PID", F.coalesce(F.sum("_N").over(before), F.lit(0)).alias("_OFFSET"))
+    within = Window.partitionBy("_PID").orderBy(*order)
+    return placed.join(F.broadcast(offsets), "_PID") \
+        .withColumn(name, F.col("_OFFSET") + F.sum(amount).over(within)).drop("_PID", "_OFFSET")

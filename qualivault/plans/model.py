@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 from qualivault.functions.columns import clip, round_half_up
 from qualivault.functions.decision import Thresholds, ml_action
+from qualivault.operators.ranking import running_total
 from qualivault.plans.features import CATEGORICAL_FEATURES, MODEL_FEATURES, NUMERIC_FEATURES
+from qualivault.session import shared_folder
 from qualivault.sources import fs
 
 LABEL = "LABEL"
@@ -138,10 +140,15 @@ def fit_release_model(train: DataFrame, params: ModelParams, weight: float) -> P
                         maxIter=params.trees, maxDepth=params.max_depth,
                         stepSize=params.learning_rate, subsamplingRate=params.row_subsample,
                         featureSubsetStrategy=str(params.feature_subsample), seed=params.seed)
-    weighted = train.withColumn("_WEIGHT", F.when(F.col(LABEL) == 1, F.lit(weight)).otherwise(1.0)) \
-        .withColumn(LABEL, F.col(LABEL).cast("double"))
-    rest = Pipeline(stages=[to_codes, imputer, assembler, gbt]).fit(enc.transform(weighted))
-    return PipelineModel(stages=list(enc.stages) + list(rest.stages))
+    weighted = enc.transform(
+        train.withColumn("_WEIGHT", F.when(F.col(LABEL) == 1, F.lit(weight)).otherwise(1.0))
+        .withColumn(LABEL, F.col(LABEL).cast("double")))
+    prepare = Pipeline(stages=[to_codes, imputer, assembler]).fit(weighted)
+    # every level of every tree is a job whose tasks carry the plan of their input;
+    # checkpointed rows have next to none
+    shared_folder(train.sparkSession)
+    vectors = prepare.transform(weighted).select("features", LABEL, "_WEIGHT").checkpoint()
+    return PipelineModel(stages=[*enc.stages, *prepare.stages, gbt.fit(vectors)])
 
 
 def failure_probability(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -181,6 +188,17 @@ def _prepared(ml_input: DataFrame, current: DataFrame, params: ModelParams):
     return split.coalesce(parts), info, n, pos, neg, neg / max(pos, 1)
 
 
+def _fold_auc(train: DataFrame, fold: int, model_dir: str, params: ModelParams, weight: float) -> float:
+    """AUC on one fold of a model trained on the others, saved so that a stopped run can go on."""
+    spark, path = train.sparkSession, f"{model_dir}/folds/{fold}"
+    saved = _read_metadata(spark, path)
+    if saved is None:
+        model = fit_release_model(train.where(F.col("FOLD") != fold), params, weight)
+        saved = {"auc": auc(model, train.where(F.col("FOLD") == fold))}
+        _write_metadata(spark, path, saved)
+    return saved["auc"]
+
+
 def train_release_model(spark: SparkSession, ml_input: DataFrame, current: DataFrame,
                         model_dir: str, params: ModelParams = ModelParams(),
                         cross_validate: bool = True) -> tuple[DataFrame, PipelineModel]:
@@ -188,56 +206,42 @@ def train_release_model(spark: SparkSession, ml_input: DataFrame, current: DataF
     metadata; with ``cross_validate`` also run the stratified folds of the 80%.
 
     The final fit and the fold fits run concurrently (each is a sequence of
-    small distributed jobs).  Returns the one-row metrics frame and the model.
+    small distributed jobs), and each is saved as it ends.  ``model_dir`` belongs
+    to one set of rows and parameters.  Returns the one-row metrics frame and the model.
     """
     split, info, n, pos, neg, weight = _prepared(ml_input, current, params)
     split = split.cache()
     train = split.where(~F.col("TEST"))
-    test = split.where(F.col("TEST"))
-
-    def fit_fold(k):
-        m = fit_release_model(train.where(F.col("FOLD") != k), params, weight)
-        return auc(m, train.where(F.col("FOLD") == k))
-
     folds = params.folds if cross_validate else 0
     with ThreadPoolExecutor(max_workers=folds + 1) as pool:
-        final_future = pool.submit(fit_release_model, train, params, weight)
-        fold_futures = [pool.submit(fit_fold, k) for k in range(folds)]
-        model = final_future.result()
-        fold_auc = [f.result() for f in fold_futures]
-    test_auc = auc(model, test)
-    train_rows = n - sum(info["test"].values())
-    metrics = {"TRAIN_ROWS": train_rows, "TEST_ROWS": n - train_rows, "POSITIVES": pos,
-               "NEGATIVES": neg, "TEST_AUC": test_auc}
-    metrics.update(_cv_summary(fold_auc))
-    model.write().overwrite().save(f"{model_dir}/model")
-    ranked = sorted(feature_importances(model), key=lambda kv: (-kv[1], kv[0]))
-    spark.createDataFrame([(i + 1, name, float(v)) for i, (name, v) in enumerate(ranked)],
-                          "RANK_NO int, FEATURE_NAME string, IMPORTANCE double") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{model_dir}/importances")
-    meta = {"features": MODEL_FEATURES, "categorical": CATEGORICAL_FEATURES,
-            "params": asdict(params), "positive_weight": weight, "class_counts": info["classes"],
-            "fold_auc": fold_auc, **metrics}
-    _write_metadata(spark, f"{model_dir}/metadata", meta)
+        fold_auc = [pool.submit(_fold_auc, train, k, model_dir, params, weight) for k in range(folds)]
+        model = fit_release_model(train, params, weight)
+        train_rows = n - sum(info["test"].values())
+        metrics = {"TRAIN_ROWS": train_rows, "TEST_ROWS": n - train_rows, "POSITIVES": pos,
+                   "NEGATIVES": neg, "TEST_AUC": auc(model, split.where(F.col("TEST"))), **_cv_summary([])}
+        model.write().overwrite().save(f"{model_dir}/model")
+        ranked = sorted(feature_importances(model), key=lambda kv: (-kv[1], kv[0]))
+        spark.createDataFrame([(i + 1, name, float(v)) for i, (name, v) in enumerate(ranked)],
+                              "RANK_NO int, FEATURE_NAME string, IMPORTANCE double") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{model_dir}/importances")
+        _write_metadata(spark, f"{model_dir}/metadata", {
+            "features": MODEL_FEATURES, "categorical": CATEGORICAL_FEATURES, "params": asdict(params),
+            "positive_weight": weight, "class_counts": info["classes"], **metrics})
+        fold_auc = [f.result() for f in fold_auc]
     if fold_auc:
         _write_metadata(spark, f"{model_dir}/cross_validation", {"fold_auc": fold_auc})
     split.unpersist()
-    return metrics_frame(spark, metrics), model
+    return metrics_frame(spark, {**metrics, **_cv_summary(fold_auc)}), model
 
 
 def cross_validate_saved(spark: SparkSession, ml_input: DataFrame, current: DataFrame,
                          model_dir: str, params: ModelParams = ModelParams()) -> list[float]:
-    """Run the stratified folds for a saved model that was trained without them."""
-    split, info, n, pos, neg, weight = _prepared(ml_input, current, params)
+    """Run the stratified folds that a saved model still lacks."""
+    split, *_, weight = _prepared(ml_input, current, params)
     split = split.cache()
     train = split.where(~F.col("TEST"))
-
-    def fit_fold(k):
-        m = fit_release_model(train.where(F.col("FOLD") != k), params, weight)
-        return auc(m, train.where(F.col("FOLD") == k))
-
     with ThreadPoolExecutor(max_workers=params.folds) as pool:
-        fold_auc = list(pool.map(fit_fold, range(params.folds)))
+        fold_auc = list(pool.map(lambda k: _fold_auc(train, k, model_dir, params, weight), range(params.folds)))
     split.unpersist()
     _write_metadata(spark, f"{model_dir}/cross_validation", {"fold_auc": fold_auc})
     return fold_auc
@@ -353,10 +357,16 @@ def risk_scores(quality: DataFrame, temporal: DataFrame) -> DataFrame:
 
 
 def exact_quantile(scores: DataFrame, q: float) -> float | None:
-    """Linear-interpolated quantile, computed over distinct scores with their counts."""
-    per_value = scores.groupBy("RISK_SCORE").agg(F.count(F.lit(1)).alias("_N"))
-    row = per_value.agg(F.expr(f"percentile(RISK_SCORE, {q}, _N)").alias("Q")).first()
-    return row["Q"]
+    """Linear-interpolated quantile, from the scores' ranks in a distributed sort."""
+    per_value = scores.where("RISK_SCORE IS NOT NULL").groupBy("RISK_SCORE").agg(F.count(F.lit(1)).alias("_N"))
+    counted = running_total(per_value, [F.col("RISK_SCORE")], "_N", "_UP_TO")
+    total = counted.agg(F.max("_UP_TO")).first()[0]
+    if total is None:
+        return None
+    place = q * (total - 1)
+    low, high = (counted.where(F.col("_UP_TO") > rank).agg(F.min("RISK_SCORE")).first()[0]
+                 for rank in (math.floor(place), math.ceil(place)))
+    return low + (high - low) * (place - math.floor(place))
 
 
 def approx_quantile(scores: DataFrame, q: float, accuracy: int = 10_000) -> float | None:

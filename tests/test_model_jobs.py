@@ -70,3 +70,15 @@ def test_model_frame_defaults(spark):
     row = ml.model_frame(df).first()
     assert all(row[c] == ml.UNKNOWN for c in ml.CATEGORICAL_FEATURES)
     assert dict(ml.model_frame(df).dtypes)["TOTAL_TESTS"] == "double"
+
+
+def test_stopped_training_goes_on_where_it_ended(spark, ctx, tmp_path, monkeypatch):
+    params = ml.ModelParams(trees=2, max_depth=2, folds=2)
+    fit, calls = ml.fit_release_model, []
+    monkeypatch.setattr(ml, "fit_release_model", lambda *a: calls.append(1) or fit(*a))
+    folder = str(tmp_path / "model")
+    got = ml.train_release_model(spark, ctx.ml_input, ctx.current, folder, params)[0].first()
+    assert len(calls) == 3 and got.TRAIN_ROWS + got.TEST_ROWS == got.POSITIVES + got.NEGATIVES == ctx.current.count()
+    assert 0.5 < got.TEST_AUC <= 1 and 0.5 < got.CV_AUC_MEAN <= 1 and 0 <= got.CV_AUC_STD < 0.5
+    folds = ml.cross_validate_saved(spark, ctx.ml_input, ctx.current, folder, params)
+    assert len(calls) == 3 and sum(folds) / 2 == pytest.approx(got.CV_AUC_MEAN)
