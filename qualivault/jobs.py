@@ -1,14 +1,14 @@
 """Runnable jobs: one function per report or load, each taking ``(spark, source_dir)``.
 
 ``source_dir`` holds the delivered feed tables as ``<name>.parquet``.  Jobs
-that persist state (warehouse layers, trained models, stream checkpoints)
-write below the shared folder named by ``spark.checkpoint.dir``.  Jobs that
-need the failure model train it once per set of feeds and reuse it.
+that write tables take ``warehouse``, the folder of a warehouse to continue;
+without it they start a new one below the shared folder that
+``spark.checkpoint.dir`` names.  Jobs that need the failure model train it once
+per set of feeds and reuse it.
 """
 
 from __future__ import annotations
 
-import threading
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +18,12 @@ from qualivault.operators import vault as VT
 from qualivault.operators.metrics import metric_query
 from qualivault.plans import assistant, checks, features as fe, finance as fin, gold
 from qualivault.plans import model as ml, refresh, rules, silver, views, whatif
+from qualivault.plans.config import thresholds
 from qualivault.plans.model_store import ensure_trained, release_model
 from qualivault.plans.warehouse import Warehouse, new_id, utc_now
 from qualivault.session import shared_folder
-from qualivault.sources.feeds import QUESTION_TABLE, SCENARIO_TABLE, Feeds
+from qualivault.sources.feeds import FEED_SPECS, QUESTION_TABLE, SCENARIO_TABLE, Feeds
+from qualivault.sources.ingest import read_csv_feed
 
 
 def feeds_of(spark: SparkSession, source_dir: str) -> Feeds:
@@ -34,15 +36,29 @@ def context(spark: SparkSession, source_dir: str, scored: bool = True) -> gold.B
     return gold.BatchContext(feeds, model=model)
 
 
-def scratch_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
-    return Warehouse(spark, f"{shared_folder(spark)}/qualivault/warehouses/{purpose}-{new_id()}")
+def open_warehouse(spark: SparkSession, purpose: str, folder: str | None = None) -> Warehouse:
+    """The warehouse in ``folder``, or a new one."""
+    return Warehouse(spark, folder or f"{shared_folder(spark)}/qualivault/warehouses/{purpose}-{new_id()}")
+
+
+def replaced(spark: SparkSession, layer: str, table: str, rows: DataFrame, folder: str | None) -> DataFrame:
+    """``rows``, written as the new version of a warehouse table."""
+    wh = open_warehouse(spark, table.lower(), folder)
+    wh.replace(layer, table, rows)
+    return wh.read(layer, table)
 
 
 # ------------------------------------------------------------------ raw and quality checks
 
-def ingest_raw_feeds(spark, source_dir):
+def ingest_raw_feeds(spark, source_dir, warehouse=None):
     """Land the nine feeds as typed raw tables with quarantine; counts per feed."""
-    return refresh.ingest_raw_feeds(feeds_of(spark, source_dir), scratch_warehouse(spark, "ingest"))
+    return refresh.ingest_raw_feeds(feeds_of(spark, source_dir), open_warehouse(spark, "ingest", warehouse))
+
+
+def ingest_csv_feeds(spark, source_dir, warehouse=None):
+    """Land the nine feeds from ``<name>.csv`` files or folders with a header line; counts per feed."""
+    feeds = Feeds(spark, source_dir, lambda name: read_csv_feed(spark, f"{source_dir}/{name}.csv", FEED_SPECS[name]))
+    return refresh.ingest_raw_feeds(feeds, open_warehouse(spark, "ingest", warehouse))
 
 
 def key_quality_check(spark, source_dir):
@@ -50,9 +66,14 @@ def key_quality_check(spark, source_dir):
     return checks.key_quality_check(feeds_of(spark, source_dir))
 
 
-def row_hash_backfill(spark, source_dir):
-    """Batch records with missing source row hashes filled from id, status and update time."""
-    return checks.row_hash_backfill(feeds_of(spark, source_dir))
+def row_hash_backfill(spark, source_dir, warehouse=None):
+    """Fill missing source row hashes of batch records from id, status and update time.
+
+    Rewrites the warehouse's batch records, which are landed first if it has none.
+    """
+    feeds, wh = feeds_of(spark, source_dir), open_warehouse(spark, "hashes", warehouse)
+    refresh.fill_row_hashes(feeds, wh)
+    return checks.row_hash_backfill(feeds)
 
 
 CURRENT_ROW_LEAD = ["BATCH_ID", "PRODUCT_ID", "BATCH_STATUS", "START_TIME", "END_TIME", "UPDATED_AT",
@@ -67,8 +88,8 @@ def current_batch_rows(spark, source_dir):
 
 # ------------------------------------------------------------------ vault
 
-def _load(spark, source_dir, names, purpose, feeds=None):
-    wh = scratch_warehouse(spark, purpose)
+def _load(spark, source_dir, names, purpose, feeds=None, warehouse=None):
+    wh = open_warehouse(spark, purpose, warehouse)
     feeds = feeds or feeds_of(spark, source_dir)
     as_of = utc_now()
     objs = {o.name: o for o in silver.VAULT_OBJECTS}
@@ -234,15 +255,16 @@ def sat_by_load_time(spark, source_dir):
     return out
 
 
-def silver_rule_links(spark, source_dir):
-    """Batch-rule links triggered by raw lab, sensor and deviation records."""
-    return rules.silver_rule_links(feeds_of(spark, source_dir))
+def silver_rule_links(spark, source_dir, warehouse=None):
+    """Add the batch-rule links that raw lab, sensor and deviation records trigger; all links."""
+    wh = _load(spark, source_dir, ["LNK_BATCH_FDA_RULE"], "rulelinks", warehouse=warehouse)
+    return _stored(wh, "LNK_BATCH_FDA_RULE").select("BATCH_ID", "PENALTY_RULE_ID", "HK_LINK")
 
 
-def build_silver_vault(spark, source_dir):
-    """Load all 26 vault objects into an empty warehouse; rows inserted per object."""
+def build_silver_vault(spark, source_dir, warehouse=None):
+    """Load what is new into the 26 vault objects; rows inserted per object."""
     feeds = feeds_of(spark, source_dir)
-    wh = scratch_warehouse(spark, "silver")
+    wh = open_warehouse(spark, "silver", warehouse)
     run_id = new_id()
     counts = refresh.run_logged(wh, run_id, 1, "SILVER", lambda: refresh.build_silver(feeds, wh))
     return spark.createDataFrame(counts, "OBJECT string, ROWS_INSERTED bigint")
@@ -251,7 +273,7 @@ def build_silver_vault(spark, source_dir):
 def silver_rerun_idempotent(spark, source_dir, stop_after: str = "LNK_BATCH_PRODUCT"):
     """Stop a vault load after one object, restart it, then run it once more."""
     feeds = feeds_of(spark, source_dir)
-    wh = scratch_warehouse(spark, "rerun")
+    wh = open_warehouse(spark, "rerun")
     as_of = utc_now()
     try:
         silver.load_vault(feeds, wh, as_of=as_of, stop_after=stop_after)
@@ -291,9 +313,10 @@ def batch_duration_hours(spark, source_dir):
     return fe.batch_duration_hours(feeds_of(spark, source_dir))
 
 
-def quality_features(spark, source_dir):
+def quality_features(spark, source_dir, warehouse=None):
     """Per-batch quality features: rates, densities and interactions."""
-    return fe.quality_features(feeds_of(spark, source_dir))
+    rows = fe.quality_features(feeds_of(spark, source_dir))
+    return replaced(spark, "FEATURE", "FEAT_BATCH_QUALITY_FEATURES", rows, warehouse)
 
 
 def temporal_buckets(spark, source_dir):
@@ -311,14 +334,15 @@ def delivery_metrics(spark, source_dir):
     return fe.delivery_metrics(feeds_of(spark, source_dir))
 
 
-def ml_enhanced_features(spark, source_dir):
+def ml_enhanced_features(spark, source_dir, warehouse=None):
     """Per-batch start-time features with delivery counts."""
-    return fe.ml_enhanced_features(feeds_of(spark, source_dir))
+    rows = fe.ml_enhanced_features(feeds_of(spark, source_dir))
+    return replaced(spark, "FEATURE", "FEAT_ML_ENHANCED", rows, warehouse)
 
 
-def build_feature_layer(spark, source_dir):
+def build_feature_layer(spark, source_dir, warehouse=None):
     """Land the feeds, then rebuild the five feature tables; rows per table."""
-    wh = scratch_warehouse(spark, "feature")
+    wh = open_warehouse(spark, "feature", warehouse)
     refresh.ingest_raw_feeds(feeds_of(spark, source_dir), wh)
     counts = refresh.run_logged(wh, new_id(), 1, "FEATURE",
                              lambda: refresh.build_features(refresh.raw_feeds(wh), wh))
@@ -332,14 +356,16 @@ def active_rule_versions(spark, source_dir):
     return rules.active_rule_versions(feeds_of(spark, source_dir))
 
 
-def rule_violations(spark, source_dir):
+def rule_violations(spark, source_dir, warehouse=None):
     """Every active rule each batch violates, with estimated penalty."""
-    return rules.rule_violations(feeds_of(spark, source_dir))
+    rows = rules.rule_violations(feeds_of(spark, source_dir))
+    return replaced(spark, "FEATURE", "FEAT_FDA_RULE_VIOLATIONS", rows, warehouse)
 
 
-def rule_overrides(spark, source_dir):
+def rule_overrides(spark, source_dir, warehouse=None):
     """Per-batch summary of rule violations: flags, hold days, counts, penalty."""
-    return rules.rule_overrides(feeds_of(spark, source_dir))
+    rows = rules.rule_overrides(feeds_of(spark, source_dir))
+    return replaced(spark, "GOLD", "RULE_ENGINE_OVERRIDES", rows, warehouse)
 
 
 def fulfillment_revenue(spark, source_dir):
@@ -357,9 +383,10 @@ def material_cost_per_batch(spark, source_dir):
     return fin.material_cost_per_batch(feeds_of(spark, source_dir))
 
 
-def financial_features(spark, source_dir):
+def financial_features(spark, source_dir, warehouse=None):
     """Per-batch revenue, cost, margin and penalty exposure."""
-    return fin.financial_features(feeds_of(spark, source_dir))
+    rows = fin.financial_features(feeds_of(spark, source_dir))
+    return replaced(spark, "FEATURE", "FEAT_FINANCIAL_FEATURES", rows, warehouse)
 
 
 def financial_risk_score(spark, source_dir):
@@ -444,9 +471,10 @@ def feature_importance_top15(spark, source_dir):
     return ml.importances_top(spark, model_dir, 15)
 
 
-def score_batch_failure(spark, source_dir):
+def score_batch_failure(spark, source_dir, warehouse=None):
     """Failure probability, release score and recommended action per batch."""
-    return context(spark, source_dir).predictions
+    rows = context(spark, source_dir).predictions
+    return replaced(spark, "GOLD", "ML_PREDICTIONS", rows, warehouse)
 
 
 def probability_range_check(spark, source_dir):
@@ -560,62 +588,41 @@ def metric_layer_query(spark, source_dir):
     return metric_query(ctx.fact, ["PRODUCT_TYPE", "FINAL_DECISION"])
 
 
-def build_gold_layer(spark, source_dir):
+def build_gold_layer(spark, source_dir, warehouse=None):
     """Land the feeds, build features, then rebuild the three gold tables; rows per table."""
     feeds = feeds_of(spark, source_dir)
     model = release_model(spark, feeds)
-    wh = scratch_warehouse(spark, "gold")
+    wh = open_warehouse(spark, "gold", warehouse)
     refresh.ingest_raw_feeds(feeds, wh)
     raw = refresh.raw_feeds(wh)
     refresh.build_features(raw, wh)
-    counts = refresh.run_logged(wh, new_id(), 1, "GOLD", lambda: refresh.build_gold(raw, wh, model))
+    counts = refresh.run_logged(wh, new_id(), 1, "GOLD", lambda: refresh.build_gold(raw, wh, model, thresholds(wh)))
     return spark.createDataFrame(counts, "TABLE_NAME string, ROWS bigint")
 
 
 # ------------------------------------------------------------------ full refresh and operations
 
-_REFRESHED: dict[tuple[str, str], Warehouse] = {}
-_REFRESH_LOCK = threading.Lock()
-
-
-def refreshed_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """A warehouse after two refreshes: one complete, one stopped by a missing model."""
-    key = (spark.sparkContext.applicationId, source_dir)
-    with _REFRESH_LOCK:
-        if key not in _REFRESHED:
-            feeds = feeds_of(spark, source_dir)
-            model_dir = ensure_trained(spark, feeds)
-            wh = scratch_warehouse(spark, "refresh")
-            refresh.ingest_raw_feeds(feeds, wh)
-            raw = refresh.raw_feeds(wh)
-            refresh.run_full_refresh(raw, wh, model_dir).collect()
-            refresh.run_full_refresh(raw, wh, f"{wh.root}/no-such-model").collect()
-            _REFRESHED[key] = wh
-        return _REFRESHED[key]
-
-
-def run_full_refresh(spark, source_dir):
+def run_full_refresh(spark, source_dir, warehouse=None):
     """Land the feeds and run SILVER, FEATURE and GOLD with the run log."""
-    feeds = feeds_of(spark, source_dir)
-    model_dir = ensure_trained(spark, feeds)
-    wh = scratch_warehouse(spark, "fullrefresh")
-    refresh.ingest_raw_feeds(feeds, wh)
+    model_dir = ensure_trained(spark, feeds_of(spark, source_dir))
+    wh = open_warehouse(spark, "fullrefresh", warehouse)
+    refresh.ingest_raw_feeds(feeds_of(spark, source_dir), wh)
     return refresh.run_full_refresh(refresh.raw_feeds(wh), wh, model_dir)
 
 
-def warehouse_health(spark, source_dir):
-    """Tables, rows and last successful run per warehouse layer."""
-    return refresh.warehouse_health(refreshed_warehouse(spark, source_dir))
+def warehouse_health(spark, warehouse):
+    """Tables, rows and last successful run per layer of a warehouse."""
+    return refresh.warehouse_health(Warehouse(spark, warehouse))
 
 
-def run_log_recent(spark, source_dir):
-    """The twenty most recent run-log rows."""
-    return refresh.run_log_recent(refreshed_warehouse(spark, source_dir))
+def run_log_recent(spark, warehouse):
+    """The twenty most recent run-log rows of a warehouse."""
+    return refresh.run_log_recent(Warehouse(spark, warehouse))
 
 
-def run_log_failures(spark, source_dir):
-    """The five most recent failed layer runs."""
-    return refresh.run_log_failures(refreshed_warehouse(spark, source_dir))
+def run_log_failures(spark, warehouse):
+    """The five most recent failed layer runs of a warehouse."""
+    return refresh.run_log_failures(Warehouse(spark, warehouse))
 
 
 # ------------------------------------------------------------------ what-if and assistant
@@ -656,17 +663,17 @@ def _append_simulations(spark, source_dir, wh: Warehouse) -> str:
     return run_id
 
 
-def simulation_log_append(spark, source_dir, warehouse: Warehouse | None = None):
+def simulation_log_append(spark, source_dir, warehouse=None):
     """Re-score the scenarios and append one log row each to the simulation log."""
-    wh = warehouse or scratch_warehouse(spark, "simlog")
+    wh = open_warehouse(spark, "simlog", warehouse)
     run_id = _append_simulations(spark, source_dir, wh)
     log = wh.read_appended("GOLD", "BATCH_SIMULATION_LOG")
     return log.where(F.col("SIM_RUN_ID") == run_id).select(*whatif.SIM_LOG_COLUMNS)
 
 
-def simulation_log_metrics(spark, source_dir, warehouse: Warehouse | None = None):
+def simulation_log_metrics(spark, source_dir, warehouse=None):
     """Metric-layer request over the simulation log: measures per re-scored decision."""
-    wh = warehouse or scratch_warehouse(spark, "simlog")
+    wh = open_warehouse(spark, "simlog", warehouse)
     _append_simulations(spark, source_dir, wh)
     log = wh.read_appended("GOLD", "BATCH_SIMULATION_LOG")
     return metric_query(log, ["SIM_ML_DECISION", "DECISION_CHANGED"], ["SIM_FAILURE_PROB", "DELTA_PP"])

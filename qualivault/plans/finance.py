@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from qualivault.functions.columns import round_half_up, safe_div
 from qualivault.functions.decision import DECISIONS, pnl
 from qualivault.operators.dedupe import distinct_by, latest_per_key
+from qualivault.operators.joins import bounded_broadcast
 from qualivault.plans.features import batch_ids, current_batch_rows, deliveries
 from qualivault.sources.feeds import Feeds
 
@@ -40,7 +41,8 @@ def prorata_agreement_revenue(feeds: Feeds, current: DataFrame | None = None) ->
 
     Agreements are first reduced to one row per product and batches to one
     count per product, so the join that spreads the totals back to batches
-    pairs each batch with a single product row (no fan-out, no hot group).
+    pairs each batch with a single product row (no fan-out).  A product may have a
+    large share of the batches; the product rows are broadcast while they are few.
     """
     cur = current if current is not None else current_batch_rows(feeds)
     live = current_agreements(feeds, ["PRODUCT_ID", "TOTAL_VALUE", "MAX_PENALTY_PCT", "STATUS"]) \
@@ -53,7 +55,7 @@ def prorata_agreement_revenue(feeds: Feeds, current: DataFrame | None = None) ->
     shares = per_product.join(counts, "PRODUCT_ID").select(
         "PRODUCT_ID", (F.col("_VALUE") / F.col("_N")).alias("AGR_COMMITTED_REVENUE"),
         (F.col("_PENALTY") / F.col("_N")).alias("AGR_PENALTY_EXPOSURE"))
-    return batches.join(shares, "PRODUCT_ID").select(
+    return batches.join(bounded_broadcast(shares), "PRODUCT_ID").select(
         "BATCH_ID", "PRODUCT_ID", "AGR_COMMITTED_REVENUE", "AGR_PENALTY_EXPOSURE")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from qualivault.functions.decision import Thresholds
 from qualivault.plans import config
+from qualivault.plans.checks import row_hash_filled
 from qualivault.plans.gold import BatchContext
 from qualivault.plans.model import load_model
 from qualivault.plans.silver import SILVER, VAULT_NAMES, load_vault
@@ -27,8 +28,11 @@ from qualivault.sources.feeds import FEED_SPECS, Feeds
 
 RAW, FEATURE, GOLD = "RAW", "FEATURE", "GOLD"
 
-FEATURE_TABLES = ["FEAT_BATCH_QUALITY_FEATURES", "FEAT_ML_INPUT", "FEAT_FDA_RULE_VIOLATIONS",
-                  "FEAT_FINANCIAL_FEATURES", "FEAT_ML_ENHANCED"]
+# Frames of a batch context, and the feature tables that store them.
+FEATURE_FRAMES = {"quality": "FEAT_BATCH_QUALITY_FEATURES", "ml_input": "FEAT_ML_INPUT",
+                  "violations": "FEAT_FDA_RULE_VIOLATIONS", "financial": "FEAT_FINANCIAL_FEATURES",
+                  "enhanced": "FEAT_ML_ENHANCED"}
+FEATURE_TABLES = list(FEATURE_FRAMES.values())
 GOLD_TABLES = ["ML_PREDICTIONS", "RULE_ENGINE_OVERRIDES", "BATCH_FACT"]
 
 
@@ -39,8 +43,8 @@ def ingest_raw_feeds(sources: Feeds, wh: Warehouse) -> DataFrame:
     rows = []
     for name, spec in FEED_SPECS.items():
         target = f"{wh.path(RAW, name)}/v={new_id()}"
-        loaded, rejected = ingest.land(sources.table(name), spec, target)
-        rows.append((name, loaded + rejected, loaded, rejected))
+        delivered = sources.table(name)
+        rows.append((name, delivered.count(), *ingest.land(delivered, spec, target)))
     return wh.spark.createDataFrame(
         rows, "FEED string, ROWS_READ bigint, ROWS_LOADED bigint, ROWS_REJECTED bigint")
 
@@ -55,6 +59,15 @@ def raw_feeds(wh: Warehouse) -> Feeds:
     return Feeds(wh.spark, wh.path(RAW, ""), reader)
 
 
+def fill_row_hashes(sources: Feeds, wh: Warehouse) -> int:
+    """Rewrite the landed batch records with missing row hashes filled; landed first if there are none."""
+    name = "batch_master"
+    if wh.current_version(RAW, name) is None:
+        ingest.land(sources.table(name), FEED_SPECS[name], f"{wh.path(RAW, name)}/v={new_id()}")
+    landed = row_hash_filled(wh.read(RAW, name))
+    return wh.replace(RAW, name, landed.withColumn("_ROW_HASH", F.col("_ROW_HASH_FILLED")).drop("_ROW_HASH_FILLED", "WAS_FILLED"))
+
+
 # ------------------------------------------------------------------ layers
 
 def build_silver(feeds: Feeds, wh: Warehouse, as_of: datetime | None = None,
@@ -63,21 +76,19 @@ def build_silver(feeds: Feeds, wh: Warehouse, as_of: datetime | None = None,
 
 
 def build_features(feeds: Feeds, wh: Warehouse) -> list[tuple[str, int]]:
-    ctx = BatchContext(feeds)
-    tables = {"FEAT_BATCH_QUALITY_FEATURES": ctx.quality, "FEAT_ML_INPUT": ctx.ml_input,
-              "FEAT_FDA_RULE_VIOLATIONS": ctx.violations,
-              "FEAT_FINANCIAL_FEATURES": ctx.financial, "FEAT_ML_ENHANCED": ctx.enhanced}
-    return [(name, wh.replace(FEATURE, name, tables[name])) for name in FEATURE_TABLES]
+    """Write the feature tables in order; the later ones are built from those stored before."""
+    ctx, counts = BatchContext(feeds), []
+    for attr, name in FEATURE_FRAMES.items():
+        counts.append((name, wh.replace(FEATURE, name, getattr(ctx, attr))))
+        ctx.__dict__[attr] = wh.read(FEATURE, name)
+    return counts
 
 
 def feature_context(feeds: Feeds, wh: Warehouse, model: PipelineModel | None = None,
                     thresholds: Thresholds = Thresholds()) -> BatchContext:
     """A context whose feature frames are the stored feature tables."""
     ctx = BatchContext(feeds, model=model, thresholds=thresholds)
-    stored = {"quality": "FEAT_BATCH_QUALITY_FEATURES", "ml_input": "FEAT_ML_INPUT",
-              "violations": "FEAT_FDA_RULE_VIOLATIONS", "financial": "FEAT_FINANCIAL_FEATURES",
-              "enhanced": "FEAT_ML_ENHANCED"}
-    for attr, table in stored.items():
+    for attr, table in FEATURE_FRAMES.items():
         df = wh.read(FEATURE, table)
         if df is None:
             raise FileNotFoundError(f"feature table {table} is missing; build the feature layer")

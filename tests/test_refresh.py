@@ -11,7 +11,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from qualivault.plans import refresh
+from qualivault import jobs
+from qualivault.plans import config, refresh
 from qualivault.plans.gold import BatchContext
 from qualivault.plans.model import ModelParams, train_release_model
 from qualivault.plans.silver import VAULT_NAMES
@@ -30,18 +31,23 @@ def refreshed(spark, odd):
     raw = refresh.raw_feeds(wh)
     ok = refresh.run_full_refresh(raw, wh, model_dir).toPandas().sort_values("STEP_NO")
     failed = refresh.run_full_refresh(raw, wh, f"{wh.root}/missing-model").toPandas().sort_values("STEP_NO")
-    return sources, wh, landed, ok, failed
+    return sources, wh, landed, ok, failed, model_dir
+
+
+@pytest.fixture(scope="module")
+def small_model(refreshed):
+    return refreshed[5]
 
 
 def test_landing_counts(refreshed):
-    sources, _, landed, _, _ = refreshed
+    sources, _, landed, *_ = refreshed
     assert (landed.ROWS_READ == landed.ROWS_LOADED + landed.ROWS_REJECTED).all()
     bm = landed.set_index("FEED").loc["batch_master"]
     assert bm.ROWS_READ == sources.batch_master.count()
 
 
 def test_successful_run_log(refreshed):
-    _, _, _, ok, _ = refreshed
+    ok = refreshed[3]
     assert list(ok.STEP_NO) == [1, 2, 3, 4, 5, 6]
     assert list(ok.LAYER) == ["SILVER", "SILVER", "FEATURE", "FEATURE", "GOLD", "GOLD"]
     assert list(ok.STATUS) == ["STARTED", "COMPLETED"] * 3
@@ -52,7 +58,7 @@ def test_successful_run_log(refreshed):
 
 
 def test_failed_run_stops_and_keeps_the_error(refreshed):
-    _, _, _, _, failed = refreshed
+    failed = refreshed[4]
     assert list(failed.STATUS)[-1] == "FAILED"
     assert list(failed.LAYER)[-1] == "GOLD"
     assert (failed.RUN_RESULT == "FAILED_AT_GOLD").all()
@@ -61,7 +67,7 @@ def test_failed_run_stops_and_keeps_the_error(refreshed):
 
 
 def test_gold_tables_and_fact_grain(refreshed, spark):
-    _, wh, _, _, _ = refreshed
+    wh = refreshed[1]
     fact = wh.read(refresh.GOLD, "BATCH_FACT")
     ml_input = wh.read(refresh.FEATURE, "FEAT_ML_INPUT")
     assert fact.count() == ml_input.count() == fact.select("BATCH_ID").distinct().count()
@@ -70,7 +76,7 @@ def test_gold_tables_and_fact_grain(refreshed, spark):
 
 
 def test_health_and_log_views(refreshed):
-    _, wh, _, _, _ = refreshed
+    wh = refreshed[1]
     health = refresh.warehouse_health(wh).toPandas().set_index("LAYER")
     assert list(health.TABLES.loc[["RAW", "SILVER", "FEATURE", "GOLD"]]) == [9, len(VAULT_NAMES), 5, 3]
     assert health.LAST_SUCCESS_AT.isna().loc["RAW"]
@@ -83,7 +89,53 @@ def test_health_and_log_views(refreshed):
 
 
 def test_second_run_inserts_nothing_into_the_vault(refreshed):
-    _, _, _, ok, failed = refreshed
+    ok, failed = refreshed[3:5]
     silver_rows = failed[(failed.LAYER == "SILVER") & (failed.STATUS == "COMPLETED")].ROWS_PROCESSED
     assert int(silver_rows.iloc[0]) == 0
     assert int(ok[(ok.LAYER == "SILVER") & (ok.STATUS == "COMPLETED")].ROWS_PROCESSED.iloc[0]) > 0
+
+
+def test_jobs_continue_a_warehouse(spark, odd, small_model, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "ensure_trained", lambda *_, **__: small_model)
+    folder = str(tmp_path / "warehouse")
+    config.set_value(Warehouse(spark, folder), "THRESHOLD_RELEASE", "-1")  # no batch is below it
+    added = []
+    for _ in range(2):
+        log = jobs.run_full_refresh(spark, odd, folder)
+        added.append(log.where("LAYER = 'SILVER' and STATUS = 'COMPLETED'").first().ROWS_PROCESSED)
+    assert added[0] > 0 and added[1] == 0
+    assert jobs.run_log_recent(spark, folder).count() == 12 and jobs.run_log_failures(spark, folder).count() == 0
+    predictions = Warehouse(spark, folder).read(refresh.GOLD, "ML_PREDICTIONS")
+    assert predictions.count() > 0 and predictions.where("ML_ACTION = 'RELEASE'").count() == 0
+
+
+@pytest.mark.parametrize("job, layer, table", [
+    ("quality_features", "FEATURE", "FEAT_BATCH_QUALITY_FEATURES"), ("financial_features", "FEATURE", "FEAT_FINANCIAL_FEATURES"),
+    ("ml_enhanced_features", "FEATURE", "FEAT_ML_ENHANCED"), ("rule_violations", "FEATURE", "FEAT_FDA_RULE_VIOLATIONS"),
+    ("rule_overrides", "GOLD", "RULE_ENGINE_OVERRIDES")])
+def test_jobs_replace_their_table(spark, odd, tmp_path, job, layer, table):
+    for _ in range(2):
+        rows = getattr(jobs, job)(spark, odd, str(tmp_path))
+    stored = Warehouse(spark, str(tmp_path)).read(layer, table)
+    assert rows.count() == stored.count() == stored.distinct().count() > 0
+
+
+def test_rule_links_are_added_once(spark, odd, tmp_path):
+    first, again = (jobs.silver_rule_links(spark, odd, str(tmp_path)).count() for _ in range(2))
+    assert first == again > 0
+
+
+def test_row_hashes_are_filled_in_the_warehouse(spark, odd, tmp_path):
+    wanted = {r[0] for r in jobs.row_hash_backfill(spark, odd, str(tmp_path)).where("BATCH_ID is not null").select("_ROW_HASH_FILLED").collect()}
+    landed = refresh.raw_feeds(Warehouse(spark, str(tmp_path))).batch_master
+    assert {r[0] for r in landed.select("_ROW_HASH").collect()} == wanted and None not in wanted
+
+
+def test_csv_feeds_are_landed(spark, odd, tmp_path):
+    for name in refresh.FEED_SPECS:
+        feed = spark.read.parquet(f"{odd}/{name}.parquet").drop("_RAW_LOAD_TS", "_SOURCE_FILE", "_ROW_HASH")
+        feed.write.option("header", True).option("escape", '"').csv(f"{tmp_path}/in/{name}.csv")
+    landed = jobs.ingest_csv_feeds(spark, f"{tmp_path}/in", f"{tmp_path}/warehouse").toPandas()
+    assert (landed.ROWS_READ == landed.ROWS_LOADED + landed.ROWS_REJECTED).all() and (landed.ROWS_LOADED > 0).all()
+    batches = refresh.raw_feeds(Warehouse(spark, f"{tmp_path}/warehouse")).batch_master
+    assert batches.where("_RAW_LOAD_TS is null or _SOURCE_FILE is null").count() == 0
