@@ -95,8 +95,12 @@ def _compare(cosine: float, width: int):
                     for earlier in range(t):  # a pair counts in the first table that it shares
                         new = code[a, earlier] != code[b, earlier]
                         a, b = a[new], b[new]
-                    count[first:last] += np.bincount(a, minlength=last - first) + np.bincount(b, minlength=last - first)
                     root[first:last] = first + roots(last - first, a, b)
+                    mine = ids[first:last]
+                    if len(np.unique(mine)) < last - first:  # repeated rows of a vector count once
+                        once = np.unique(np.sort([mine[a], mine[b]], axis=0), axis=1, return_index=True)[1]
+                        a, b = a[once], b[once]
+                    count[first:last] += np.bincount(a, minlength=last - first) + np.bincount(b, minlength=last - first)
             linked = count > 0
             yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(count[linked]), pa.array(ids[root[linked]])], schema=schema)
 
@@ -120,8 +124,9 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
 
     A vector that is null, empty or zero, or has a null or non-finite component,
     has no links, nor has one without a label or an id.  Only vectors of equal
-    length are compared.  Rows that share an id are one vector, linked as any of
-    them is, but each row is returned.  Other columns are ignored.
+    length are compared.  Repeated rows are one vector, but each is returned; if
+    rows with one id have different vectors, it is linked as any of them is, and
+    a link may count for each.  Other columns are ignored.
 
     The rotations are learned from ``sample_rows`` vectors, chosen by a hash of
     their id; every vector is in the tables.  A table entry with more than

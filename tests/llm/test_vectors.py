@@ -45,3 +45,13 @@ def test_no_usable_vector(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
     got = near_duplicate_vectors(spark.createDataFrame([(1, None, 2), (None, [1.0], 1)], SCHEMA)).collect()
     assert sorted(map(tuple, got), key=str) == [(1, 0, 1, True), (None, 0, None, True)]
+
+
+@pytest.mark.parametrize("block_rows", [512, 3])
+def test_repeated_rows_count_once(spark, block_rows):
+    rng = np.random.default_rng(5)
+    base = rng.standard_normal(16)
+    rows = [(i, [float(x) for x in base + 0.02 * rng.standard_normal(16)], 1) for i in range(8)] + [(9, [float(x) for x in -base], 1)]
+    rows += rows[:5] + rows[:2] + rows[-1:]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), block_rows=block_rows)
+    assert sorted(map(tuple, got.collect())) == expected(rows)
