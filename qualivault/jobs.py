@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from qualivault.operators import vault as VT
 from qualivault.operators.metrics import metric_query
-from qualivault.plans import assistant, checks, features as fe, finance as fin, gold
+from qualivault.plans import assistant, checks, features as fe, finance as fin, gold, history
 from qualivault.plans import model as ml, refresh, rules, silver, views, whatif
 from qualivault.plans.config import thresholds
 from qualivault.plans.model_store import ensure_trained, release_model
@@ -471,6 +471,12 @@ def feature_importance_top15(spark, source_dir):
     return ml.importances_top(spark, model_dir, 15)
 
 
+def model_classification_report(spark, source_dir):
+    """Precision, recall and F1 per class of the failure model on its held-out batches."""
+    ctx = context(spark, source_dir)
+    return ml.classification_report(ctx.ml_input, ctx.current, ctx.model)
+
+
 def score_batch_failure(spark, source_dir, warehouse=None):
     """Failure probability, release score and recommended action per batch."""
     rows = context(spark, source_dir).predictions
@@ -600,6 +606,18 @@ def build_gold_layer(spark, source_dir, warehouse=None):
     return spark.createDataFrame(counts, "TABLE_NAME string, ROWS bigint")
 
 
+# ------------------------------------------------------------------ batch records over time
+
+def batch_event_history(spark, source_dir):
+    """Every batch's review record: its events from six feeds in time order."""
+    return history.batch_event_history(feeds_of(spark, source_dir))
+
+
+def retrospective_release_audit(spark, source_dir):
+    """Released batches whose evidence looks worse now than when they were released."""
+    return history.retrospective_release_audit(feeds_of(spark, source_dir))
+
+
 # ------------------------------------------------------------------ full refresh and operations
 
 def run_full_refresh(spark, source_dir, warehouse=None):

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from qualivault.session import shared_folder
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """``df`` with ``name`` = 1, 2, ... following ``order`` (which must be total)."""
+def number_rows(df: DataFrame, order: Sequence[Column], name: str, kind: str = "int") -> DataFrame:
+    """``df`` with ``name`` = 1, 2, ... of type ``kind``, following ``order`` (which must be total)."""
     shared_folder(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     placed = ordered.withColumn("_PID", F.spark_partition_id()) \
@@ -31,7 +31,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
                                    F.coalesce(F.sum("_N").over(before), F.lit(0)).alias("_OFFSET"))
     numbered = placed.join(F.broadcast(offsets), "_PID")
     position = F.col("_OFFSET") + F.col("_MID") - F.col("_FIRST") + 1
-    return numbered.withColumn(name, position.cast("int")).drop("_PID", "_MID", "_FIRST", "_OFFSET")
+    return numbered.withColumn(name, position.cast(kind)).drop("_PID", "_MID", "_FIRST", "_OFFSET")
 
 
 def running_total(df: DataFrame, order: Sequence[Column], amount: str, name: str) -> DataFrame:

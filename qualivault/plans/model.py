@@ -23,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from qualivault.functions.columns import clip, round_half_up
+from qualivault.functions.columns import clip, count_where, round_half_up, safe_div
 from qualivault.functions.decision import Thresholds, ml_action
 from qualivault.operators.ranking import running_total
 from qualivault.plans.features import CATEGORICAL_FEATURES, MODEL_FEATURES, NUMERIC_FEATURES
@@ -294,6 +294,29 @@ def importances_top(spark: SparkSession, model_dir: str, n: int = 15) -> DataFra
     return spark.read.parquet(f"{model_dir}/importances").where(F.col("RANK_NO") <= n)
 
 
+def classification_report(ml_input: DataFrame, current: DataFrame, model: PipelineModel,
+                          params: ModelParams = ModelParams()) -> DataFrame:
+    """Precision, recall and F1 per class over the batches that training held out.
+
+    A failure probability above 0.5 counts as a predicted failure.
+    """
+    split, _ = stratified_split(training_rows(ml_input, current), params)
+    scored = failure_probability(model, split.where(F.col("TEST")))
+    failing, predicted = F.col(LABEL) == 1, F.coalesce(F.col("_P_MODEL") > 0.5, F.lit(False))
+    counts = scored.agg(F.count(F.lit(1)).alias("_ALL"), count_where(failing == predicted).alias("_RIGHT"), *[
+        F.struct(F.lit(name).alias("CLASS"), count_where(actual).alias("SUPPORT"), count_where(guess).alias("PREDICTED"),
+                 count_where(actual & guess).alias("CORRECT")).alias(name)
+        for name, actual, guess in (("PASS", ~failing, ~predicted), ("FAIL", failing, predicted))])
+
+    def share(part, whole):
+        return F.coalesce(safe_div(part, whole), F.lit(0.0))
+
+    return counts.select("_ALL", "_RIGHT", F.inline(F.array("PASS", "FAIL"))).select(
+        "CLASS", "SUPPORT", "PREDICTED", "CORRECT", share("CORRECT", "PREDICTED").alias("PRECISION"),
+        share("CORRECT", "SUPPORT").alias("RECALL"),
+        share(2 * F.col("CORRECT"), F.col("PREDICTED") + F.col("SUPPORT")).alias("F1"), share("_RIGHT", "_ALL").alias("ACCURACY"))
+
+
 # --------------------------------------------------------------------------
 # scoring
 # --------------------------------------------------------------------------

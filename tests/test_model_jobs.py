@@ -82,3 +82,20 @@ def test_stopped_training_goes_on_where_it_ended(spark, ctx, tmp_path, monkeypat
     assert 0.5 < got.TEST_AUC <= 1 and 0.5 < got.CV_AUC_MEAN <= 1 and 0 <= got.CV_AUC_STD < 0.5
     folds = ml.cross_validate_saved(spark, ctx.ml_input, ctx.current, folder, params)
     assert len(calls) == 3 and sum(folds) / 2 == pytest.approx(got.CV_AUC_MEAN)
+
+
+def test_classification_report_counts_the_held_out_batches(spark, ctx, tmp_path):
+    params = ml.ModelParams(trees=2, max_depth=2)
+    metrics, model = ml.train_release_model(spark, ctx.ml_input, ctx.current, str(tmp_path / "model"), params, cross_validate=False)
+    held_out = ml.stratified_split(ml.training_rows(ctx.ml_input, ctx.current), params)[0].where("TEST")
+    scored = ml.failure_probability(model, held_out).toPandas()
+    right = (scored._P_MODEL > 0.5) == (scored.LABEL == 1)
+    got = ml.classification_report(ctx.ml_input, ctx.current, model, params).toPandas().set_index("CLASS")
+    assert got.SUPPORT.sum() == got.PREDICTED.sum() == metrics.first().TEST_ROWS
+    for name, label in (("PASS", 0), ("FAIL", 1)):
+        row, own = got.loc[name], scored.LABEL == label
+        assert (row.SUPPORT, row.CORRECT) == (own.sum(), (own & right).sum())
+        assert row.RECALL == pytest.approx(row.CORRECT / row.SUPPORT) and row.ACCURACY == pytest.approx(right.mean())
+        assert row.F1 == pytest.approx(2 * row.CORRECT / (row.SUPPORT + row.PREDICTED))
+    nothing = ml.classification_report(ctx.ml_input.limit(0), ctx.current, model, params).toPandas()
+    assert len(nothing) == 2 and (nothing[["SUPPORT", "PRECISION", "RECALL", "F1", "ACCURACY"]] == 0).all().all()
