@@ -56,9 +56,17 @@ def ingest_raw_feeds(spark, source_dir, warehouse=None):
 
 
 def ingest_csv_feeds(spark, source_dir, warehouse=None):
-    """Land the nine feeds from ``<name>.csv`` files or folders with a header line; counts per feed."""
-    feeds = Feeds(spark, source_dir, lambda name: read_csv_feed(spark, f"{source_dir}/{name}.csv", FEED_SPECS[name]))
-    return refresh.ingest_raw_feeds(feeds, open_warehouse(spark, "ingest", warehouse))
+    """Land the nine feeds from ``<name>.csv`` files or folders with header lines; counts per feed.
+
+    Load columns that a file lacks become the run's time, the file's name and null.
+    """
+    return refresh.land_delivery(open_warehouse(spark, "ingest", warehouse), lambda name: read_csv_feed(
+        spark, f"{source_dir}/{name}.csv", FEED_SPECS[name]))
+
+
+def replace_batch_records(spark, source_dir, warehouse, pattern="%"):
+    """Replace a warehouse's raw records of the batches with an id LIKE ``pattern`` by those in ``source_dir``."""
+    return refresh.replace_batch_records(feeds_of(spark, source_dir), Warehouse(spark, warehouse), pattern)
 
 
 def key_quality_check(spark, source_dir):
@@ -628,6 +636,11 @@ def run_full_refresh(spark, source_dir, warehouse=None):
     return refresh.run_full_refresh(refresh.raw_feeds(wh), wh, model_dir)
 
 
+def change_release_threshold(spark, warehouse, release=0.15):
+    """Change a warehouse's release limit and decide its batches anew; old and new decision and profit."""
+    return refresh.change_release_threshold(Warehouse(spark, warehouse), release)
+
+
 def warehouse_health(spark, warehouse):
     """Tables, rows and last successful run per layer of a warehouse."""
     return refresh.warehouse_health(Warehouse(spark, warehouse))

@@ -18,10 +18,11 @@ CONFIG = "PIPELINE_CONFIG"
 CONFIG_SCHEMA = "CONFIG_KEY string, CONFIG_VALUE string, DESCRIPTION string"
 
 # Failure-probability cut points of the recommended action.
+RELEASE, RETEST, HOLD = (f"ML_FAILURE_THRESH_{action}" for action in ("RELEASE", "RETEST", "HOLD"))
 DEFAULTS = [
-    ("THRESHOLD_RELEASE", "0.20", "failure probability at or below which the model recommends RELEASE"),
-    ("THRESHOLD_RETEST", "0.40", "failure probability at or below which the model recommends RETEST"),
-    ("THRESHOLD_HOLD", "0.65", "failure probability at or below which the model recommends HOLD"),
+    (RELEASE, "0.20", "failure probability at or below which the model recommends RELEASE"),
+    (RETEST, "0.40", "failure probability at or below which the model recommends RETEST"),
+    (HOLD, "0.65", "failure probability at or below which the model recommends HOLD"),
 ]
 
 
@@ -51,5 +52,5 @@ def current_config(wh: Warehouse) -> DataFrame:
 def thresholds(wh: Warehouse) -> Thresholds:
     ensure_defaults(wh)
     values = {r.CONFIG_KEY: float(r.CONFIG_VALUE) for r in current_config(wh).collect()}
-    return Thresholds(release=values["THRESHOLD_RELEASE"], retest=values["THRESHOLD_RETEST"],
-                      hold=values["THRESHOLD_HOLD"])
+    return Thresholds(release=values[RELEASE], retest=values[RETEST],
+                      hold=values[HOLD])

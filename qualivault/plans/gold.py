@@ -239,26 +239,28 @@ def batch_fact(ctx: BatchContext) -> DataFrame:
             .join(ctx.top_deviations, "BATCH_ID", "left")
             .join(ctx.financial, "BATCH_ID", "left")
             .fillna(OVERRIDE_DEFAULTS))
+    scored = wide.select(
+        "*", *[D.risk_tag(n).alias(n) for n in D.RISK_TAG_RULES],
+        fin.financial_risk_expr(on_time="_ON_TIME").alias("FINANCIAL_RISK_SCORE"),
+        F.coalesce(F.col("_ON_TIME"), F.lit(100.0)).alias("ON_TIME_RATE_PCT")).drop("_ON_TIME")
+    return with_decision(scored, ctx.thresholds) \
+        .withColumn("OVERALL_RISK_SCORE", overall_risk_expr(financial="FINANCIAL_RISK_SCORE")) \
+        .withColumns({"RISK_BAND": D.risk_band("FAILURE_PROBABILITY"),
+                      "RELEASE_SCORE_BAND": D.score_band("RELEASE_SCORE"),
+                      "OVERALL_RISK_BAND": D.overall_risk_band("OVERALL_RISK_SCORE")})
+
+
+def with_decision(rows: DataFrame, thresholds: D.Thresholds) -> DataFrame:
+    """Fact rows with the final decision that follows from ML_ACTION, its reasons and its money."""
     reason = D.override_reason("STERILITY_FAIL_FLAG", "ENDOTOXIN_FAIL_FLAG", "HAS_AUTO_BLOCK_RULE",
                                "FDA_CRITICAL_VIOLATIONS", "MAX_HOLD_DAYS", "ML_ACTION")
     narrative = D.decision_reason_text("STERILITY_FAIL_FLAG", "ENDOTOXIN_FAIL_FLAG",
                                        "HAS_AUTO_BLOCK_RULE", "CRITICAL_CFR_REFERENCE",
                                        "FDA_CRITICAL_VIOLATIONS", "ML_ACTION", "FAILURE_PROBABILITY",
-                                       ctx.thresholds)
-    step1 = wide.select(
-        "*", reason.alias("RULE_OVERRIDE_REASON"),
-        *[D.risk_tag(n).alias(n) for n in D.RISK_TAG_RULES],
-        narrative.alias("AI_DECISION_REASON"),
-        fin.financial_risk_expr(on_time="_ON_TIME").alias("FINANCIAL_RISK_SCORE"),
-        F.coalesce(F.col("_ON_TIME"), F.lit(100.0)).alias("ON_TIME_RATE_PCT"))
-    step2 = step1.select(
-        "*", D.final_decision("RULE_OVERRIDE_REASON", "ML_ACTION").alias("FINAL_DECISION"),
-        F.col("RULE_OVERRIDE_REASON").isNotNull().alias("IS_OVERRIDDEN"),
-        overall_risk_expr(financial="FINANCIAL_RISK_SCORE").alias("OVERALL_RISK_SCORE")).drop("_ON_TIME")
+                                       thresholds)
     money = D.pnl("FINAL_DECISION", "TOTAL_COMMITTED_REVENUE", "TOTAL_PENALTY_EXPOSURE",
                   "TOTAL_MATERIAL_COST", "TOTAL_ESTIMATED_PENALTY_USD")
-    bands = {"RISK_BAND": D.risk_band("FAILURE_PROBABILITY"),
-             "RELEASE_SCORE_BAND": D.score_band("RELEASE_SCORE"),
-             "OVERALL_RISK_BAND": D.overall_risk_band("OVERALL_RISK_SCORE")}
-    return step2.select("*", *[v.alias(k) for k, v in money.items()],
-                        *[v.alias(k) for k, v in bands.items()])
+    return rows.withColumns({"RULE_OVERRIDE_REASON": reason, "AI_DECISION_REASON": narrative}) \
+        .withColumns({"FINAL_DECISION": D.final_decision("RULE_OVERRIDE_REASON", "ML_ACTION"),
+                      "IS_OVERRIDDEN": F.col("RULE_OVERRIDE_REASON").isNotNull()}) \
+        .withColumns(money)

@@ -9,16 +9,18 @@ log never replaces the original error.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qualivault.functions.decision import Thresholds
+from qualivault.functions.columns import count_where
+from qualivault.functions.decision import Thresholds, ml_action
 from qualivault.plans import config
 from qualivault.plans.checks import row_hash_filled
-from qualivault.plans.gold import BatchContext
+from qualivault.plans.gold import BatchContext, with_decision
 from qualivault.plans.model import load_model
 from qualivault.plans.silver import SILVER, VAULT_NAMES, load_vault
 from qualivault.plans.views import numbered
@@ -38,34 +40,69 @@ GOLD_TABLES = ["ML_PREDICTIONS", "RULE_ENGINE_OVERRIDES", "BATCH_FACT"]
 
 # ------------------------------------------------------------------ raw landing
 
-def ingest_raw_feeds(sources: Feeds, wh: Warehouse) -> DataFrame:
-    """Land the nine delivered feeds as typed raw tables; counts per feed."""
+def land_delivery(wh: Warehouse, parts_of: Callable[[str], list[DataFrame]]) -> DataFrame:
+    """Land what a delivery adds to the typed raw tables; counts per feed.
+
+    ``parts_of`` gives the delivered frames of a feed.  Files that an earlier load
+    took in are read but not landed again.
+    """
     rows = []
     for name, spec in FEED_SPECS.items():
-        target = f"{wh.path(RAW, name)}/v={new_id()}"
-        delivered = sources.table(name)
-        rows.append((name, delivered.count(), *ingest.land(delivered, spec, target)))
+        parts, before = parts_of(name), wh.current_version(RAW, name)
+        earlier = ingest.landed_rows(wh.spark, spec, *before) if before else None
+        target = wh.next_version(RAW, name, more=bool(before))
+        rows.append((name, sum(p.count() for p in parts), *ingest.land(parts, spec, target, earlier)))
     return wh.spark.createDataFrame(
-        rows, "FEED string, ROWS_READ bigint, ROWS_LOADED bigint, ROWS_REJECTED bigint")
+        rows, "FEED string, ROWS_READ bigint, ROWS_LOADED bigint, ROWS_REJECTED bigint, ROWS_DEFAULTED bigint")
+
+
+def ingest_raw_feeds(sources: Feeds, wh: Warehouse) -> DataFrame:
+    """Land the nine delivered feeds as typed raw tables; counts per feed."""
+    return land_delivery(wh, lambda name: [sources.table(name)]).drop("ROWS_DEFAULTED")
 
 
 def raw_feeds(wh: Warehouse) -> Feeds:
-    """The landed typed raw tables (latest landing of each feed) as feeds."""
+    """The landed typed raw tables as feeds."""
     def reader(name: str) -> DataFrame:
-        path = wh.current_version(RAW, name)
-        if path is None:
+        paths = wh.current_version(RAW, name)
+        if not paths:
             raise FileNotFoundError(f"feed {name} has not been landed in {wh.root}")
-        return ingest.loaded_rows(wh.spark, path)
+        return ingest.loaded_rows(wh.spark, FEED_SPECS[name], *paths)
     return Feeds(wh.spark, wh.path(RAW, ""), reader)
 
 
-def fill_row_hashes(sources: Feeds, wh: Warehouse) -> int:
+def fill_row_hashes(sources: Feeds, wh: Warehouse) -> None:
     """Rewrite the landed batch records with missing row hashes filled; landed first if there are none."""
-    name = "batch_master"
-    if wh.current_version(RAW, name) is None:
-        ingest.land(sources.table(name), FEED_SPECS[name], f"{wh.path(RAW, name)}/v={new_id()}")
-    landed = row_hash_filled(wh.read(RAW, name))
-    return wh.replace(RAW, name, landed.withColumn("_ROW_HASH", F.col("_ROW_HASH_FILLED")).drop("_ROW_HASH_FILLED", "WAS_FILLED"))
+    name, spec = "batch_master", FEED_SPECS["batch_master"]
+    if not wh.current_version(RAW, name):
+        ingest.land([sources.table(name)], spec, wh.next_version(RAW, name))
+    filled = row_hash_filled(ingest.landed_rows(wh.spark, spec, *wh.current_version(RAW, name)))
+    rows = filled.withColumn("_ROW_HASH", F.col("_ROW_HASH_FILLED")).drop("_ROW_HASH_FILLED", "WAS_FILLED")
+    ingest.write_landed(rows, wh.next_version(RAW, name))
+
+
+BATCH_FEEDS = ["batch_master", "sensor_readings", "lab_tests", "deviations", "material_purchases", "batch_fulfillment"]
+
+
+def replace_batch_records(corrected: Feeds, wh: Warehouse, pattern: str) -> DataFrame:
+    """Replace the raw records of the batches whose id is LIKE ``pattern`` by corrected ones.
+
+    All other rows stay as they are, and so does the audit trail.  Each table gets a
+    new version, so a stopped run can simply be run again.  Returns counts per feed.
+    """
+    rows = []
+    matches = F.coalesce(F.col("BATCH_ID").like(pattern), F.lit(False))
+    loaded = F.col("LANDING") == ingest.LOADED
+    for name in BATCH_FEEDS:
+        spec, target = FEED_SPECS[name], wh.next_version(RAW, name)
+        stored = ingest.landed_rows(wh.spark, spec, *wh.current_version(RAW, name))
+        before, deleted = stored.agg(count_where(loaded), count_where(loaded & matches)).first()
+        new = ingest.typed_landing(corrected.table(name), spec).where(matches)
+        ingest.write_landed(stored.where(~(loaded & matches)).unionByName(new), target)
+        after, matching = ingest.loaded_rows(wh.spark, spec, target).agg(F.count(F.lit(1)), count_where(matches)).first()
+        rows.append((name, before, deleted, matching, after))
+    return wh.spark.createDataFrame(
+        rows, "FEED string, ROWS_BEFORE bigint, ROWS_DELETED bigint, ROWS_RELOADED bigint, ROWS_AFTER bigint")
 
 
 # ------------------------------------------------------------------ layers
@@ -148,14 +185,56 @@ def run_full_refresh(feeds: Feeds, wh: Warehouse, model_dir: str) -> DataFrame:
                       F.lit(result).alias("RUN_RESULT"))
 
 
+def table_counts(wh: Warehouse) -> list[tuple[str, str, int]]:
+    """Layer, name and rows of every table of a refreshed warehouse."""
+    raw = raw_feeds(wh)
+    return [*((RAW, name, raw.table(name).count()) for name in FEED_SPECS),
+            *((SILVER, name, wh.count(SILVER, name, appended=True)) for name in VAULT_NAMES),
+            *((FEATURE, name, wh.count(FEATURE, name, appended=False)) for name in FEATURE_TABLES),
+            *((GOLD, name, wh.count(GOLD, name, appended=False)) for name in GOLD_TABLES)]
+
+
+def refresh_with_deliveries(wh: Warehouse, deliveries: Sequence[Feeds], model_dir: str) -> DataFrame:
+    """Land and refresh with one delivery after the other, in the same warehouse.
+
+    Returns every table's rows after the first delivery and after the last.
+    """
+    counts = []
+    for delivery in deliveries:
+        ingest_raw_feeds(delivery, wh)
+        outcome = run_full_refresh(raw_feeds(wh), wh, model_dir).first().RUN_RESULT
+        if outcome != "SUCCESS":
+            raise RuntimeError(f"refresh of {wh.root} ended with {outcome}; see its run log")
+        counts.append(table_counts(wh))
+    rows = [(*first, last[-1]) for first, last in zip(counts[0], counts[-1])]
+    return wh.spark.createDataFrame(rows, "LAYER string, TABLE_NAME string, ROWS_BEFORE bigint, ROWS_AFTER bigint")
+
+
+def change_release_threshold(wh: Warehouse, release: float) -> DataFrame:
+    """Store a new release limit and decide every batch anew from its stored probability.
+
+    Rewrites the stored predictions and the batch fact; returns each batch's old and
+    new decision and profit.  Later refreshes use the stored limit.
+    """
+    config.set_value(wh, config.RELEASE, str(release))
+    limits = config.thresholds(wh)
+    predictions, old = wh.read(GOLD, "ML_PREDICTIONS"), wh.read(GOLD, "BATCH_FACT")
+    wh.replace(GOLD, "ML_PREDICTIONS", predictions.withColumn("ML_ACTION", ml_action("FAILURE_PROBABILITY", limits)))
+    wh.replace(GOLD, "BATCH_FACT", with_decision(
+        old.withColumn("ML_ACTION", ml_action("FAILURE_PROBABILITY", limits)), limits))
+    new = wh.read(GOLD, "BATCH_FACT").select(
+        "BATCH_ID", F.col("FINAL_DECISION").alias("NEW_DECISION"), F.col("FINAL_PROFIT").alias("NEW_PROFIT"))
+    return old.join(new, "BATCH_ID").select(
+        "BATCH_ID", "FAILURE_PROBABILITY", F.col("FINAL_DECISION").alias("OLD_DECISION"), "NEW_DECISION",
+        F.col("FINAL_PROFIT").alias("OLD_PROFIT"), "NEW_PROFIT")
+
+
 def warehouse_health(wh: Warehouse) -> DataFrame:
     """Tables, rows and last successful run per layer."""
     spark = wh.spark
     rows = []
-    raw_total = 0
-    for name in FEED_SPECS:
-        path = wh.current_version(RAW, name)
-        raw_total += ingest.loaded_rows(spark, path).count() if path else 0
+    raw = raw_feeds(wh)
+    raw_total = sum(raw.table(name).count() for name in FEED_SPECS if wh.current_version(RAW, name))
     rows.append(("RAW", len(FEED_SPECS), raw_total))
     rows.append(("SILVER", len(VAULT_NAMES),
                  sum(wh.count(SILVER, n, appended=True) for n in VAULT_NAMES)))

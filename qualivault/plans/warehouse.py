@@ -6,7 +6,8 @@ by one Spark job and committed at job end, so a load that dies leaves nothing
 readable behind and a rerun can simply load again.  Replaced tables (feature
 and gold layers) are written to a new ``v=<version>`` folder; readers take the
 newest committed version, so replacement is atomic for them and no path is
-ever read and overwritten by one job.
+ever read and overwritten by one job.  A version folder that ends in ``-more``
+adds its rows to the version before it.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from qualivault.sources import fs
 RUN_LOG_SCHEMA = ("RUN_ID string, STEP_NO int, LAYER string, STATUS string, ROWS_PROCESSED bigint, "
                   "ERROR_MESSAGE string, STARTED_AT timestamp_ntz")
 
+MORE = "-more"
+
 
 def utc_now() -> datetime:
     """Current UTC time without zone (the warehouse's timestamp convention)."""
@@ -64,19 +67,25 @@ class Warehouse:
     # ---------------------------------------------------------------- replaced
     def replace(self, layer: str, name: str, df: DataFrame) -> int:
         """Write a new version of a table; returns its row count."""
-        target = f"{self.path(layer, name)}/v={new_id()}"
+        target = self.next_version(layer, name)
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target).count()
 
-    def current_version(self, layer: str, name: str) -> str | None:
-        base = self.path(layer, name)
-        done = [c for c in fs.list_children(self.spark, base) if c.startswith("v=")
-                and fs.exists(self.spark, f"{base}/{c}/_SUCCESS")]
-        return f"{base}/{max(done)}" if done else None
+    def current_version(self, layer: str, name: str) -> list[str]:
+        """Folders of the newest version: its own, then those that add to it."""
+        base, parts = self.path(layer, name), []
+        for child in fs.list_children(self.spark, base):  # sorted by time
+            if child.startswith("v=") and fs.exists(self.spark, f"{base}/{child}/_SUCCESS"):
+                parts = [*(parts if child.endswith(MORE) else []), f"{base}/{child}"]
+        return parts
+
+    def next_version(self, layer: str, name: str, more: bool = False) -> str:
+        """Folder for a new version, or for ``more`` rows of the newest one."""
+        return f"{self.path(layer, name)}/v={new_id()}{MORE if more else ''}"
 
     def read(self, layer: str, name: str) -> DataFrame | None:
-        path = self.current_version(layer, name)
-        return self.spark.read.parquet(path) if path else None
+        paths = self.current_version(layer, name)
+        return self.spark.read.parquet(*paths) if paths else None
 
     def count(self, layer: str, name: str, appended: bool) -> int:
         df = self.read_appended(layer, name) if appended else self.read(layer, name)

@@ -37,3 +37,16 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(p))
+
+
+def first_lines(spark: SparkSession, path: str) -> dict[str, str]:
+    """The first line of ``path``, or of every data file in it, by file path."""
+    fs, p = _fs(spark, path)
+    statuses = [fs.getFileStatus(p)] if fs.getFileStatus(p).isFile() else list(fs.listStatus(p))
+    jvm, lines = spark.sparkContext._jvm, {}
+    for status in statuses:
+        if status.isFile() and status.getLen() and not status.getPath().getName().startswith(("_", ".")):
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(status.getPath()), "UTF-8"))
+            lines[str(status.getPath())] = reader.readLine()
+            reader.close()
+    return lines

@@ -10,10 +10,16 @@ and the reasons.  Each feed is landed by one job that writes both outcomes
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from qualivault.functions.columns import count_where
+from qualivault.operators.joins import bounded_broadcast
+from qualivault.sources import fs
 from qualivault.sources.feeds import LOAD_COLUMNS, FeedSpec
 
 NULL_TOKENS = ["NULL", "null", "N/A", ""]
@@ -22,7 +28,7 @@ NULL_TOKENS = ["NULL", "null", "N/A", ""]
 # file the row came from, and no source hash (the backfill job fills it).
 LOAD_COLUMN_DEFAULTS = {
     "_RAW_LOAD_TS": lambda: F.localtimestamp(),
-    "_SOURCE_FILE": lambda: F.input_file_name(),
+    "_SOURCE_FILE": lambda: F.element_at(F.split(F.input_file_name(), "/"), -1),
     "_ROW_HASH": lambda: F.lit(None).cast("string"),
 }
 LOADED, REJECTED = "loaded", "rejected"
@@ -67,36 +73,69 @@ def typed_landing(df: DataFrame, spec: FeedSpec) -> DataFrame:
                        original.alias("_ORIGINAL"))
     return staged.select(
         *[F.col(f.name) for f in spec.schema.fields],
+        F.lit(any(c not in source_types for c in LOAD_COLUMNS)).alias("LOAD_COLUMNS_FILLED"),
         F.when(F.col("REJECT_REASON").isNull(), LOADED).otherwise(REJECTED).alias("LANDING"),
         "REJECT_REASON",
         F.when(F.col("REJECT_REASON").isNotNull(), F.col("_ORIGINAL")).alias("DELIVERED_VALUES"))
 
 
-def read_csv_feed(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
-    """Read delivered CSV files of one layout, with every column as text.
+def read_csv_feed(spark: SparkSession, path: str, spec: FeedSpec) -> list[DataFrame]:
+    """Delivered CSV files with every column as text: one frame per layout.
+
+    A layout is a header line.  Load columns that its files don't carry are missing
+    in its frame and get their defaults on landing.
+    """
+    layouts = {}
+    for file, header in fs.first_lines(spark, path).items():
+        layouts.setdefault(header, []).append(file)
+    frames = []
+    for files in layouts.values():
+        delivered = (spark.read.option("header", True).option("inferSchema", False).option("quote", '"')
+                     .option("escape", '"').option("multiLine", True).option("mode", "PERMISSIVE").csv(files))
+        frames.append(delivered.select([f.name for f in spec.schema.fields if f.name in delivered.columns]))
+    return frames
+
+
+def landing_schema(spec: FeedSpec) -> T.StructType:
+    return T.StructType([*spec.schema.fields, T.StructField("LOAD_COLUMNS_FILLED", T.BooleanType()), *(
+        T.StructField(name, T.StringType()) for name in ("REJECT_REASON", "DELIVERED_VALUES", "LANDING"))])
 
-    The columns are those of the files' header, so load columns that a delivery
-    doesn't carry are missing here and get their defaults on landing.
+
+def land(parts: Sequence[DataFrame], spec: FeedSpec, target: str,
+         earlier: DataFrame | None = None) -> tuple[int, int, int]:
+    """Write one feed's landing (both outcomes) under ``target``.
+
+    Returns the rows loaded, the rows rejected, and how many of those loaded had
+    their load columns filled in.
+
+    ``earlier`` holds the rows landed before: a file that a load already took in
+    (equal ``_RAW_LOAD_TS`` and ``_SOURCE_FILE``) is not landed again.
     """
-    delivered = (spark.read.option("header", True).option("inferSchema", False).option("quote", '"')
-                 .option("escape", '"').option("multiLine", True).option("ignoreLeadingWhiteSpace", True)
-                 .option("ignoreTrailingWhiteSpace", True).option("mode", "PERMISSIVE").csv(path))
-    return delivered.select([f.name for f in spec.schema.fields if f.name in delivered.columns])
+    rows = reduce(DataFrame.unionByName, [typed_landing(part, spec) for part in parts])
+    if earlier is not None:
+        taken_in = earlier.select("_RAW_LOAD_TS", "_SOURCE_FILE").distinct()
+        rows = rows.join(bounded_broadcast(taken_in), ["_RAW_LOAD_TS", "_SOURCE_FILE"], "left_anti") \
+            .select(rows.columns)
+    write_landed(rows, target)
+    loaded, filled = F.col("LANDING") == LOADED, F.col("LOAD_COLUMNS_FILLED")
+    return tuple(landed_rows(rows.sparkSession, spec, target).agg(
+        count_where(loaded), count_where(~loaded), count_where(loaded & filled)).first())
+
+
+def write_landed(rows: DataFrame, target: str) -> None:
+    rows.write.mode("errorifexists").partitionBy("LANDING").parquet(target)
 
 
-def land(df: DataFrame, spec: FeedSpec, target: str) -> tuple[int, int]:
-    """Write one feed's landing (both outcomes) under ``target``; return (loaded, rejected)."""
-    typed_landing(df, spec).write.mode("errorifexists").partitionBy("LANDING").parquet(target)
-    counts = df.sparkSession.read.parquet(target).groupBy("LANDING").count().collect()
-    got = {r["LANDING"]: r["count"] for r in counts}
-    return got.get(LOADED, 0), got.get(REJECTED, 0)
+def landed_rows(spark: SparkSession, spec: FeedSpec, *targets: str) -> DataFrame:
+    """All rows of some landings, loaded and rejected."""
+    return spark.read.schema(landing_schema(spec)).parquet(*targets)
 
 
-def loaded_rows(spark: SparkSession, target: str) -> DataFrame:
-    """The typed raw table of a landing (rejected rows and landing columns removed)."""
-    return spark.read.parquet(target).where(F.col("LANDING") == LOADED) \
-        .drop("LANDING", "REJECT_REASON", "DELIVERED_VALUES")
+def loaded_rows(spark: SparkSession, spec: FeedSpec, *targets: str) -> DataFrame:
+    """The typed raw table of some landings (rejected rows and landing columns removed)."""
+    return landed_rows(spark, spec, *targets).where(F.col("LANDING") == LOADED) \
+        .select(spec.schema.fieldNames())
 
 
-def quarantined_rows(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).where(F.col("LANDING") == REJECTED).drop("LANDING")
+def quarantined_rows(spark: SparkSession, spec: FeedSpec, *targets: str) -> DataFrame:
+    return landed_rows(spark, spec, *targets).where(F.col("LANDING") == REJECTED).drop("LANDING")

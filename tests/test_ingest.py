@@ -30,32 +30,32 @@ def _land(spark, text):
         fh.write(text)
     raw = ingest.read_csv_feed(spark, src, SPEC)
     target = os.path.join(folder, "landed")
-    loaded, rejected = ingest.land(raw, SPEC, target)
-    return raw, target, loaded, rejected
+    loaded, rejected, _ = ingest.land(raw, SPEC, target)
+    return raw[0], target, loaded, rejected
 
 
 def test_counts_add_up_and_repeats_are_kept(spark):
     raw, target, loaded, rejected = _land(spark, CSV)
     assert loaded + rejected == raw.count() == 6
     assert (loaded, rejected) == (4, 2)
-    rows = ingest.loaded_rows(spark, target)
+    rows = ingest.loaded_rows(spark, SPEC, target)
     assert rows.where(F.col("MATERIAL_ID") == "MAT-5").count() == 2
 
 
 def test_null_tokens_become_null(spark):
     _, target, _, _ = _land(spark, CSV)
-    row = ingest.loaded_rows(spark, target).where(F.col("MATERIAL_ID") == "MAT-2").first()
+    row = ingest.loaded_rows(spark, SPEC, target).where(F.col("MATERIAL_ID") == "MAT-2").first()
     assert row["MATERIAL_CATEGORY"] is None
     assert row["QUANTITY"] is None and row["UNIT_COST"] is None and row["TOTAL_COST"] is None
     assert row["_ROW_HASH"] == "abc"
-    other = ingest.loaded_rows(spark, target).where(F.col("MATERIAL_ID") == "MAT-5").first()
+    other = ingest.loaded_rows(spark, SPEC, target).where(F.col("MATERIAL_ID") == "MAT-5").first()
     assert other["MATERIAL_CATEGORY"] == "EXCIPIENT, coated"
 
 
 def test_rejected_rows_carry_reasons_and_values(spark):
     _, target, _, _ = _land(spark, CSV)
     bad = {r["DELIVERED_VALUES"]: r["REJECT_REASON"]
-           for r in ingest.quarantined_rows(spark, target).collect()}
+           for r in ingest.quarantined_rows(spark, SPEC, target).collect()}
     reasons = " | ".join(bad.values())
     assert "MATERIAL_ID is missing" in reasons
     assert "QUANTITY is not a double" in reasons and "PURCHASE_DATE is not a date" in reasons
@@ -64,7 +64,7 @@ def test_rejected_rows_carry_reasons_and_values(spark):
 
 def test_typed_columns(spark):
     _, target, _, _ = _land(spark, CSV)
-    types = dict(ingest.loaded_rows(spark, target).dtypes)
+    types = dict(ingest.loaded_rows(spark, SPEC, target).dtypes)
     assert types["QUANTITY"] == "double" and types["PURCHASE_DATE"] == "date"
     assert types["_RAW_LOAD_TS"] == "timestamp_ntz"
 
@@ -72,15 +72,15 @@ def test_typed_columns(spark):
 def test_loading_twice_gives_the_same_table(spark):
     _, t1, _, _ = _land(spark, CSV)
     _, t2, _, _ = _land(spark, CSV)
-    a = ingest.loaded_rows(spark, t1)
-    b = ingest.loaded_rows(spark, t2)
+    a = ingest.loaded_rows(spark, SPEC, t1)
+    b = ingest.loaded_rows(spark, SPEC, t2)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
 def test_missing_load_columns_get_defaults(spark):
     text = "\n".join(",".join(line.split(",")[:-3]) for line in CSV.splitlines() if "coated" not in line) + "\n"
     _, target, loaded, _ = _land(spark, text)
-    rows = ingest.loaded_rows(spark, target).collect()
+    rows = ingest.loaded_rows(spark, SPEC, target).collect()
     assert loaded == len(rows) == 2
     assert all(r._RAW_LOAD_TS is not None and r._SOURCE_FILE.endswith("material_purchases.csv") and r._ROW_HASH is None for r in rows)
 
@@ -88,4 +88,4 @@ def test_missing_load_columns_get_defaults(spark):
 def test_unreadable_load_time_rejects_its_row(spark):
     _, target, loaded, rejected = _land(spark, CSV.replace("2025-02-04 02:00:00", "not a time", 1))
     assert (loaded, rejected) == (3, 3)
-    assert "_RAW_LOAD_TS" in " ".join(r.REJECT_REASON for r in ingest.quarantined_rows(spark, target).collect())
+    assert "_RAW_LOAD_TS" in " ".join(r.REJECT_REASON for r in ingest.quarantined_rows(spark, SPEC, target).collect())

@@ -98,7 +98,7 @@ def test_second_run_inserts_nothing_into_the_vault(refreshed):
 def test_jobs_continue_a_warehouse(spark, odd, small_model, tmp_path, monkeypatch):
     monkeypatch.setattr(jobs, "ensure_trained", lambda *_, **__: small_model)
     folder = str(tmp_path / "warehouse")
-    config.set_value(Warehouse(spark, folder), "THRESHOLD_RELEASE", "-1")  # no batch is below it
+    config.set_value(Warehouse(spark, folder), "ML_FAILURE_THRESH_RELEASE", "-1")  # no batch is below it
     added = []
     for _ in range(2):
         log = jobs.run_full_refresh(spark, odd, folder)

@@ -80,7 +80,7 @@ def test_config_defaults_inserted_once_and_overridable(spark):
     assert config.ensure_defaults(wh) == 3
     assert config.ensure_defaults(wh) == 0
     assert config.thresholds(wh).release == 0.20
-    config.set_value(wh, "THRESHOLD_RELEASE", "0.15")
+    config.set_value(wh, "ML_FAILURE_THRESH_RELEASE", "0.15")
     t = config.thresholds(wh)
     assert (t.release, t.retest, t.hold) == (0.15, 0.40, 0.65)
 
