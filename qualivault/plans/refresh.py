@@ -202,9 +202,9 @@ def refresh_with_deliveries(wh: Warehouse, deliveries: Sequence[Feeds], model_di
     counts = []
     for delivery in deliveries:
         ingest_raw_feeds(delivery, wh)
-        outcome = run_full_refresh(raw_feeds(wh), wh, model_dir).first().RUN_RESULT
-        if outcome != "SUCCESS":
-            raise RuntimeError(f"refresh of {wh.root} ended with {outcome}; see its run log")
+        last = run_full_refresh(raw_feeds(wh), wh, model_dir).orderBy(F.col("STEP_NO").desc()).first()
+        if last.RUN_RESULT != "SUCCESS":
+            raise RuntimeError(f"refresh of {wh.root} ended with {last.RUN_RESULT}: {last.ERROR_MESSAGE}")
         counts.append(table_counts(wh))
     rows = [(*first, last[-1]) for first, last in zip(counts[0], counts[-1])]
     return wh.spark.createDataFrame(rows, "LAYER string, TABLE_NAME string, ROWS_BEFORE bigint, ROWS_AFTER bigint")

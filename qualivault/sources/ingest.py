@@ -127,8 +127,9 @@ def write_landed(rows: DataFrame, target: str) -> None:
 
 
 def landed_rows(spark: SparkSession, spec: FeedSpec, *targets: str) -> DataFrame:
-    """All rows of some landings, loaded and rejected."""
-    return spark.read.schema(landing_schema(spec)).parquet(*targets)
+    """All rows of some landings in one folder, loaded and rejected."""
+    schema, folder = landing_schema(spec), targets[0].rsplit("/", 1)[0]
+    return spark.read.schema(schema).option("basePath", folder).parquet(*targets).select(schema.fieldNames())
 
 
 def loaded_rows(spark: SparkSession, spec: FeedSpec, *targets: str) -> DataFrame:

@@ -89,3 +89,15 @@ def test_unreadable_load_time_rejects_its_row(spark):
     _, target, loaded, rejected = _land(spark, CSV.replace("2025-02-04 02:00:00", "not a time", 1))
     assert (loaded, rejected) == (3, 3)
     assert "_RAW_LOAD_TS" in " ".join(r.REJECT_REASON for r in ingest.quarantined_rows(spark, SPEC, target).collect())
+
+
+def test_later_files_add_to_a_landing(spark, tmp_path):
+    delivered = _land(spark, CSV)[0]
+    first, second = f"{tmp_path}/v=1", f"{tmp_path}/v=2-more"
+    early = delivered.where("_SOURCE_FILE = 'f1.csv'")
+    assert ingest.land([early], SPEC, first) == (2, 2, 0)
+    assert ingest.land([delivered], SPEC, second, ingest.landed_rows(spark, SPEC, first)) == (2, 0, 0)
+    rows = ingest.loaded_rows(spark, SPEC, first, second)
+    assert rows.columns == SPEC.schema.fieldNames() and rows.count() == 4
+    again = ingest.land([delivered], SPEC, f"{tmp_path}/v=3-more", ingest.landed_rows(spark, SPEC, first, second))
+    assert again == (0, 0, 0) and ingest.loaded_rows(spark, SPEC, first, second, f"{tmp_path}/v=3-more").count() == 4
