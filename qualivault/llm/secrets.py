@@ -66,13 +66,15 @@ def _random_looking(text: Column, spans: Column) -> Column:
 def _linked(weak: DataFrame, parts: DataFrame, scope: int) -> DataFrame:
     """Weak findings that have a complementary part within ``scope`` characters in the same text.
 
-    An interval join: both sides are filed under cells of the text, a part also
-    under the cells beside its own, so that only neighbours are compared.
+    An interval join: each side is filed under all cells of the text that it touches,
+    a part also under one more on either side, so that only neighbours are compared.
+    A finding comes back once for each of its cells that has such a part.
     """
-    cell = F.floor(F.col("start") / scope)
-    left = weak.withColumn("cell", cell)
-    right = parts.select(F.col("k1"), F.col("k2"), F.col("role").alias("other"), F.col("start").alias("from"), F.col("end").alias("to"),
-                         F.explode(F.sequence(cell - 2, F.floor(F.col("end") / scope) + 1)).alias("cell"))
+    def cells(margin: int) -> Column:
+        return F.explode(F.sequence(F.floor(F.col("start") / scope) - margin, F.floor(F.col("end") / scope) + margin)).alias("cell")
+
+    left = weak.select("*", cells(0))
+    right = parts.select(F.col("k1"), F.col("k2"), F.col("role").alias("other"), F.col("start").alias("from"), F.col("end").alias("to"), cells(1))
     near = (F.col("from") - F.col("end") <= scope) & (F.col("start") - F.col("to") <= scope)
     complementary = (F.col("role") != F.col("other")) & ((F.col("role") == "secret") | (F.col("other") == "secret"))
     joined = left.alias("l").join(right.alias("r"), (F.col("l.k1") == F.col("r.k1")) & (F.col("l.k2") == F.col("r.k2")) & (F.col("l.cell") == F.col("r.cell")) & near & complementary, "left_semi")
@@ -101,7 +103,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     parts = keep(found.where(F.size("weak") > 0).select("k1", "k2", F.explode(F.concat("base", "weak")).alias("span")).select("k1", "k2", "span.*").distinct()
                  .withColumn("role", F.create_map(*(F.lit(x) for pair in ROLE.items() for x in pair))[F.col("kind")]))
     linked = (_linked(parts.where(F.col("rank") >= len(STRONG)), parts, scope)
-              .groupBy("k1", "k2").agg(F.collect_list(F.struct("kind", "rank", "start", "end")).alias("linked")))
+              .groupBy("k1", "k2").agg(F.collect_set(F.struct("kind", "rank", "start", "end")).alias("linked")))
     return (found.drop("weak").join(keep(linked), ["k1", "k2"], "left")
             .select("doc_id", "text", "base", _ordered(F.concat("base", F.coalesce("linked", F.array().cast(SPAN)))).alias("spans")))
 

@@ -39,6 +39,16 @@ def test_weak_findings_need_their_other_half(spark):
     assert got == {1: ["user", "random"], 2: [], 3: [], 4: [], 5: ["endpoint", "random"], 6: [], 7: ["access", "random"]}
 
 
+def test_long_findings_are_linked_on_both_sides(spark):
+    key = "MIIEvQ9b" * 250
+    rows = []
+    for at in range(0, 1200, 150):
+        rows += [(len(rows), f"{'.' * at} {key}\nclient_id=bob"), (len(rows) + 1, f"{'.' * at} client_id=bob\n{key}"), (len(rows) + 2, f"{'.' * at} {key}{' ' * 401}client_id=bob")]
+    got = {r.doc_id: [(s.kind, s.end - s.start) for s in r.spans] for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    user, random = ("user", len("client_id=bob")), ("random", 2000)
+    assert got == {i: [[random, user], [user, random], []][i % 3] for i in range(len(rows))}
+
+
 def test_masks(spark):
     rows = [(1, "é password=abcdefgh1 and " + "0a" * 16 + "."), (2, "clean"), (3, None), (4, "token=AKIAABCDEFGHIJKL9")]
     got = find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", masked(F.col("text"), F.col("spans"))).collect()
