@@ -48,8 +48,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Pieces of the documents and their places in training sequences."""
-    return pack(docs, vocabulary())
+    """Pieces of the documents as token ids, and their places in training sequences."""
+    return pack(docs, vocabulary(), with_ids=True)
 
 
 STAGES = [

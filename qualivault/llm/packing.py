@@ -28,6 +28,8 @@ from qualivault.llm.frames import keep
 
 SEQUENCE = 2048
 ROUNDS = 150
+#: Pieces whose ids a task unpacks at once.
+DEAL_ROWS = 1000
 END_OF_TEXT = "<|endoftext|>"
 #: How the vocabulary's texts are cut before their parts are encoded.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,7 +45,7 @@ def encoder(ranks_file: str) -> tiktoken.Encoding:
 
 def _pieces(ranks_file: str, length: int, with_ids: bool):
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), *[pa.list_(pa.int32())] * with_ids]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), *[pa.binary()] * with_ids]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(ranks_file).encode_to_numpy
@@ -53,7 +55,7 @@ def _pieces(ranks_file: str, length: int, with_ids: bool):
                 ids = np.append(encode(text.as_py() or "", allowed_special="all"), 0).astype("<u4")
                 cuts = [0, *range(len(ids) % length or length, len(ids) + 1, length)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    rows.append((doc, piece, a, b - a, crc32(ids[a:b].tobytes()), *[ids[a:b].astype(np.int32)] * with_ids))
+                    rows.append((doc, piece, a, b - a, crc32(ids[a:b].tobytes()), *[pa.compress(ids[a:b].tobytes(), "zstd", asbytes=True)] * with_ids))
                 held += len(ids) * with_ids
                 if held > 1 << 20:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
@@ -164,13 +166,21 @@ class Places:
         return self.sequence[run] + place - self.begin[run], self.offset[run]
 
 
+def _lists(compressed: pa.Array, length: np.ndarray) -> pa.Array:
+    """Lists of ids from their compressed bytes."""
+    data = b"".join(pa.decompress(x.as_buffer(), n * 4, "zstd", asbytes=True) for x, n in zip(compressed, length.tolist()))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)), pa.array(np.frombuffer(data, "<i4")))
+
+
 def _deal(places):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                sequence, offset = places.value.of(batch["length"].to_numpy(), batch["rank"].to_numpy())
-                kept = [x for x in batch.schema.names if x != "rank"]
-                yield pa.RecordBatch.from_arrays([*(batch[x] for x in kept), pa.array(sequence), pa.array(offset)], names=[*kept, "sequence_id", "offset"])
+        for whole in batches:
+            for first in range(0, whole.num_rows, DEAL_ROWS):
+                batch = whole.slice(first, DEAL_ROWS)
+                length = batch["length"].to_numpy()
+                sequence, offset = places.value.of(length, batch["rank"].to_numpy())
+                kept = {x: _lists(batch[x], length) if x == "ids" else batch[x] for x in batch.schema.names if x != "rank"}
+                yield pa.RecordBatch.from_arrays([*kept.values(), pa.array(sequence), pa.array(offset)], names=[*kept, "sequence_id", "offset"])
 
     return run
 
@@ -187,10 +197,12 @@ def pack(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str
     Null and empty texts are one piece with the closing 0.  Repeated rows are
     packed one by one, and null ids stay null.  Other columns are ignored.
     ``ranks_file`` is a vocabulary file that every executor can open.
+
+    Ids are compressed until the pieces have their places.
     """
-    columns = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    columns = "doc_id long, piece int, start long, length long, ids_crc32 long"
     pieces = keep(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-                  .mapInArrow(_pieces(ranks_file, length, with_ids), columns))
+                  .mapInArrow(_pieces(ranks_file, length, with_ids), columns + ", ids binary" * with_ids))
     counts = {r.length: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     places = docs.sparkSession.sparkContext.broadcast(Places(plan(counts, length)))
     # ranks by length: within buckets, so that a frequent length is no single group
@@ -200,5 +212,5 @@ def pack(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str
     before = keep(sizes.select("length", "bucket", (F.sum("n").over(Window.partitionBy("length").orderBy("bucket")) - F.col("n")).alias("before")))
     within = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("doc_id", "piece", "ids_crc32"))
     return (pieces.withColumn("within", within).join(before, ["length", "bucket"])
-            .select(*columns.replace(" long", "").replace(" int", "").replace(" array<int>", "").split(", "), (F.col("before") + F.col("within") - 1).cast("long").alias("rank"))
-            .mapInArrow(_deal(places), f"{columns}, sequence_id long, offset long"))
+            .select(*(x for x in pieces.columns if x != "bucket"), (F.col("before") + F.col("within") - 1).cast("long").alias("rank"))
+            .mapInArrow(_deal(places), f"{columns}{', ids array<int>' * with_ids}, sequence_id long, offset long"))

@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from qualivault.llm.packing import encoder
+from qualivault.llm.queries import vocabulary
 
 
 def test_stages_take_effect(spark, sf0001):
@@ -17,4 +19,8 @@ def test_stages_take_effect(spark, sf0001):
     assert kept.where("text rlike 'AKIA[A-Z0-9]{12}'").isEmpty()
     packed = corpus_pipeline.run(spark, sf0001)
     assert {r.doc_id for r in packed.select("doc_id").collect()} == {r.doc_id for r in kept.select("doc_id").collect()}
+    ids = {}
+    for r in packed.orderBy("doc_id", "piece").collect():
+        ids.setdefault(r.doc_id, []).extend(r.ids)
+    assert {doc: encoder(vocabulary()).decode(x[:-1]) for doc, x in ids.items()} == {r.doc_id: r.text for r in kept.collect()}
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").isEmpty()
