@@ -21,18 +21,29 @@ from qualivault.llm.simhash import near_duplicates
 from qualivault.session import shared_folder
 
 
+def new_folder(spark: SparkSession) -> str:
+    """A folder of its own below the cluster's shared one."""
+    return f"{shared_folder(spark)}/corpus-pipeline/{uuid4().hex}"
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     return good_documents(docs, table(spark, source_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest id.
+    """One row of each group of near duplicates: that with the smallest id.
 
-    Documents without an id can't be told apart by it and stay.
+    Rows are told apart by a number stored with them, as ids may repeat or be
+    missing.  A row without an id is kept only if no other of its group has one.
     """
-    others = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    path = f"{new_folder(spark)}/numbered"
+    docs.withColumn("row_id", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates(rows, "row_id").select(F.col("doc_id").alias("row_id"), "component_id")
+    order = F.struct(F.isnull("doc_id"), "doc_id", "row_id")
+    first = rows.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(F.min(order).alias("kept"))
+    return rows.join(first.select("kept.row_id"), "row_id", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -67,7 +78,7 @@ def run(spark: SparkSession, source_dir: str) -> DataFrame:
     Each stage's rows are written below the cluster's shared folder, and the next
     one reads them from there.
     """
-    folder = f"{shared_folder(spark)}/corpus-pipeline/{uuid4().hex}"
+    folder = new_folder(spark)
     docs = table(spark, source_dir, "documents")
     for number, (name, stage) in enumerate(STAGES):
         path = f"{folder}/{number}-{name.replace(' ', '-')}"

@@ -24,3 +24,11 @@ def test_stages_take_effect(spark, sf0001):
         ids.setdefault(r.doc_id, []).extend(r.ids)
     assert {doc: encoder(vocabulary()).decode(x[:-1]) for doc, x in ids.items()} == {r.doc_id: r.text for r in kept.collect()}
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").isEmpty()
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark, sf0001):
+    one, two, three, four = (" ".join(f"{w}{i}" for i in range(60)) for w in ("ab", "cd", "ef", "gh"))  # made-up texts
+    rows = [(5, one), (3, one), (3, one), (None, one), (None, two), (None, two), (7, three), (7, four), (6, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf0001)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, one), (None, two), (6, three), (7, four)], key=str)
