@@ -1,24 +1,19 @@
 """Removal of passages that occur more than once in a corpus.
 
-A passage is ``width`` consecutive words.  The suffixes of all texts, cut after
-``width`` words, form a tree; a node at that depth with two or more leaves is a
-repeated passage, and overlapping ones join to maximal repeats.  Only the deep
-nodes matter, so the tree is built in parts and most suffixes never leave their
-document:
+A passage is ``width`` consecutive words.  Passages are compared by a hash of all
+their words, and overlapping repeats join to longer ones.  The work is divided by
+minimisers, so that most passages never leave their document:
 
-1. Each suffix is filed under a prefix: the run of ``PREFIX`` words with the
+1. Each passage is filed under its minimiser: the run of ``PREFIX`` words with the
    smallest hash among those in its ``width`` words.  Equal passages choose the
-   same prefix.  A prefix that occurs once has a single leaf below it, and all
-   its suffixes are dropped.
-2. The suffixes left are dealt out by prefix, and a task builds the subtrees of
-   its prefixes by sorting.  Where a prefix holds more suffixes than a task
-   should, it is lengthened to all ``width`` words, and the copies of one
-   passage are dealt over several tasks as well.
-3. Those tasks report one leaf for each passage, and a second step joins their
-   subtrees.
-
-Words stand in the tree as 64-bit hashes.  Two passages are equal if the hashes
-of all their words and of their prefix agree.
+   same one.  Passages whose minimiser occurs once are dropped.
+2. The passages left are dealt out by minimiser, and a task finds equal ones by
+   sorting their hashes.  Where a minimiser has more passages than a task should,
+   they are dealt by their own hash, and the copies of one over several tasks.
+3. Those tasks report each passage once, and a second step joins their findings.
+
+Below, a suffix is the passage that begins at a word, its prefix is the minimiser,
+and a subtree is the sorted hashes of a group.  Hashes have 64 bits.
 """
 
 from __future__ import annotations
