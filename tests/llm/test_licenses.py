@@ -52,6 +52,18 @@ def test_finds_notices(spark):
     assert len(got) == len(expected(rows))
 
 
+def test_tells_related_licences_apart(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or any later version"
+    rows = [("LGPL-3.0", gnu.format("Lesser General Public License", "3")), ("LGPL-2.1", gnu.format("Lesser General Public License", "2.1")),
+            ("AGPL-3.0", gnu.format("Affero General Public License", "3")), ("GPL-3.0", gnu.format("General Public License", "3")),
+            ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."), ("AGPL-3.0", "Uses the GNU Affero General Public License version 3."),
+            ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0 which is available at"), ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0 which"),
+            ("BSL-1.0", "// Distributed under the Boost Software License, Version 1.0."),
+            ("Zlib", "This software is provided 'as-is', without any express or implied\nwarranty. In no event will the authors be held liable for any damages\narising from the use of this software.")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.license) for r in find_licenses(docs).collect()) == [(i, name) for i, (name, _) in enumerate(rows)]
+
+
 def test_limits(spark, monkeypatch):
     docs = spark.createDataFrame([(None, "x Released under the MIT License."), (None, "x Released under the MIT License.")], "doc_id long, text string")
     assert [tuple(r)[:2] for r in find_licenses(docs).collect()] == [(None, "MIT")]
