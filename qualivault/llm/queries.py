@@ -11,11 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qualivault.llm.codebooks import compress_vectors, digest, with_label_error
 from qualivault.llm.decontaminate import find_benchmark_text
 from qualivault.llm.language import identify_language
 from qualivault.llm.licenses import find_licenses
+from qualivault.llm.mixing import mix_sources
 from qualivault.llm.packing import pack
 from qualivault.llm.quality import score_quality
+from qualivault.llm.ranking import search
 from qualivault.llm.repeats import remove_repeats
 from qualivault.llm.secrets import find_secrets, listed
 from qualivault.llm.simhash import near_duplicates
@@ -94,3 +97,20 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     kinds = F.transform("base", lambda span: span["kind"])
     counts = [(F.size("base") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector as four bytes, and what the codes lose."""
+    coded, books = compress_vectors(table(spark, source_dir, "embeddings"))
+    code = F.array_join(F.transform("entry", lambda x: F.lpad(F.lower(F.hex(x)), 2, "0")), "")
+    return with_label_error(coded).select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest(books)).alias("codebooks_sha256"))
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return search(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document a mix of all sources takes."""
+    return mix_sources(table(spark, source_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
