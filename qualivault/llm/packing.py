@@ -13,6 +13,7 @@ patterns' places in parallel, by their rank among the pieces of their length.
 from __future__ import annotations
 
 import base64
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,6 +36,10 @@ END_OF_TEXT = "<|endoftext|>"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: White space that goes on for so long that searching it takes more memory than the search may use.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
+
 @lru_cache(maxsize=2)
 def encoder(ranks_file: str) -> tiktoken.Encoding:
     """The byte-level BPE vocabulary of a file with one base64 token and rank a line."""
@@ -43,16 +48,31 @@ def encoder(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text.
+
+    Long white space is encoded by itself.  Its last character belongs to what
+    follows, unless that is the end of a text.
+    """
+    parts, at = [], 0
+    for space in LONG_SPACE.finditer(text):
+        last = space.end() == len(text) or text.startswith(END_OF_TEXT, space.end())
+        end = space.end() if last else space.end() - 1
+        parts += [encoding.encode_to_numpy(text[at:space.start()], allowed_special="all"), encoding._encode_single_piece(text[space.start():end])]
+        at = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[at:], allowed_special="all")]).astype("<u4")
+
+
 def _pieces(ranks_file: str, length: int, with_ids: bool):
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), *[pa.binary()] * with_ids]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks_file).encode_to_numpy
+        encoding = encoder(ranks_file)
         for batch in batches:
             rows, held = [], 0
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.append(encode(text.as_py() or "", allowed_special="all"), 0).astype("<u4")
+                ids = np.append(token_ids(encoding, text.as_py() or ""), np.uint32(0))
                 cuts = [0, *range(len(ids) % length or length, len(ids) + 1, length)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     rows.append((doc, piece, a, b - a, crc32(ids[a:b].tobytes()), *[pa.compress(ids[a:b].tobytes(), "zstd", asbytes=True)] * with_ids))

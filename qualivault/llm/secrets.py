@@ -9,6 +9,8 @@ endpoint and a secret do.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,8 +83,8 @@ def _linked(weak: DataFrame, parts: DataFrame, scope: int) -> DataFrame:
     return joined.drop("cell", "role")
 
 
-def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", scope: int = SCOPE) -> DataFrame:
-    """``doc_id``, ``text``, ``base`` and ``spans`` of every document.
+def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", scope: int = SCOPE, carried: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, ``base`` and ``spans`` of every document, and as ``carried`` a struct of the columns named so.
 
     Both lists hold ``kind``, ``rank``, ``start`` and ``end`` (in characters, end
     exclusive) in order of place.  ``base`` has what is reported on its own:
@@ -90,22 +92,24 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``endpoint`` where a complementary part is within ``scope`` characters.
 
     Null and empty texts have no findings.  Repeated rows have equal findings;
-    null ids stay null.  Other columns are ignored.  The id may be of any type, also
-    a struct of all columns to keep.
+    null ids stay null.  Other columns are ignored, and those carried may be of any
+    type.  Texts are searched once; findings are stored with what is carried.
     """
     kinds = [*STRONG, *WEAK]
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    others = [F.struct(*carried).alias("carried")] if carried else []
+    kept = ["doc_id", *["carried"] * bool(carried)]
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *others)
     text = F.coalesce("text", F.lit(""))
-    found = rows.select(F.xxhash64("doc_id", "text").alias("k1"), F.hash("text").alias("k2"), "doc_id", "text", *(F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(kind) for kind, p, _, _ in kinds))
-    found = found.select("k1", "k2", "doc_id", "text", *(_placed(text, F.col(k[0]), rank, *k).alias(k[0]) for rank, k in enumerate(kinds)))
+    found = rows.select(F.xxhash64("doc_id", "text").alias("k1"), F.hash("text").alias("k2"), *kept, "text", *(F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(kind) for kind, p, _, _ in kinds))
+    found = found.select("k1", "k2", *kept, "text", *(_placed(text, F.col(k[0]), rank, *k).alias(k[0]) for rank, k in enumerate(kinds)))
     found = found.withColumn("random", _random_looking(text, F.col("random")))
-    found = found.select("k1", "k2", "doc_id", "text", _ordered(F.concat(*(k[0] for k in STRONG))).alias("base"), F.concat(*(k[0] for k in WEAK)).alias("weak"))
+    found = keep(found.select("k1", "k2", *kept, _ordered(F.concat(*(k[0] for k in STRONG))).alias("base"), F.concat(*(k[0] for k in WEAK)).alias("weak")))
     parts = keep(found.where(F.size("weak") > 0).select("k1", "k2", F.explode(F.concat("base", "weak")).alias("span")).select("k1", "k2", "span.*").distinct()
                  .withColumn("role", F.create_map(*(F.lit(x) for pair in ROLE.items() for x in pair))[F.col("kind")]))
     linked = (_linked(parts.where(F.col("rank") >= len(STRONG)), parts, scope)
               .groupBy("k1", "k2").agg(F.collect_set(F.struct("kind", "rank", "start", "end")).alias("linked")))
     return (found.drop("weak").join(keep(linked), ["k1", "k2"], "left")
-            .select("doc_id", "text", "base", _ordered(F.concat("base", F.coalesce("linked", F.array().cast(SPAN)))).alias("spans")))
+            .select(*kept, "base", _ordered(F.concat("base", F.coalesce("linked", F.array().cast(SPAN)))).alias("spans")))
 
 
 def _ordered(spans: Column) -> Column:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from qualivault.llm.packing import pack, plan
+from qualivault.llm.packing import encoder, pack, plan, token_ids
 from qualivault.llm.queries import vocabulary
 
 
@@ -51,6 +51,13 @@ def test_pieces_and_places(spark, tokenizer):
     assert len(sequences) <= -(-total // 64) * 1.05 + 1
 
 
+@pytest.mark.parametrize("space", [" ", "\t", "\n", "\u3000 ", "\r\n"])
+def test_long_white_space(tokenizer, space):
+    run = space * (1_000_000 // len(space))
+    for text in (run, f"a{run}b", f"a {run}", f"{run}<|endoftext|>{run}9", f"{run}!{run} c"):
+        assert token_ids(encoder(vocabulary()), text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_plan_holds_exactly_the_pieces():
     rng = np.random.default_rng(0)
     counts = {int(k): int(n) for k, n in zip(*np.unique(np.append(rng.integers(1, 33, 3000), rng.integers(33, 65, 300)), return_counts=True))}

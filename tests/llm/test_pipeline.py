@@ -32,3 +32,22 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark, sf0001):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf0001)
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, one), (None, two), (6, three), (7, four)], key=str)
+
+
+def test_extra_columns_pass_through(spark, sf0001):
+    text = " ".join(f"ab{i}" for i in range(60)) + " password=abcdefgh1"  # made up
+    rows = [(1, text, 0, 7, 8, {"a": 1}, "m"), (2, None, None, None, 9, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, row_id int, row_number int, tags map<string, int>, masked string")
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        kept = stage(spark, kept, sf0001)
+        assert kept.schema.names == docs.schema.names
+    masked = text.replace("password=abcdefgh1", "[secret]")
+    assert sorted(map(tuple, kept.collect())) == [(1, masked, len(masked), *rows[0][3:]), rows[1]]
+
+
+def test_stages_on_an_empty_table(spark, sf0001):
+    kept = spark.read.parquet(f"{sf0001}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, kept, sf0001)
+        assert kept.isEmpty()

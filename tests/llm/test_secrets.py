@@ -51,8 +51,9 @@ def test_long_findings_are_linked_on_both_sides(spark):
 
 def test_masks(spark):
     rows = [(1, "é password=abcdefgh1 and " + "0a" * 16 + "."), (2, "clean"), (3, None), (4, "token=AKIAABCDEFGHIJKL9")]
-    got = find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", masked(F.col("text"), F.col("spans"))).collect()
-    assert dict(map(tuple, got)) == {1: "é [secret] and [secret].", 2: "clean", 3: None, 4: "[secret]"}
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("tags", F.create_map(F.lit("a"), "doc_id"))
+    got = find_secrets(docs, carried=["text", "tags"]).select("doc_id", masked(F.col("carried.text"), F.col("spans")), "carried.tags").collect()
+    assert sorted(map(tuple, got)) == [(1, "é [secret] and [secret].", {"a": 1}), (2, "clean", {"a": 2}), (3, None, {"a": 3}), (4, "[secret]", {"a": 4})]
 
 
 def test_digest_of_no_findings(spark):
