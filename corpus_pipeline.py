@@ -26,6 +26,14 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/corpus-pipeline/{uuid4().hex}"
 
 
+def new_column(docs: DataFrame) -> str:
+    """A column name that the documents don't have."""
+    name = "row_number"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     return good_documents(docs, table(spark, source_dir, "labels"))
@@ -37,13 +45,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
     Rows are told apart by a number stored with them, as ids may repeat or be
     missing.  A row without an id is kept only if no other of its group has one.
     """
-    path = f"{new_folder(spark)}/numbered"
-    docs.withColumn("row_id", F.monotonically_increasing_id()).write.parquet(path)
+    path, number = f"{new_folder(spark)}/numbered", new_column(docs)
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
-    groups = near_duplicates(rows, "row_id").select(F.col("doc_id").alias("row_id"), "component_id")
-    order = F.struct(F.isnull("doc_id"), "doc_id", "row_id")
-    first = rows.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(F.min(order).alias("kept"))
-    return rows.join(first.select("kept.row_id"), "row_id", "left_semi").select(docs.columns)
+    groups = near_duplicates(rows, number).select(F.col("doc_id").alias(number), "component_id")
+    order = F.struct(F.isnull("doc_id"), "doc_id", number)
+    first = rows.select(number, "doc_id").join(groups, number).groupBy("component_id").agg(F.min(order).alias("kept"))
+    return rows.join(first.select(f"kept.{number}"), number, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -53,9 +61,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents, with credentials replaced by a mask and ``n_chars`` counted anew."""
-    others = F.struct(*(c for c in docs.columns if c != "text"))
-    found = find_secrets(docs.select(others.alias("doc_id"), "text")).select("doc_id.*", masked(F.col("text"), F.col("spans")).alias("text"))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    masked_text = new_column(docs)
+    found = find_secrets(docs, carried=docs.columns).select("carried.*", masked(F.col("carried.text"), F.col("spans")).alias(masked_text))
+    return found.withColumns({"text": F.col(masked_text), "n_chars": F.length(masked_text).cast("long")}).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
