@@ -62,9 +62,9 @@ def flag(condition: Column) -> Column:
     return F.when(condition, F.lit(1)).otherwise(F.lit(0))
 
 
-def count_where(condition: Column) -> Column:
+def count_where(condition) -> Column:
     """Count of rows where ``condition`` is true, as bigint."""
-    return F.count(F.when(condition, F.lit(1)))
+    return F.count(F.when(col(condition), F.lit(1)))
 
 
 def sum_where(condition: Column, value) -> Column:

@@ -4,20 +4,23 @@
 that write tables take ``warehouse``, the folder of a warehouse to continue;
 without it they start a new one below the shared folder that
 ``spark.checkpoint.dir`` names.  Jobs that need the failure model train it once
-per set of feeds and reuse it.
+per set of feeds and reuse it.  Reports on scored batches read the stored batch fact,
+which is built the first time one of them needs it.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qualivault.functions.decision import ml_action
 from qualivault.operators import vault as VT
-from qualivault.operators.metrics import metric_query
-from qualivault.plans import assistant, checks, features as fe, finance as fin, gold, history
-from qualivault.plans import model as ml, refresh, rules, silver, views, whatif
+from qualivault.operators.metrics import BATCHES, SIMULATIONS, metric_query
+from qualivault.plans import assistant, checks, features as fe, finance as fin, gold, history, landing
+from qualivault.plans import model as ml, recalls, refresh, reports, rules, silver, views, whatif
 from qualivault.plans.config import thresholds
 from qualivault.plans.model_store import ensure_trained, release_model
 from qualivault.plans.warehouse import Warehouse, new_id, utc_now
@@ -32,8 +35,7 @@ def feeds_of(spark: SparkSession, source_dir: str) -> Feeds:
 
 def context(spark: SparkSession, source_dir: str, scored: bool = True) -> gold.BatchContext:
     feeds = feeds_of(spark, source_dir)
-    model = release_model(spark, feeds) if scored else None
-    return gold.BatchContext(feeds, model=model)
+    return reports.context_of(spark, feeds) if scored else gold.BatchContext(feeds)
 
 
 def open_warehouse(spark: SparkSession, purpose: str, folder: str | None = None) -> Warehouse:
@@ -52,21 +54,30 @@ def replaced(spark: SparkSession, layer: str, table: str, rows: DataFrame, folde
 
 def ingest_raw_feeds(spark, source_dir, warehouse=None):
     """Land the nine feeds as typed raw tables with quarantine; counts per feed."""
-    return refresh.ingest_raw_feeds(feeds_of(spark, source_dir), open_warehouse(spark, "ingest", warehouse))
+    return landing.ingest_raw_feeds(feeds_of(spark, source_dir), open_warehouse(spark, "ingest", warehouse))
+
+
+def _csv_files(spark, folder):
+    return lambda name: read_csv_feed(spark, f"{folder}/{name}.csv", FEED_SPECS[name])
+
+
+def ingest_csv_deliveries(spark, folders, warehouse=None):
+    """Land folders of CSV files one after another; counts per delivery and feed, with the rows then stored."""
+    return landing.land_deliveries(open_warehouse(spark, "ingest", warehouse), [_csv_files(spark, folder) for folder in folders])
 
 
 def ingest_csv_feeds(spark, source_dir, warehouse=None):
     """Land the nine feeds from ``<name>.csv`` files or folders with header lines; counts per feed.
 
     Load columns that a file lacks become the run's time, the file's name and null.
+    Files landed before are skipped.
     """
-    return refresh.land_delivery(open_warehouse(spark, "ingest", warehouse), lambda name: read_csv_feed(
-        spark, f"{source_dir}/{name}.csv", FEED_SPECS[name]))
+    return landing.land_delivery(open_warehouse(spark, "ingest", warehouse), _csv_files(spark, source_dir))
 
 
 def replace_batch_records(spark, source_dir, warehouse, pattern="%"):
     """Replace a warehouse's raw records of the batches with an id LIKE ``pattern`` by those in ``source_dir``."""
-    return refresh.replace_batch_records(feeds_of(spark, source_dir), Warehouse(spark, warehouse), pattern)
+    return landing.replace_batch_records(feeds_of(spark, source_dir), Warehouse(spark, warehouse), pattern)
 
 
 def key_quality_check(spark, source_dir):
@@ -80,10 +91,18 @@ def row_hash_backfill(spark, source_dir, warehouse=None):
     Rewrites the warehouse's batch records, which are landed first if it has none.
     """
     feeds, wh = feeds_of(spark, source_dir), open_warehouse(spark, "hashes", warehouse)
-    refresh.fill_row_hashes(feeds, wh)
+    landing.fill_row_hashes(feeds, wh)
     return checks.row_hash_backfill(feeds)
 
 
+def reconcile_records(spark, source_dir, warehouse=None):
+    """Every record's fate (used, repeated, superseded, without or with an unknown batch), stored; rows and batches per feed and fate."""
+    feeds, wh = feeds_of(spark, source_dir), open_warehouse(spark, "reconciled", warehouse)
+    fates = reduce(DataFrame.unionByName, [checks.record_fates(feeds, name) for name in checks.RECORD_FEEDS])
+    wh.replace("APP", "RECORD_FATES", fates)
+    return checks.fate_summary(wh.read("APP", "RECORD_FATES"))
+
+
 CURRENT_ROW_LEAD = ["BATCH_ID", "PRODUCT_ID", "BATCH_STATUS", "START_TIME", "END_TIME", "UPDATED_AT",
                     "_RAW_LOAD_TS"]
 
@@ -323,8 +342,8 @@ def batch_duration_hours(spark, source_dir):
 
 def quality_features(spark, source_dir, warehouse=None):
     """Per-batch quality features: rates, densities and interactions."""
-    rows = fe.quality_features(feeds_of(spark, source_dir))
-    return replaced(spark, "FEATURE", "FEAT_BATCH_QUALITY_FEATURES", rows, warehouse)
+    rows = fe.quality_feature_table(feeds_of(spark, source_dir))
+    return replaced(spark, "FEATURE", "FEAT_BATCH_QUALITY_FEATURES", rows, warehouse).select(*fe.QUALITY_COLUMNS)
 
 
 def temporal_buckets(spark, source_dir):
@@ -351,9 +370,9 @@ def ml_enhanced_features(spark, source_dir, warehouse=None):
 def build_feature_layer(spark, source_dir, warehouse=None):
     """Land the feeds, then rebuild the five feature tables; rows per table."""
     wh = open_warehouse(spark, "feature", warehouse)
-    refresh.ingest_raw_feeds(feeds_of(spark, source_dir), wh)
+    landing.ingest_raw_feeds(feeds_of(spark, source_dir), wh)
     counts = refresh.run_logged(wh, new_id(), 1, "FEATURE",
-                             lambda: refresh.build_features(refresh.raw_feeds(wh), wh))
+                                lambda: refresh.build_features(landing.raw_feeds(wh), wh))
     return spark.createDataFrame(counts, "TABLE_NAME string, ROWS bigint")
 
 
@@ -376,6 +395,23 @@ def rule_overrides(spark, source_dir, warehouse=None):
     return replaced(spark, "GOLD", "RULE_ENGINE_OVERRIDES", rows, warehouse)
 
 
+def recall_customer_list(spark, source_dir):
+    """Deliveries of batches that break a rule with a recall class, with the customer to tell."""
+    feeds = feeds_of(spark, source_dir)
+    return recalls.recall_customer_list(feeds, rules.rule_violations(feeds))
+
+
+def rule_change_impact(spark, source_dir, new_rules: DataFrame | None = None):
+    """Violations, blocks, penalties and decisions of every batch under the rules in force and under ``new_rules``."""
+    ctx = context(spark, source_dir)
+    return gold.rule_change_impact(ctx, ctx.active_rules if new_rules is None else new_rules)
+
+
+def agreement_settlement(spark, source_dir):
+    """Quantity delivered and open, revenue and delay penalty of every agreement."""
+    return fin.agreement_settlement(feeds_of(spark, source_dir))
+
+
 def fulfillment_revenue(spark, source_dir):
     """Delivery revenue and delay penalties per delivered batch id."""
     return fin.fulfillment_revenue(feeds_of(spark, source_dir))
@@ -485,9 +521,18 @@ def model_classification_report(spark, source_dir):
     return ml.classification_report(ctx.ml_input, ctx.current, ctx.model)
 
 
+def backtest_release_model(spark, source_dir):
+    """How well models of all earlier half-years rank the failures of the next."""
+    ctx = context(spark, source_dir, scored=False)
+    return ml.backtest(ctx.ml_input, ctx.current)
+
+
 def score_batch_failure(spark, source_dir, warehouse=None):
-    """Failure probability, release score and recommended action per batch."""
-    rows = context(spark, source_dir).predictions
+    """Failure probability, release score and recommended action per batch, by the warehouse's limits."""
+    ctx = context(spark, source_dir)
+    rows = ctx.predictions
+    if warehouse:
+        rows = rows.withColumn("ML_ACTION", ml_action("FAILURE_PROBABILITY", thresholds(Warehouse(spark, warehouse))))
     return replaced(spark, "GOLD", "ML_PREDICTIONS", rows, warehouse)
 
 
@@ -596,21 +641,18 @@ def batch_list_filtered(spark, source_dir, decision: str | None = "REJECT",
     return views.batch_list_filtered(context(spark, source_dir).fact, decision, product_type)
 
 
-def metric_layer_query(spark, source_dir):
-    """Fact measures by product type and final decision (default aggregations)."""
-    ctx = context(spark, source_dir)
-    return metric_query(ctx.fact, ["PRODUCT_TYPE", "FINAL_DECISION"])
+def metric_layer_query(spark, source_dir, by=("PRODUCT_TYPE", "FINAL_DECISION"), measures=None, filters=None):
+    """Measures of the batch fact (all, if none are named) by some dimensions, for the rows that filters leave."""
+    return metric_query(context(spark, source_dir).fact, BATCHES, by, measures, filters)
 
 
 def build_gold_layer(spark, source_dir, warehouse=None):
     """Land the feeds, build features, then rebuild the three gold tables; rows per table."""
-    feeds = feeds_of(spark, source_dir)
-    model = release_model(spark, feeds)
     wh = open_warehouse(spark, "gold", warehouse)
-    refresh.ingest_raw_feeds(feeds, wh)
-    raw = refresh.raw_feeds(wh)
+    landing.ingest_raw_feeds(feeds_of(spark, source_dir), wh)
+    raw = landing.raw_feeds(wh)
     refresh.build_features(raw, wh)
-    counts = refresh.run_logged(wh, new_id(), 1, "GOLD", lambda: refresh.build_gold(raw, wh, model, thresholds(wh)))
+    counts = refresh.run_logged(wh, new_id(), 1, "GOLD", lambda: refresh.build_gold(raw, wh, release_model(spark, raw)))
     return spark.createDataFrame(counts, "TABLE_NAME string, ROWS bigint")
 
 
@@ -629,11 +671,34 @@ def retrospective_release_audit(spark, source_dir):
 # ------------------------------------------------------------------ full refresh and operations
 
 def run_full_refresh(spark, source_dir, warehouse=None):
-    """Land the feeds and run SILVER, FEATURE and GOLD with the run log."""
-    model_dir = ensure_trained(spark, feeds_of(spark, source_dir))
+    """Land the feeds and run SILVER, FEATURE and GOLD with the run log.
+
+    The model is trained on everything that the warehouse has landed.
+    """
     wh = open_warehouse(spark, "fullrefresh", warehouse)
-    refresh.ingest_raw_feeds(feeds_of(spark, source_dir), wh)
-    return refresh.run_full_refresh(refresh.raw_feeds(wh), wh, model_dir)
+    landing.ingest_raw_feeds(feeds_of(spark, source_dir), wh)
+    raw = landing.raw_feeds(wh)
+    return refresh.run_full_refresh(raw, wh, ensure_trained(spark, raw))
+
+
+def publish_reports(spark, warehouse):
+    """Write the dashboard reports of a refreshed warehouse as tables; rows per report."""
+    return reports.publish(Warehouse(spark, warehouse))
+
+
+def dashboard_report(spark, warehouse, report="batch_list_view"):
+    """One dashboard report, from the stored tables of a refreshed warehouse."""
+    return reports.REPORTS[report](reports.warehouse_context(Warehouse(spark, warehouse)))
+
+
+def stored_batch(spark, warehouse, batch_id: str):
+    """One batch's decision detail from the stored fact, which is ordered by batch."""
+    return views.batch_drilldown(Warehouse(spark, warehouse).read("GOLD", "BATCH_FACT"), batch_id)
+
+
+def remove_old_versions(spark, warehouse, keep_hours=0):
+    """Free the space of replaced table contents; rows and bytes per table."""
+    return refresh.remove_old_versions(Warehouse(spark, warehouse), keep_hours)
 
 
 def change_release_threshold(spark, warehouse, release=0.15):
@@ -684,30 +749,19 @@ def whatif_outcome(spark, source_dir):
     return whatif.outcome(whatif_rescore_batch(spark, source_dir))
 
 
-def _append_simulations(spark, source_dir, wh: Warehouse) -> str:
-    ctx = context(spark, source_dir)
-    scenarios = _scenarios(spark, source_dir)
-    run_id = new_id()
-    rows = whatif.simulation_log_rows(whatif.rescore(ctx, scenarios, ctx.model), scenarios,
-                                      run_id, utc_now())
-    wh.append("GOLD", "BATCH_SIMULATION_LOG", rows)
-    return run_id
-
-
 def simulation_log_append(spark, source_dir, warehouse=None):
     """Re-score the scenarios and append one log row each to the simulation log."""
     wh = open_warehouse(spark, "simlog", warehouse)
-    run_id = _append_simulations(spark, source_dir, wh)
+    ctx, scenarios, run_id = context(spark, source_dir), _scenarios(spark, source_dir), new_id()
+    rescored = whatif.rescore(ctx, scenarios, ctx.model)
+    wh.append("GOLD", "BATCH_SIMULATION_LOG", whatif.simulation_log_rows(rescored, scenarios, run_id, utc_now()))
     log = wh.read_appended("GOLD", "BATCH_SIMULATION_LOG")
     return log.where(F.col("SIM_RUN_ID") == run_id).select(*whatif.SIM_LOG_COLUMNS)
 
 
-def simulation_log_metrics(spark, source_dir, warehouse=None):
-    """Metric-layer request over the simulation log: measures per re-scored decision."""
-    wh = open_warehouse(spark, "simlog", warehouse)
-    _append_simulations(spark, source_dir, wh)
-    log = wh.read_appended("GOLD", "BATCH_SIMULATION_LOG")
-    return metric_query(log, ["SIM_ML_DECISION", "DECISION_CHANGED"], ["SIM_FAILURE_PROB", "DELTA_PP"])
+def simulation_log_metrics(spark, warehouse, by=("SIM_ML_DECISION", "DECISION_CHANGED"), measures=("SIM_FAILURE_PROB", "DELTA_PP"), filters=None):
+    """Measures of a warehouse's simulation log by some dimensions, for the rows that filters leave."""
+    return metric_query(Warehouse(spark, warehouse).read_appended("GOLD", "BATCH_SIMULATION_LOG"), SIMULATIONS, by, measures, filters)
 
 
 def question_routing(spark, source_dir):
@@ -716,10 +770,6 @@ def question_routing(spark, source_dir):
 
 
 def assistant_answer_questions(spark, source_dir):
-    """Route every question and answer it; the fact and violations are checkpointed
-    once in the shared folder because a dozen canned queries read them."""
-    shared_folder(spark)
+    """Route every question and answer it from the stored fact and violations."""
     ctx = context(spark, source_dir)
-    questions = feeds_of(spark, source_dir).table(QUESTION_TABLE)
-    return assistant.answer_questions(questions, ctx.fact.checkpoint(), ctx.violations.checkpoint())
-
+    return assistant.answer_questions(feeds_of(spark, source_dir).table(QUESTION_TABLE), ctx.fact, ctx.violations)

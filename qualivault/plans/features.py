@@ -112,8 +112,8 @@ def repeat_test_counts(feeds: Feeds) -> DataFrame:
 # sensors
 # --------------------------------------------------------------------------
 
-def sensor_reading_aggregates(readings: DataFrame) -> DataFrame:
-    """Per-batch sensor statistics from one-copy-per-reading rows."""
+def reading_facts() -> list[F.Column]:
+    """What one reading adds to its batch: temperature, deviation from the middle of its range, violations by kind."""
     stype = F.upper(F.col("SENSOR_TYPE"))
     violation = F.coalesce(F.upper(F.col("IS_OUT_OF_RANGE")) == "TRUE", F.lit(False))
     is_temp = stype == "TEMP"
@@ -122,16 +122,23 @@ def sensor_reading_aggregates(readings: DataFrame) -> DataFrame:
     ranged = F.coalesce(F.col("THRESHOLD_MAX") > F.col("THRESHOLD_MIN"), F.lit(False))
     deviation = (F.when(temp_violation & ranged, F.abs(F.col("SENSOR_VALUE") - mid))
                  .otherwise(F.lit(0.0)))
-    temp_value = F.when(is_temp, F.col("SENSOR_VALUE"))
-    return readings.where(F.col("BATCH_ID").isNotNull()).groupBy("BATCH_ID").agg(
-        F.avg(temp_value).alias("TEMP_AVG"),
-        F.stddev_samp(temp_value).alias("TEMP_STDDEV"),
-        count_where(temp_violation).alias("TEMP_VIOLATION_COUNT"),
-        F.avg(deviation).alias("AVG_TEMP_DEVIATION_C"),
-        (count_where(temp_violation) * 5).alias("TEMP_MAX_EXCURSION_MINS"),
-        count_where((stype == "HUMIDITY") & violation).alias("HUMIDITY_VIOLATION_COUNT"),
-        count_where((stype == "PRESSURE") & violation).alias("PRESSURE_VIOLATION_COUNT"),
-        count_where(violation).alias("TOTAL_IOT_VIOLATIONS"),
+    kinds = {"TEMP_VIOLATIONS": temp_violation, "HUMIDITY_VIOLATIONS": (stype == "HUMIDITY") & violation,
+             "PRESSURE_VIOLATIONS": (stype == "PRESSURE") & violation, "VIOLATIONS": violation}
+    return [F.when(is_temp, F.col("SENSOR_VALUE")).alias("TEMP_VALUE"), deviation.alias("TEMP_DEVIATION"),
+            *[F.coalesce(found, F.lit(False)).alias(name) for name, found in kinds.items()]]
+
+
+def sensor_reading_aggregates(readings: DataFrame) -> DataFrame:
+    """Per-batch sensor statistics from one-copy-per-reading rows."""
+    return readings.where(F.col("BATCH_ID").isNotNull()).select("BATCH_ID", *reading_facts()).groupBy("BATCH_ID").agg(
+        F.avg("TEMP_VALUE").alias("TEMP_AVG"),
+        F.stddev_samp("TEMP_VALUE").alias("TEMP_STDDEV"),
+        count_where("TEMP_VIOLATIONS").alias("TEMP_VIOLATION_COUNT"),
+        F.avg("TEMP_DEVIATION").alias("AVG_TEMP_DEVIATION_C"),
+        (count_where("TEMP_VIOLATIONS") * 5).alias("TEMP_MAX_EXCURSION_MINS"),
+        count_where("HUMIDITY_VIOLATIONS").alias("HUMIDITY_VIOLATION_COUNT"),
+        count_where("PRESSURE_VIOLATIONS").alias("PRESSURE_VIOLATION_COUNT"),
+        count_where("VIOLATIONS").alias("TOTAL_IOT_VIOLATIONS"),
         F.count(F.lit(1)).alias("TOTAL_SENSOR_READINGS"),
     )
 
@@ -247,18 +254,20 @@ QUALITY_COLUMNS = [
     "TOTAL_SENSOR_READINGS", "REPEAT_TEST_COUNT"]
 
 
-def quality_feature_table(feeds: Feeds, current: DataFrame | None = None) -> DataFrame:
+def quality_feature_table(feeds: Feeds, current: DataFrame | None = None, sensors: DataFrame | None = None) -> DataFrame:
     """The full quality-feature row per batch: component counts plus derived rates.
 
     One row per batch of the batch master; missing counts and flags are 0,
-    missing reading totals 1.
+    missing reading totals 1.  ``sensors`` has the sensor aggregates, if they are known.
     """
     cur = current if current is not None else current_batch_rows(feeds)
     base = batch_duration_hours(feeds, cur)
+    if sensors is None:
+        sensors = sensor_reading_aggregates(current_readings(feeds, SENSOR_COLUMNS))
     # left joins onto the batches keep only known batch ids, so the per-feed
     # aggregates need no separate batch filter here
     df = (base.join(lab_aggregates(feeds), "BATCH_ID", "left")
-          .join(sensor_reading_aggregates(current_readings(feeds, SENSOR_COLUMNS)), "BATCH_ID", "left")
+          .join(sensors, "BATCH_ID", "left")
           .join(_deviation_aggregates(feeds), "BATCH_ID", "left"))
     zero_fill = {c: 0 for c in LAB_COUNTS + SENSOR_COUNTS + DEVIATION_COUNTS + ["REPEAT_TEST_COUNT"]}
     df = df.fillna(zero_fill).fillna({"TOTAL_SENSOR_READINGS": 1})

@@ -36,6 +36,24 @@ def fulfillment_revenue(feeds: Feeds) -> DataFrame:
         .alias("FULFILLMENT_PENALTY"))
 
 
+def agreement_settlement(feeds: Feeds) -> DataFrame:
+    """What each agreement has brought, what is still to deliver, and the delay penalty due.
+
+    The penalty accrues with every day of delay, up to the agreed maximum; early
+    deliveries take days back, but never below nothing.
+    """
+    done = deliveries(feeds, ["AGREEMENT_ID", "FULFILLED_QTY", "DELAY_DAYS"]).groupBy("AGREEMENT_ID").agg(
+        F.count(F.lit(1)).alias("DELIVERIES"), F.sum(_z("FULFILLED_QTY")).alias("FULFILLED_QTY"), F.sum(_z("DELAY_DAYS")).alias("_DAYS"))
+    terms = current_agreements(feeds, ["CUSTOMER_ID", "CURRENCY", "AGREED_QTY", "UNIT_PRICE", "TOTAL_VALUE", "PENALTY_PCT_PER_DAY", "MAX_PENALTY_PCT"])
+    df = terms.join(done, "AGREEMENT_ID", "left").fillna(0, ["DELIVERIES", "FULFILLED_QTY", "_DAYS"])
+    most = F.when(F.col("MAX_PENALTY_PCT").isNotNull(), _z("TOTAL_VALUE") * F.col("MAX_PENALTY_PCT") / 100)
+    left = F.when(F.col("AGREED_QTY").isNotNull(), F.greatest(F.col("AGREED_QTY").cast("double") - F.col("FULFILLED_QTY"), F.lit(0.0)))
+    return df.withColumn("ACCRUED_PENALTY", F.col("_DAYS") * _z("PENALTY_PCT_PER_DAY") / 100 * _z("TOTAL_VALUE")).select(
+        "AGREEMENT_ID", "CUSTOMER_ID", "CURRENCY", "AGREED_QTY", "DELIVERIES", "FULFILLED_QTY", left.alias("OPEN_QTY"),
+        (F.col("FULFILLED_QTY") * _z("UNIT_PRICE")).alias("REVENUE"), "ACCRUED_PENALTY",
+        F.greatest(F.least("ACCRUED_PENALTY", most), F.lit(0.0)).alias("PENALTY_DUE"))
+
+
 def prorata_agreement_revenue(feeds: Feeds, current: DataFrame | None = None) -> DataFrame:
     """Live agreement value and maximum penalty spread evenly over the product's batches.
 

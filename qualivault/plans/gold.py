@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,24 +21,25 @@ from qualivault.operators.dedupe import latest_per_key
 from qualivault.plans import features as fe
 from qualivault.plans import finance as fin
 from qualivault.plans import rules as ru
-from qualivault.plans.model import score_batches
+from qualivault.plans.model import ReleaseModel, score_batches
 from qualivault.sources.feeds import Feeds
 
 
 class BatchContext:
     """Per-batch building blocks over one set of feeds."""
 
-    def __init__(self, feeds: Feeds, model: PipelineModel | None = None,
+    def __init__(self, feeds: Feeds, model: ReleaseModel | None = None,
                  predictions: DataFrame | None = None,
-                 thresholds: D.Thresholds = D.Thresholds()):
+                 thresholds: D.Thresholds = D.Thresholds(), sensors: DataFrame | None = None):
         self.feeds = feeds
         self.spark = feeds.spark
         self._model = model
         self._predictions = predictions
         self.thresholds = thresholds
+        self.sensors = sensors
 
     @property
-    def model(self) -> PipelineModel | None:
+    def model(self) -> ReleaseModel | None:
         return self._model
 
     @cached_property
@@ -48,7 +48,7 @@ class BatchContext:
 
     @cached_property
     def quality(self) -> DataFrame:
-        return fe.quality_feature_table(self.feeds, self.current)
+        return fe.quality_feature_table(self.feeds, self.current, self.sensors)
 
     @cached_property
     def temporal(self) -> DataFrame:
@@ -134,6 +134,28 @@ def final_decisions(predictions: DataFrame, quality: DataFrame, overrides: DataF
         F.col("RULE_OVERRIDE_REASON").isNotNull().alias("IS_OVERRIDDEN"))
 
 
+def rule_change_impact(ctx: BatchContext, new_rules: DataFrame) -> DataFrame:
+    """Every batch's violations, blocks, penalties and decision under the rules in force and under new ones.
+
+    The model's action stays the same, and nothing is stored.
+    """
+    wanted = {"FDA_VIOLATION_COUNT": "VIOLATIONS", "HAS_AUTO_BLOCK_RULE": "AUTO_BLOCK", "TOTAL_ESTIMATED_PENALTY_USD": "PENALTY_USD",
+              "FDA_CRITICAL_VIOLATIONS": "CRITICAL", "MAX_HOLD_DAYS": "HOLD_DAYS"}
+    df = (ctx.quality.select("BATCH_ID", "STERILITY_FAIL_FLAG", "ENDOTOXIN_FAIL_FLAG")
+          .join(ctx.predictions.select("BATCH_ID", "ML_ACTION"), "BATCH_ID", "left").join(ctx.financial, "BATCH_ID", "left"))
+    for age, rules in (("OLD", ctx.active_rules), ("NEW", new_rules)):
+        found = ru.rule_overrides_from(ru.rule_violations_from(ctx.quality, rules))
+        df = df.join(found.select("BATCH_ID", *[F.col(c).alias(f"{age}_{name}") for c, name in wanted.items()]), "BATCH_ID", "left")
+    df = df.fillna(0, [f"{age}_{name}" for age in ("OLD", "NEW") for name in wanted.values()])
+    for age in ("OLD", "NEW"):
+        reason = D.override_reason("STERILITY_FAIL_FLAG", "ENDOTOXIN_FAIL_FLAG", f"{age}_AUTO_BLOCK", f"{age}_CRITICAL", f"{age}_HOLD_DAYS", "ML_ACTION")
+        df = df.withColumn("_REASON", reason).withColumn(f"{age}_DECISION", D.final_decision("_REASON", "ML_ACTION"))
+    old, new = (D.pnl(f"{age}_DECISION", "TOTAL_COMMITTED_REVENUE", "TOTAL_PENALTY_EXPOSURE", "TOTAL_MATERIAL_COST", f"{age}_PENALTY_USD")["FINAL_PROFIT"]
+                for age in ("OLD", "NEW"))
+    return df.select("BATCH_ID", *[f"{age}_{name}" for name in ("VIOLATIONS", "AUTO_BLOCK", "PENALTY_USD", "DECISION") for age in ("OLD", "NEW")],
+                     (new - old).alias("PROFIT_CHANGE"))
+
+
 def overall_risk_expr(p="FAILURE_PROBABILITY", financial="FINANCIAL_RISK") -> F.Column:
     """Model probability and financial risk (0.5 when missing) blended 60/40."""
     fr = F.coalesce(F.col(financial), F.lit(0.5))
@@ -194,11 +216,11 @@ def decision_reasons(ctx: BatchContext) -> DataFrame:
         .join(ctx.quality.select("BATCH_ID", "STERILITY_FAIL_FLAG", "ENDOTOXIN_FAIL_FLAG"),
               "BATCH_ID", "left") \
         .join(ctx.overrides.select("BATCH_ID", "HAS_AUTO_BLOCK_RULE", "CRITICAL_CFR_REFERENCE",
-                                   "FDA_CRITICAL_VIOLATIONS"), "BATCH_ID", "left")
+                                   "FDA_CRITICAL_VIOLATIONS", "MAX_HOLD_DAYS"), "BATCH_ID", "left")
     text = D.decision_reason_text("STERILITY_FAIL_FLAG", "ENDOTOXIN_FAIL_FLAG",
                                   "HAS_AUTO_BLOCK_RULE", "CRITICAL_CFR_REFERENCE",
-                                  "FDA_CRITICAL_VIOLATIONS", "ML_ACTION", "FAILURE_PROBABILITY",
-                                  ctx.thresholds)
+                                  "FDA_CRITICAL_VIOLATIONS", "MAX_HOLD_DAYS", "ML_ACTION",
+                                  "FAILURE_PROBABILITY")
     return df.select("BATCH_ID", text.alias("AI_DECISION_REASON"))
 
 
@@ -243,21 +265,21 @@ def batch_fact(ctx: BatchContext) -> DataFrame:
         "*", *[D.risk_tag(n).alias(n) for n in D.RISK_TAG_RULES],
         fin.financial_risk_expr(on_time="_ON_TIME").alias("FINANCIAL_RISK_SCORE"),
         F.coalesce(F.col("_ON_TIME"), F.lit(100.0)).alias("ON_TIME_RATE_PCT")).drop("_ON_TIME")
-    return with_decision(scored, ctx.thresholds) \
+    return with_decision(scored) \
         .withColumn("OVERALL_RISK_SCORE", overall_risk_expr(financial="FINANCIAL_RISK_SCORE")) \
         .withColumns({"RISK_BAND": D.risk_band("FAILURE_PROBABILITY"),
                       "RELEASE_SCORE_BAND": D.score_band("RELEASE_SCORE"),
                       "OVERALL_RISK_BAND": D.overall_risk_band("OVERALL_RISK_SCORE")})
 
 
-def with_decision(rows: DataFrame, thresholds: D.Thresholds) -> DataFrame:
+def with_decision(rows: DataFrame) -> DataFrame:
     """Fact rows with the final decision that follows from ML_ACTION, its reasons and its money."""
     reason = D.override_reason("STERILITY_FAIL_FLAG", "ENDOTOXIN_FAIL_FLAG", "HAS_AUTO_BLOCK_RULE",
                                "FDA_CRITICAL_VIOLATIONS", "MAX_HOLD_DAYS", "ML_ACTION")
     narrative = D.decision_reason_text("STERILITY_FAIL_FLAG", "ENDOTOXIN_FAIL_FLAG",
                                        "HAS_AUTO_BLOCK_RULE", "CRITICAL_CFR_REFERENCE",
-                                       "FDA_CRITICAL_VIOLATIONS", "ML_ACTION", "FAILURE_PROBABILITY",
-                                       thresholds)
+                                       "FDA_CRITICAL_VIOLATIONS", "MAX_HOLD_DAYS", "ML_ACTION",
+                                       "FAILURE_PROBABILITY")
     money = D.pnl("FINAL_DECISION", "TOTAL_COMMITTED_REVENUE", "TOTAL_PENALTY_EXPOSURE",
                   "TOTAL_MATERIAL_COST", "TOTAL_ESTIMATED_PENALTY_USD")
     return rows.withColumns({"RULE_OVERRIDE_REASON": reason, "AI_DECISION_REASON": narrative}) \

@@ -1,5 +1,4 @@
-"""Batch-failure model: labels, stratified split, gradient-boosted trees with
-Spark ML, evaluation, scoring with the sterility hard rule, feature
+"""Batch-failure model: labels, stratified split, gradient-boosted trees, evaluation, scoring with the sterility hard rule, feature
 importances, and the linear risk-score labelling.
 
 Training rows are one per batch.  The split and the cross-validation folds
@@ -16,15 +15,14 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qualivault.functions.columns import clip, count_where, round_half_up, safe_div
 from qualivault.functions.decision import Thresholds, ml_action
+from qualivault.operators.boosting import TreeParams, Trees, fit_trees, load_trees, probability, save_trees
 from qualivault.operators.ranking import running_total
 from qualivault.plans.features import CATEGORICAL_FEATURES, MODEL_FEATURES, NUMERIC_FEATURES
 from qualivault.session import shared_folder
@@ -36,16 +34,25 @@ SPLIT_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
-class ModelParams:
-    trees: int = 400
-    max_depth: int = 6
-    learning_rate: float = 0.05
-    row_subsample: float = 0.8
-    feature_subsample: float = 0.8
-    seed: int = 42
+class ModelParams(TreeParams):
     test_fraction: float = 0.2
     folds: int = 5
-    rows_per_partition: int = 200_000
+
+
+@dataclass(frozen=True)
+class ReleaseModel:
+    """Preparation of the inputs (codes of texts, medians for missing numbers), and the trees."""
+
+    prepare: PipelineModel
+    trees: Trees
+
+    def save(self, path: str) -> None:
+        self.prepare.write().overwrite().save(f"{path}/prepare")
+        save_trees(SparkSession.active(), self.trees, f"{path}/trees")
+
+    @classmethod
+    def load(cls, path: str) -> ReleaseModel:
+        return cls(PipelineModel.load(f"{path}/prepare"), load_trees(SparkSession.active(), f"{path}/trees"))
 
 
 # --------------------------------------------------------------------------
@@ -106,7 +113,7 @@ def stratified_split(df: DataFrame, params: ModelParams) -> tuple[DataFrame, dic
 
 
 # --------------------------------------------------------------------------
-# pipeline
+# model
 # --------------------------------------------------------------------------
 
 def model_frame(df: DataFrame) -> DataFrame:
@@ -123,8 +130,11 @@ def _encoders(train: DataFrame) -> PipelineModel:
     return Pipeline(stages=indexers).fit(train)
 
 
-def fit_release_model(train: DataFrame, params: ModelParams, weight: float) -> PipelineModel:
-    """Ordinal codes (unseen -> -1), median imputation, and the boosted trees."""
+INPUTS = [*(f"{c}__CODE" for c in CATEGORICAL_FEATURES), *(f"{c}__IMP" for c in NUMERIC_FEATURES)]
+
+
+def fit_release_model(train: DataFrame, params: ModelParams, weight: float) -> ReleaseModel:
+    """Ordinal codes (unseen -> -1), median imputation, and the boosted trees; ``weight`` is that of a failure."""
     enc = _encoders(train)
     sizes = {s.getOutputCol(): len(s.labels) for s in enc.stages}
     recode = ", ".join(
@@ -133,41 +143,31 @@ def fit_release_model(train: DataFrame, params: ModelParams, weight: float) -> P
     to_codes = SQLTransformer(statement=f"SELECT *, {recode} FROM __THIS__")
     imputer = Imputer(strategy="median", inputCols=NUMERIC_FEATURES,
                       outputCols=[f"{c}__IMP" for c in NUMERIC_FEATURES])
-    assembler = VectorAssembler(
-        inputCols=[f"{c}__CODE" for c in CATEGORICAL_FEATURES] + [f"{c}__IMP" for c in NUMERIC_FEATURES],
-        outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol=LABEL, featuresCol="features", weightCol="_WEIGHT",
-                        maxIter=params.trees, maxDepth=params.max_depth,
-                        stepSize=params.learning_rate, subsamplingRate=params.row_subsample,
-                        featureSubsetStrategy=str(params.feature_subsample), seed=params.seed)
-    weighted = enc.transform(
-        train.withColumn("_WEIGHT", F.when(F.col(LABEL) == 1, F.lit(weight)).otherwise(1.0))
-        .withColumn(LABEL, F.col(LABEL).cast("double")))
-    prepare = Pipeline(stages=[to_codes, imputer, assembler]).fit(weighted)
-    # every level of every tree is a job whose tasks carry the plan of their input;
-    # checkpointed rows have next to none
-    shared_folder(train.sparkSession)
-    vectors = prepare.transform(weighted).select("features", LABEL, "_WEIGHT").checkpoint()
-    return PipelineModel(stages=[*enc.stages, *prepare.stages, gbt.fit(vectors)])
-
-
-def failure_probability(model: PipelineModel, df: DataFrame) -> DataFrame:
+    encoded = enc.transform(train.withColumn("_WEIGHT", F.when(F.col(LABEL) == 1, F.lit(weight)).otherwise(1.0)))
+    prepare = Pipeline(stages=[to_codes, imputer]).fit(encoded)
+    rows = prepare.transform(encoded).select("BATCH_ID", *INPUTS, LABEL, "_WEIGHT").persist()
+    trees = fit_trees(rows, INPUTS, LABEL, "_WEIGHT", "BATCH_ID", params)
+    rows.unpersist()
+    return ReleaseModel(PipelineModel(stages=[*enc.stages, *prepare.stages]), trees)
+
+
+def failure_probability(model: ReleaseModel, df: DataFrame) -> DataFrame:
     """Append _P_MODEL, the model's positive-class probability."""
-    scored = model.transform(model_frame(df))
-    return scored.withColumn("_P_MODEL", vector_to_array(F.col("probability"))[1])
+    prepared = model.prepare.transform(model_frame(df))
+    return prepared.withColumn("_P_MODEL", probability(model.trees, INPUTS)).drop(*INPUTS)
+
+
+def area_under_roc(scored: DataFrame) -> float:
+    """Share of pairs of a failed and a released batch that _P_MODEL ranks rightly, equal ones counting half."""
+    return float(BinaryClassificationEvaluator(labelCol=LABEL, rawPredictionCol="_P_MODEL", metricName="areaUnderROC", numBins=0).evaluate(scored))
 
 
-def auc(model: PipelineModel, df: DataFrame) -> float:
-    scored = failure_probability(model, df).withColumn(LABEL, F.col(LABEL).cast("double"))
-    ev = BinaryClassificationEvaluator(labelCol=LABEL, rawPredictionCol="_P_MODEL",
-                                       metricName="areaUnderROC")
-    return float(ev.evaluate(scored))
+def auc(model: ReleaseModel, df: DataFrame) -> float:
+    return area_under_roc(failure_probability(model, df).withColumn(LABEL, F.col(LABEL).cast("double")))
 
 
-def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
-    gbt = model.stages[-1]
-    values = gbt.featureImportances.toArray().tolist()
-    return list(zip(MODEL_FEATURES, values))
+def feature_importances(model: ReleaseModel) -> list[tuple[str, float]]:
+    return list(zip(MODEL_FEATURES, model.trees.importances(len(MODEL_FEATURES)).tolist()))
 
 
 # --------------------------------------------------------------------------
@@ -182,10 +182,9 @@ def _prepared(ml_input: DataFrame, current: DataFrame, params: ModelParams):
     rows = training_rows(ml_input, current)
     split, info = stratified_split(rows, params)
     n = sum(info["classes"].values())
-    parts = max(1, math.ceil(n / params.rows_per_partition))
     pos = info["classes"].get(1, 0)
     neg = info["classes"].get(0, 0)
-    return split.coalesce(parts), info, n, pos, neg, neg / max(pos, 1)
+    return split, info, n, pos, neg, neg / max(pos, 1)
 
 
 def _fold_auc(train: DataFrame, fold: int, model_dir: str, params: ModelParams, weight: float) -> float:
@@ -201,12 +200,12 @@ def _fold_auc(train: DataFrame, fold: int, model_dir: str, params: ModelParams,
 
 def train_release_model(spark: SparkSession, ml_input: DataFrame, current: DataFrame,
                         model_dir: str, params: ModelParams = ModelParams(),
-                        cross_validate: bool = True) -> tuple[DataFrame, PipelineModel]:
+                        cross_validate: bool = True) -> tuple[DataFrame, ReleaseModel]:
     """Train on the stratified 80%, evaluate on the 20%, save model, importances and
     metadata; with ``cross_validate`` also run the stratified folds of the 80%.
 
-    The final fit and the fold fits run concurrently (each is a sequence of
-    small distributed jobs), and each is saved as it ends.  ``model_dir`` belongs
+    The final fit and the fold fits run concurrently, each on a task of its own, and
+    each is saved as it ends.  ``model_dir`` belongs
     to one set of rows and parameters.  Returns the one-row metrics frame and the model.
     """
     split, info, n, pos, neg, weight = _prepared(ml_input, current, params)
@@ -219,7 +218,7 @@ def train_release_model(spark: SparkSession, ml_input: DataFrame, current: DataF
         train_rows = n - sum(info["test"].values())
         metrics = {"TRAIN_ROWS": train_rows, "TEST_ROWS": n - train_rows, "POSITIVES": pos,
                    "NEGATIVES": neg, "TEST_AUC": auc(model, split.where(F.col("TEST"))), **_cv_summary([])}
-        model.write().overwrite().save(f"{model_dir}/model")
+        model.save(f"{model_dir}/model")
         ranked = sorted(feature_importances(model), key=lambda kv: (-kv[1], kv[0]))
         spark.createDataFrame([(i + 1, name, float(v)) for i, (name, v) in enumerate(ranked)],
                               "RANK_NO int, FEATURE_NAME string, IMPORTANCE double") \
@@ -286,15 +285,15 @@ def saved_metrics(spark: SparkSession, model_dir: str) -> dict | None:
     return meta
 
 
-def load_model(model_dir: str) -> PipelineModel:
-    return PipelineModel.load(f"{model_dir}/model")
+def load_model(model_dir: str) -> ReleaseModel:
+    return ReleaseModel.load(f"{model_dir}/model")
 
 
 def importances_top(spark: SparkSession, model_dir: str, n: int = 15) -> DataFrame:
     return spark.read.parquet(f"{model_dir}/importances").where(F.col("RANK_NO") <= n)
 
 
-def classification_report(ml_input: DataFrame, current: DataFrame, model: PipelineModel,
+def classification_report(ml_input: DataFrame, current: DataFrame, model: ReleaseModel,
                           params: ModelParams = ModelParams()) -> DataFrame:
     """Precision, recall and F1 per class over the batches that training held out.
 
@@ -317,11 +316,42 @@ def classification_report(ml_input: DataFrame, current: DataFrame, model: Pipeli
         share(2 * F.col("CORRECT"), F.col("PREDICTED") + F.col("SUPPORT")).alias("F1"), share("_RIGHT", "_ALL").alias("ACCURACY"))
 
 
+def backtest(ml_input: DataFrame, current: DataFrame, params: ModelParams = ModelParams()) -> DataFrame:
+    """How well a model of all earlier half-years ranks the failures of each half-year.
+
+    Half-years begin in January and July, by the batches' start; the first is only
+    learned from.  Their models are fitted side by side.
+    """
+    start = F.trunc("START_TIME", "year")
+    begin = F.when(F.month("START_TIME") >= 7, F.add_months(start, 6)).otherwise(start)
+    rows = training_rows(ml_input, current).join(current.select("BATCH_ID", begin.alias("PERIOD_START")), "BATCH_ID").where("PERIOD_START is not null").persist()
+    counts = {r.PERIOD_START: (r.N, r.FAILED) for r in rows.groupBy("PERIOD_START").agg(F.count(F.lit(1)).alias("N"), F.sum(LABEL).alias("FAILED")).collect()}
+
+    def period(begins) -> tuple:
+        earlier = [v for k, v in counts.items() if k < begins]
+        n, failed = map(sum, zip(*earlier))
+        tested, test_failed = counts[begins]
+        mean = area = None
+        if 0 < failed < n:
+            model = fit_release_model(rows.where(F.col("PERIOD_START") < begins), params, (n - failed) / failed)
+            scored = failure_probability(model, rows.where(F.col("PERIOD_START") == begins)).select(F.col(LABEL).cast("double").alias(LABEL), "_P_MODEL").persist()
+            mean = scored.agg(F.avg("_P_MODEL")).first()[0]
+            area = area_under_roc(scored) if 0 < test_failed < tested else None
+            scored.unpersist()
+        return begins, n, tested, test_failed, mean, area
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        found = list(pool.map(period, sorted(counts)[1:]))
+    rows.unpersist()
+    return ml_input.sparkSession.createDataFrame(
+        found, "PERIOD_START date, TRAIN_BATCHES long, TEST_BATCHES long, TEST_FAILED long, MEAN_PROBABILITY double, AUC double")
+
+
 # --------------------------------------------------------------------------
 # scoring
 # --------------------------------------------------------------------------
 
-def score_batches(ml_input: DataFrame, model: PipelineModel,
+def score_batches(ml_input: DataFrame, model: ReleaseModel,
                   thresholds: Thresholds = Thresholds(), key: str = "BATCH_ID") -> DataFrame:
     """Failure probability per row with the sterility hard rule, and the model's action."""
     scored = failure_probability(model, ml_input)

@@ -10,23 +10,21 @@ from __future__ import annotations
 import hashlib
 import threading
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from qualivault.plans.model import (ModelParams, cross_validate_saved, load_model, saved_metrics,
+from qualivault.plans.model import (ModelParams, ReleaseModel, cross_validate_saved, load_model, saved_metrics,
                                     train_release_model)
 from qualivault.session import shared_folder
-from qualivault.sources import fs
-from qualivault.sources.feeds import Feeds, table_path
+from qualivault.sources.feeds import Feeds
 
 TRAINING_FEEDS = ["batch_master", "lab_tests", "sensor_readings", "deviations"]
 
 _LOCK = threading.Lock()
-_LOADED: dict[str, PipelineModel] = {}
+_LOADED: dict[str, ReleaseModel] = {}
 
 
 def model_dir_for(spark: SparkSession, feeds: Feeds, params: ModelParams) -> str:
-    sig = "\n".join(fs.signature(spark, table_path(feeds.folder, n)) for n in TRAINING_FEEDS)
+    sig = "\n".join(map(feeds.signature, TRAINING_FEEDS))
     digest = hashlib.sha256((sig + repr(params)).encode("utf-8")).hexdigest()[:24]
     return f"{shared_folder(spark)}/qualivault/models/{digest}"
 
@@ -53,13 +51,13 @@ def ensure_trained(spark: SparkSession, feeds: Feeds, params: ModelParams = Mode
         return model_dir
 
 
-def remember(model_dir: str, model: PipelineModel) -> None:
+def remember(model_dir: str, model: ReleaseModel) -> None:
     """Keep a model just trained into ``model_dir`` for reuse in this process."""
     with _LOCK:
         _LOADED[model_dir] = model
 
 
-def release_model(spark: SparkSession, feeds: Feeds, params: ModelParams = ModelParams()) -> PipelineModel:
+def release_model(spark: SparkSession, feeds: Feeds, params: ModelParams = ModelParams()) -> ReleaseModel:
     model_dir = ensure_trained(spark, feeds, params)
     with _LOCK:
         if model_dir not in _LOADED:

@@ -1,5 +1,5 @@
-"""Layer builds and the full refresh: land raw feeds, load the vault, rebuild
-the feature and gold layers, with a run log and health summary.
+"""Layer builds and the full refresh: load the vault, rebuild the feature and gold
+layers, with a run log and health summary.
 
 Each layer is a sequence of Spark jobs writing Parquet under one warehouse
 root.  The run log gets a STARTED row before a layer and a COMPLETED or
@@ -12,97 +12,30 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qualivault.functions.columns import count_where
-from qualivault.functions.decision import Thresholds, ml_action
+from qualivault.functions.decision import ml_action
 from qualivault.plans import config
-from qualivault.plans.checks import row_hash_filled
 from qualivault.plans.gold import BatchContext, with_decision
-from qualivault.plans.model import load_model
+from qualivault.plans.landing import RAW, LandedFeeds, ingest_raw_feeds, raw_feeds
+from qualivault.plans.model import ReleaseModel, load_model
+from qualivault.plans.sensor_totals import stored_sensor_features
 from qualivault.plans.silver import SILVER, VAULT_NAMES, load_vault
 from qualivault.plans.views import numbered
 from qualivault.plans.warehouse import Warehouse, new_id
-from qualivault.sources import ingest
+from qualivault.sources import fs
 from qualivault.sources.feeds import FEED_SPECS, Feeds
 
-RAW, FEATURE, GOLD = "RAW", "FEATURE", "GOLD"
+FEATURE, GOLD = "FEATURE", "GOLD"
 
-# Frames of a batch context, and the feature tables that store them.
+# Frames of a batch context, and the tables that store them.
 FEATURE_FRAMES = {"quality": "FEAT_BATCH_QUALITY_FEATURES", "ml_input": "FEAT_ML_INPUT",
                   "violations": "FEAT_FDA_RULE_VIOLATIONS", "financial": "FEAT_FINANCIAL_FEATURES",
                   "enhanced": "FEAT_ML_ENHANCED"}
+GOLD_FRAMES = {"predictions": "ML_PREDICTIONS", "overrides": "RULE_ENGINE_OVERRIDES", "fact": "BATCH_FACT"}
 FEATURE_TABLES = list(FEATURE_FRAMES.values())
-GOLD_TABLES = ["ML_PREDICTIONS", "RULE_ENGINE_OVERRIDES", "BATCH_FACT"]
-
-
-# ------------------------------------------------------------------ raw landing
-
-def land_delivery(wh: Warehouse, parts_of: Callable[[str], list[DataFrame]]) -> DataFrame:
-    """Land what a delivery adds to the typed raw tables; counts per feed.
-
-    ``parts_of`` gives the delivered frames of a feed.  Files that an earlier load
-    took in are read but not landed again.
-    """
-    rows = []
-    for name, spec in FEED_SPECS.items():
-        parts, before = parts_of(name), wh.current_version(RAW, name)
-        earlier = ingest.landed_rows(wh.spark, spec, *before) if before else None
-        target = wh.next_version(RAW, name, more=bool(before))
-        rows.append((name, sum(p.count() for p in parts), *ingest.land(parts, spec, target, earlier)))
-    return wh.spark.createDataFrame(
-        rows, "FEED string, ROWS_READ bigint, ROWS_LOADED bigint, ROWS_REJECTED bigint, ROWS_DEFAULTED bigint")
-
-
-def ingest_raw_feeds(sources: Feeds, wh: Warehouse) -> DataFrame:
-    """Land the nine delivered feeds as typed raw tables; counts per feed."""
-    return land_delivery(wh, lambda name: [sources.table(name)]).drop("ROWS_DEFAULTED")
-
-
-def raw_feeds(wh: Warehouse) -> Feeds:
-    """The landed typed raw tables as feeds."""
-    def reader(name: str) -> DataFrame:
-        paths = wh.current_version(RAW, name)
-        if not paths:
-            raise FileNotFoundError(f"feed {name} has not been landed in {wh.root}")
-        return ingest.loaded_rows(wh.spark, FEED_SPECS[name], *paths)
-    return Feeds(wh.spark, wh.path(RAW, ""), reader)
-
-
-def fill_row_hashes(sources: Feeds, wh: Warehouse) -> None:
-    """Rewrite the landed batch records with missing row hashes filled; landed first if there are none."""
-    name, spec = "batch_master", FEED_SPECS["batch_master"]
-    if not wh.current_version(RAW, name):
-        ingest.land([sources.table(name)], spec, wh.next_version(RAW, name))
-    filled = row_hash_filled(ingest.landed_rows(wh.spark, spec, *wh.current_version(RAW, name)))
-    rows = filled.withColumn("_ROW_HASH", F.col("_ROW_HASH_FILLED")).drop("_ROW_HASH_FILLED", "WAS_FILLED")
-    ingest.write_landed(rows, wh.next_version(RAW, name))
-
-
-BATCH_FEEDS = ["batch_master", "sensor_readings", "lab_tests", "deviations", "material_purchases", "batch_fulfillment"]
-
-
-def replace_batch_records(corrected: Feeds, wh: Warehouse, pattern: str) -> DataFrame:
-    """Replace the raw records of the batches whose id is LIKE ``pattern`` by corrected ones.
-
-    All other rows stay as they are, and so does the audit trail.  Each table gets a
-    new version, so a stopped run can simply be run again.  Returns counts per feed.
-    """
-    rows = []
-    matches = F.coalesce(F.col("BATCH_ID").like(pattern), F.lit(False))
-    loaded = F.col("LANDING") == ingest.LOADED
-    for name in BATCH_FEEDS:
-        spec, target = FEED_SPECS[name], wh.next_version(RAW, name)
-        stored = ingest.landed_rows(wh.spark, spec, *wh.current_version(RAW, name))
-        before, deleted = stored.agg(count_where(loaded), count_where(loaded & matches)).first()
-        new = ingest.typed_landing(corrected.table(name), spec).where(matches)
-        ingest.write_landed(stored.where(~(loaded & matches)).unionByName(new), target)
-        after, matching = ingest.loaded_rows(wh.spark, spec, target).agg(F.count(F.lit(1)), count_where(matches)).first()
-        rows.append((name, before, deleted, matching, after))
-    return wh.spark.createDataFrame(
-        rows, "FEED string, ROWS_BEFORE bigint, ROWS_DELETED bigint, ROWS_RELOADED bigint, ROWS_AFTER bigint")
+GOLD_TABLES = list(GOLD_FRAMES.values())
 
 
 # ------------------------------------------------------------------ layers
@@ -112,36 +45,40 @@ def build_silver(feeds: Feeds, wh: Warehouse, as_of: datetime | None = None,
     return load_vault(feeds, wh, as_of=as_of, stop_after=stop_after)
 
 
-def build_features(feeds: Feeds, wh: Warehouse) -> list[tuple[str, int]]:
-    """Write the feature tables in order; the later ones are built from those stored before."""
-    ctx, counts = BatchContext(feeds), []
-    for attr, name in FEATURE_FRAMES.items():
-        counts.append((name, wh.replace(FEATURE, name, getattr(ctx, attr))))
-        ctx.__dict__[attr] = wh.read(FEATURE, name)
+def _replace_all(ctx: BatchContext, wh: Warehouse, layer: str, frames: dict[str, str]) -> list[tuple[str, int]]:
+    """Replace a layer's tables together; each is built from those written before it."""
+    counts = []
+    with wh.change() as change:
+        for attr, name in frames.items():
+            counts.append((name, change.replace(layer, name, getattr(ctx, attr), key="BATCH_ID")))
+            ctx.__dict__[attr] = change.read(layer, name)
     return counts
 
 
-def feature_context(feeds: Feeds, wh: Warehouse, model: PipelineModel | None = None,
-                    thresholds: Thresholds = Thresholds()) -> BatchContext:
-    """A context whose feature frames are the stored feature tables."""
-    ctx = BatchContext(feeds, model=model, thresholds=thresholds)
-    for attr, table in FEATURE_FRAMES.items():
-        df = wh.read(FEATURE, table)
+def build_features(feeds: Feeds, wh: Warehouse) -> list[tuple[str, int]]:
+    """Replace the five feature tables."""
+    sensors = stored_sensor_features(feeds, wh) if isinstance(feeds, LandedFeeds) else None
+    return _replace_all(BatchContext(feeds, sensors=sensors), wh, FEATURE, FEATURE_FRAMES)
+
+
+def stored_context(feeds: Feeds, wh: Warehouse, frames: dict[str, tuple[str, str]], model: ReleaseModel | None = None) -> BatchContext:
+    """A context that reads the given frames from the tables that store them."""
+    ctx = BatchContext(feeds, model=model, thresholds=config.thresholds(wh))
+    for attr, (layer, table) in frames.items():
+        df = wh.read(layer, table)
         if df is None:
-            raise FileNotFoundError(f"feature table {table} is missing; build the feature layer")
+            raise FileNotFoundError(f"{layer} table {table} is missing in {wh.root}; run a refresh")
         ctx.__dict__[attr] = df
     return ctx
 
 
-def build_gold(feeds: Feeds, wh: Warehouse, model: PipelineModel,
-               thresholds: Thresholds = Thresholds()) -> list[tuple[str, int]]:
-    ctx = feature_context(feeds, wh, model, thresholds)
-    out = [("ML_PREDICTIONS", wh.replace(GOLD, "ML_PREDICTIONS", ctx.predictions))]
-    ctx.__dict__["predictions"] = wh.read(GOLD, "ML_PREDICTIONS")
-    out.append(("RULE_ENGINE_OVERRIDES", wh.replace(GOLD, "RULE_ENGINE_OVERRIDES", ctx.overrides)))
-    ctx.__dict__["overrides"] = wh.read(GOLD, "RULE_ENGINE_OVERRIDES")
-    out.append(("BATCH_FACT", wh.replace(GOLD, "BATCH_FACT", ctx.fact)))
-    return out
+STORED_FEATURES = {attr: (FEATURE, table) for attr, table in FEATURE_FRAMES.items()}
+STORED = STORED_FEATURES | {attr: (GOLD, table) for attr, table in GOLD_FRAMES.items()}
+
+
+def build_gold(feeds: Feeds, wh: Warehouse, model: ReleaseModel) -> list[tuple[str, int]]:
+    """Replace predictions, overrides and the batch fact, from the stored feature tables and limits."""
+    return _replace_all(stored_context(feeds, wh, STORED_FEATURES, model), wh, GOLD, GOLD_FRAMES)
 
 
 # ------------------------------------------------------------------ full refresh
@@ -172,7 +109,7 @@ def run_full_refresh(feeds: Feeds, wh: Warehouse, model_dir: str) -> DataFrame:
     run_id = new_id()
     steps = [("SILVER", lambda: build_silver(feeds, wh)),
              ("FEATURE", lambda: build_features(feeds, wh)),
-             ("GOLD", lambda: build_gold(feeds, wh, load_model(model_dir), config.thresholds(wh)))]
+             ("GOLD", lambda: build_gold(feeds, wh, load_model(model_dir)))]
     result = "SUCCESS"
     for i, (layer, work) in enumerate(steps):
         try:
@@ -194,15 +131,16 @@ def table_counts(wh: Warehouse) -> list[tuple[str, str, int]]:
             *((GOLD, name, wh.count(GOLD, name, appended=False)) for name in GOLD_TABLES)]
 
 
-def refresh_with_deliveries(wh: Warehouse, deliveries: Sequence[Feeds], model_dir: str) -> DataFrame:
+def refresh_with_deliveries(wh: Warehouse, deliveries: Sequence[Feeds], trained: Callable[[Feeds], str]) -> DataFrame:
     """Land and refresh with one delivery after the other, in the same warehouse.
 
-    Returns every table's rows after the first delivery and after the last.
+    ``trained`` gives the folder of a model for all that has been landed.  Returns every table's rows after the first delivery and after the last.
     """
     counts = []
     for delivery in deliveries:
         ingest_raw_feeds(delivery, wh)
-        last = run_full_refresh(raw_feeds(wh), wh, model_dir).orderBy(F.col("STEP_NO").desc()).first()
+        raw = raw_feeds(wh)
+        last = run_full_refresh(raw, wh, trained(raw)).orderBy(F.col("STEP_NO").desc()).first()
         if last.RUN_RESULT != "SUCCESS":
             raise RuntimeError(f"refresh of {wh.root} ended with {last.RUN_RESULT}: {last.ERROR_MESSAGE}")
         counts.append(table_counts(wh))
@@ -219,9 +157,10 @@ def change_release_threshold(wh: Warehouse, release: float) -> DataFrame:
     config.set_value(wh, config.RELEASE, str(release))
     limits = config.thresholds(wh)
     predictions, old = wh.read(GOLD, "ML_PREDICTIONS"), wh.read(GOLD, "BATCH_FACT")
-    wh.replace(GOLD, "ML_PREDICTIONS", predictions.withColumn("ML_ACTION", ml_action("FAILURE_PROBABILITY", limits)))
-    wh.replace(GOLD, "BATCH_FACT", with_decision(
-        old.withColumn("ML_ACTION", ml_action("FAILURE_PROBABILITY", limits)), limits))
+    action = ml_action("FAILURE_PROBABILITY", limits)
+    with wh.change() as change:
+        change.replace(GOLD, "ML_PREDICTIONS", predictions.withColumn("ML_ACTION", action), key="BATCH_ID")
+        change.replace(GOLD, "BATCH_FACT", with_decision(old.withColumn("ML_ACTION", action)), key="BATCH_ID")
     new = wh.read(GOLD, "BATCH_FACT").select(
         "BATCH_ID", F.col("FINAL_DECISION").alias("NEW_DECISION"), F.col("FINAL_PROFIT").alias("NEW_PROFIT"))
     return old.join(new, "BATCH_ID").select(
@@ -261,5 +200,24 @@ def run_log_failures(wh: Warehouse, n: int = 5) -> DataFrame:
     return out.select("ROW_NO", "RUN_ID", "LAYER", "ERROR_MESSAGE", "STARTED_AT")
 
 
-def new_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, f"{root.rstrip('/')}/{new_id()}")
+# ------------------------------------------------------------------ space
+
+def remove_old_versions(wh: Warehouse, keep_hours: float = 0) -> DataFrame:
+    """Delete contents that newer ones replaced more than ``keep_hours`` ago; rows and bytes per table, before and after.
+
+    Readers that started earlier can finish if they take no longer.  Only folders that
+    this process wrote are deleted; bytes that others left stay visible in the result.
+    Logs, settings and models are not touched.
+    """
+    tables = [*((RAW, name) for name in FEED_SPECS), *((SILVER, name) for name in VAULT_NAMES),
+              *((FEATURE, name) for name in FEATURE_TABLES), *((GOLD, name) for name in GOLD_TABLES)]
+
+    def sizes() -> list[tuple[int, int]]:
+        rows = {name: n for _, name, n in table_counts(wh)}
+        return [(rows[name], fs.stored_bytes(wh.spark, wh.path(layer, name))) for layer, name in tables]
+
+    before = sizes()
+    for layer, name in tables:
+        wh.remove_replaced(layer, name, keep_hours)
+    counts = [(*table, rows, after, size, left) for table, (rows, size), (after, left) in zip(tables, before, sizes())]
+    return wh.spark.createDataFrame(counts, "LAYER string, TABLE_NAME string, ROWS_BEFORE long, ROWS_AFTER long, BYTES_BEFORE long, BYTES_AFTER long")

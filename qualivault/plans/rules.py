@@ -117,8 +117,11 @@ def rule_overrides_from(violations: DataFrame) -> DataFrame:
 SILVER_DEFAULT_HOURS = 1
 
 
-def silver_rule_links(feeds: Feeds) -> DataFrame:
-    """Batches linked to the rules their raw lab, sensor and deviation records trigger."""
+def silver_rule_links(feeds: Feeds, sensor_links: DataFrame | None = None) -> DataFrame:
+    """Batches linked to the rules their raw lab, sensor and deviation records trigger.
+
+    ``sensor_links`` has each batch's sensors once; without it they come from the readings.
+    """
     cur = current_batch_rows(feeds).select(
         "BATCH_ID", "PRODUCT_TYPE",
         duration_hours("START_TIME", "END_TIME", SILVER_DEFAULT_HOURS).alias("_H"))
@@ -129,8 +132,10 @@ def silver_rule_links(feeds: Feeds) -> DataFrame:
             F.max(failed & (F.col("TEST_NAME") == "Endotoxin Test")).alias("_E"))
     tests = per_test.groupBy("BATCH_ID").agg(count_where(F.col("_F")).alias("_F"),
                                              count_where(F.col("_E")).alias("_E"))
-    sensors = feeds.sensor_readings.where(F.col("BATCH_ID").isNotNull()) \
-        .groupBy("BATCH_ID").agg(F.count_distinct("SENSOR_ID").alias("_S"))
+    if sensor_links is None:
+        sensor_links = feeds.sensor_readings.where("BATCH_ID is not null and SENSOR_ID is not null") \
+            .select("BATCH_ID", "SENSOR_ID").distinct()
+    sensors = sensor_links.groupBy("BATCH_ID").agg(F.count(F.lit(1)).alias("_S"))
     per_dev = feeds.deviations.where(F.col("BATCH_ID").isNotNull()) \
         .groupBy("BATCH_ID", "DEVIATION_ID").agg(F.max(F.col("SEVERITY") == "Critical").alias("_C"))
     devs = per_dev.groupBy("BATCH_ID").agg(count_where(F.col("_C")).alias("_C"),

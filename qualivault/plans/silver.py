@@ -5,6 +5,10 @@ then the rule link) with the function that proposes its candidate rows and
 the columns that identify a stored row.  ``load_vault`` appends to each object
 only the candidates it does not hold yet, so a load can be stopped after any
 object and simply run again.
+
+Each object remembers the last part of its feeds that it has read.  From a
+warehouse's own raw tables it then reads later parts only, and nothing if there
+are none.
 """
 
 from __future__ import annotations
@@ -19,8 +23,10 @@ from pyspark.sql import functions as F
 from qualivault.functions.columns import sha256_hex
 from qualivault.operators import vault as V
 from qualivault.plans.features import NO_BATCH
+from qualivault.plans.landing import LandedFeeds
 from qualivault.plans.rules import silver_rule_links
 from qualivault.plans.warehouse import Warehouse, utc_now
+from qualivault.sources import fs
 from qualivault.sources.feeds import Feeds
 
 SILVER = "SILVER"
@@ -31,6 +37,7 @@ class VaultObject:
     name: str
     build: Callable[[Feeds, DataFrame | None, datetime], DataFrame]
     keys: tuple[str, ...]
+    feeds: tuple[str, ...]
 
 
 def _hub(feed, key, hash_name, source):
@@ -119,8 +126,8 @@ def _sat_sensor(feeds, existing, as_of):
                             ["SENSOR_TYPE", "LOCATION"], "IOT::sensor_readings")
 
 
-def _rule_link(feeds, existing, as_of):
-    links = silver_rule_links(feeds)
+def _rule_link(feeds, existing, as_of, sensor_links=None):
+    links = silver_rule_links(feeds, sensor_links)
     return links.select("HK_LINK", sha256_hex("BATCH_ID").alias("HK_BATCH"),
                         sha256_hex("PENALTY_RULE_ID").alias("HK_FDA_RULE"), "BATCH_ID",
                         "PENALTY_RULE_ID", F.lit(as_of).cast("timestamp_ntz").alias("LOAD_DATE"),
@@ -128,69 +135,70 @@ def _rule_link(feeds, existing, as_of):
 
 
 VAULT_OBJECTS: list[VaultObject] = [
-    VaultObject("HUB_BATCH", _hub_batch, ("HK_BATCH",)),
+    VaultObject("HUB_BATCH", _hub_batch, ("HK_BATCH",), ("batch_master",)),
     VaultObject("HUB_PRODUCT", _hub("batch_master", "PRODUCT_ID", "HK_PRODUCT", "MES::batch_master"),
-                ("HK_PRODUCT",)),
+                ("HK_PRODUCT",), ("batch_master",)),
     VaultObject("HUB_CUSTOMER", _hub("customer_agreements", "CUSTOMER_ID", "HK_CUSTOMER",
-                                     "CRM::customer_agreements"), ("HK_CUSTOMER",)),
+                                     "CRM::customer_agreements"), ("HK_CUSTOMER",), ("customer_agreements",)),
     VaultObject("HUB_AGREEMENT", _hub("customer_agreements", "AGREEMENT_ID", "HK_AGREEMENT",
-                                      "CRM::customer_agreements"), ("HK_AGREEMENT",)),
+                                      "CRM::customer_agreements"), ("HK_AGREEMENT",), ("customer_agreements",)),
     VaultObject("HUB_SENSOR", _hub("sensor_readings", "SENSOR_ID", "HK_SENSOR",
-                                   "IOT::sensor_readings"), ("HK_SENSOR",)),
+                                   "IOT::sensor_readings"), ("HK_SENSOR",), ("sensor_readings",)),
     VaultObject("HUB_LAB_TEST", _hub("lab_tests", "TEST_ID", "HK_LAB_TEST", "LIMS::lab_tests"),
-                ("HK_LAB_TEST",)),
+                ("HK_LAB_TEST",), ("lab_tests",)),
     VaultObject("HUB_DEVIATION", _hub("deviations", "DEVIATION_ID", "HK_DEVIATION",
-                                      "QMS::deviations"), ("HK_DEVIATION",)),
+                                      "QMS::deviations"), ("HK_DEVIATION",), ("deviations",)),
     VaultObject("HUB_FDA_RULE", _hub("penalty_rules", "PENALTY_RULE_ID", "HK_FDA_RULE",
-                                     "FDA::penalty_rules"), ("HK_FDA_RULE",)),
-    VaultObject("SAT_BATCH", _sat_batch, ("HK_BATCH", "LOAD_DATE", "UPDATED_AT")),
-    VaultObject("SAT_PRODUCT", _sat_product, ("HK_PRODUCT", "PRODUCT_NAME", "PRODUCT_TYPE")),
+                                     "FDA::penalty_rules"), ("HK_FDA_RULE",), ("penalty_rules",)),
+    VaultObject("SAT_BATCH", _sat_batch, ("HK_BATCH", "LOAD_DATE", "UPDATED_AT"), ("batch_master",)),
+    VaultObject("SAT_PRODUCT", _sat_product, ("HK_PRODUCT", "PRODUCT_NAME", "PRODUCT_TYPE"), ("batch_master",)),
     VaultObject("SAT_CUSTOMER", _sat_customer,
-                ("HK_CUSTOMER", "CUSTOMER_NAME", "CUSTOMER_TYPE", "REGULATORY_MARKET")),
+                ("HK_CUSTOMER", "CUSTOMER_NAME", "CUSTOMER_TYPE", "REGULATORY_MARKET"), ("customer_agreements",)),
     VaultObject("SAT_AGREEMENT", _sat_by_load(
         "customer_agreements", "AGREEMENT_ID", "HK_AGREEMENT",
         ["CUSTOMER_ID", "PRODUCT_ID", "AGREED_QTY", "UNIT_PRICE", "TOTAL_VALUE",
          "PENALTY_PCT_PER_DAY", "MAX_PENALTY_PCT", "STATUS", "CONTRACT_START_DATE",
-         "CONTRACT_END_DATE"], "CRM::customer_agreements"), ("HK_AGREEMENT", "LOAD_DATE")),
-    VaultObject("SAT_BATCH_FULFILLMENT", _sat_fulfillment, ("FULFILLMENT_ID", "LOAD_DATE")),
-    VaultObject("SAT_MATERIAL_COST", _sat_material, ("MATERIAL_ID", "LOAD_DATE")),
+         "CONTRACT_END_DATE"], "CRM::customer_agreements"), ("HK_AGREEMENT", "LOAD_DATE"), ("customer_agreements",)),
+    VaultObject("SAT_BATCH_FULFILLMENT", _sat_fulfillment, ("FULFILLMENT_ID", "LOAD_DATE"), ("batch_fulfillment",)),
+    VaultObject("SAT_MATERIAL_COST", _sat_material, ("MATERIAL_ID", "LOAD_DATE"), ("material_purchases",)),
     VaultObject("SAT_FDA_RULE", _sat_by_load(
         "penalty_rules", "PENALTY_RULE_ID", "HK_FDA_RULE",
         ["CFR_REFERENCE", "VIOLATION_TYPE", "VIOLATION_CATEGORY", "APPLICABLE_PRODUCT_TYPE",
          "MIN_PENALTY_USD", "MAX_PENALTY_USD", "AUTO_BLOCK_RELEASE", "MANDATORY_CAPA",
-         "REGULATORY_HOLD_DAYS", "IS_ACTIVE"], "FDA::penalty_rules"), ("HK_FDA_RULE", "LOAD_DATE")),
-    VaultObject("SAT_SENSOR", _sat_sensor, ("HK_SENSOR", "SENSOR_TYPE", "LOCATION")),
+         "REGULATORY_HOLD_DAYS", "IS_ACTIVE"], "FDA::penalty_rules"), ("HK_FDA_RULE", "LOAD_DATE"), ("penalty_rules",)),
+    VaultObject("SAT_SENSOR", _sat_sensor, ("HK_SENSOR", "SENSOR_TYPE", "LOCATION"), ("sensor_readings",)),
     VaultObject("SAT_LAB_TEST", _sat_by_load(
         "lab_tests", "TEST_ID", "HK_LAB_TEST",
         ["TEST_NAME", "TEST_CATEGORY", "TEST_RESULT", "SPEC_MIN", "SPEC_MAX", "RESULT_STATUS",
-         "REPEAT_TEST_FLAG"], "LIMS::lab_tests"), ("HK_LAB_TEST", "LOAD_DATE")),
+         "REPEAT_TEST_FLAG"], "LIMS::lab_tests"), ("HK_LAB_TEST", "LOAD_DATE"), ("lab_tests",)),
     VaultObject("SAT_DEVIATION", _sat_by_load(
         "deviations", "DEVIATION_ID", "HK_DEVIATION",
         ["DEVIATION_TYPE", "SEVERITY", "CAPA_STATUS", "DETECTED_STAGE"], "QMS::deviations"),
-        ("HK_DEVIATION", "LOAD_DATE")),
+        ("HK_DEVIATION", "LOAD_DATE"), ("deviations",)),
     VaultObject("LNK_BATCH_PRODUCT", _link("batch_master", ["BATCH_ID", "PRODUCT_ID"],
                                            ["HK_BATCH", "HK_PRODUCT"], "MES::batch_master"),
-                ("HK_LINK",)),
+                ("HK_LINK",), ("batch_master",)),
     VaultObject("LNK_CUSTOMER_AGREEMENT", _link(
         "customer_agreements", ["CUSTOMER_ID", "AGREEMENT_ID"], ["HK_CUSTOMER", "HK_AGREEMENT"],
-        "CRM::customer_agreements"), ("HK_LINK",)),
+        "CRM::customer_agreements"), ("HK_LINK",), ("customer_agreements",)),
     VaultObject("LNK_AGREEMENT_PRODUCT", _link(
         "customer_agreements", ["AGREEMENT_ID", "PRODUCT_ID"], ["HK_AGREEMENT", "HK_PRODUCT"],
-        "CRM::customer_agreements"), ("HK_LINK",)),
+        "CRM::customer_agreements"), ("HK_LINK",), ("customer_agreements",)),
     VaultObject("LNK_BATCH_AGREEMENT", _link(
         "batch_fulfillment", ["BATCH_ID", "AGREEMENT_ID", "PRODUCT_ID"],
         ["HK_BATCH", "HK_AGREEMENT", "HK_PRODUCT"], "ERP::batch_fulfillment", where=_fulfilled),
-        ("HK_LINK",)),
+        ("HK_LINK",), ("batch_fulfillment",)),
     VaultObject("LNK_BATCH_SENSOR", _link(
         "sensor_readings", ["BATCH_ID", "SENSOR_ID"], ["HK_BATCH", "HK_SENSOR"],
-        "IOT::sensor_readings"), ("HK_LINK",)),
+        "IOT::sensor_readings"), ("HK_LINK",), ("sensor_readings",)),
     VaultObject("LNK_BATCH_LAB_TEST", _link("lab_tests", ["BATCH_ID", "TEST_ID"],
                                             ["HK_BATCH", "HK_LAB_TEST"], "LIMS::lab_tests"),
-                ("HK_LINK",)),
+                ("HK_LINK",), ("lab_tests",)),
     VaultObject("LNK_BATCH_DEVIATION", _link("deviations", ["BATCH_ID", "DEVIATION_ID"],
                                              ["HK_BATCH", "HK_DEVIATION"], "QMS::deviations"),
-                ("HK_LINK",)),
-    VaultObject("LNK_BATCH_FDA_RULE", _rule_link, ("HK_LINK",)),
+                ("HK_LINK",), ("deviations",)),
+    VaultObject("LNK_BATCH_FDA_RULE", _rule_link, ("HK_LINK",),
+                ("batch_master", "sensor_readings", "lab_tests", "deviations", "penalty_rules")),
 ]
 
 VAULT_NAMES = [o.name for o in VAULT_OBJECTS]
@@ -206,9 +214,25 @@ class VaultLoadError(RuntimeError):
 
 def load_object(obj: VaultObject, feeds: Feeds, wh: Warehouse, as_of: datetime) -> int:
     existing = wh.read_appended(SILVER, obj.name)
-    candidates = obj.build(feeds, existing, as_of)
-    rows = V.not_yet_stored(candidates, existing, obj.keys)
-    return wh.append(SILVER, obj.name, rows)
+    if not isinstance(feeds, LandedFeeds):
+        return wh.append(SILVER, obj.name, V.not_yet_stored(obj.build(feeds, existing, as_of), existing, obj.keys))
+    new = {feed: feeds.after(feed, last_read(wh, obj.name, feed)) for feed in obj.feeds}
+    if existing is not None and not any(new.values()):
+        return 0
+    if obj.build is _rule_link:  # its triggers count all records of a batch; sensors are counted by their links
+        candidates = _rule_link(feeds, existing, as_of, wh.read_appended(SILVER, "LNK_BATCH_SENSOR"))
+    else:
+        candidates = obj.build(Feeds(feeds.spark, feeds.folder, lambda name: feeds.read(name, new[name])), None, as_of)
+    rows = wh.append(SILVER, obj.name, V.not_yet_stored(candidates, existing, obj.keys))
+    for feed, parts in new.items():
+        if parts:
+            fs.touch(wh.spark, f"{wh.path(SILVER, obj.name)}/_read/{feed}/{parts[-1]}")
+    return rows
+
+
+def last_read(wh: Warehouse, name: str, feed: str) -> str | None:
+    """The last part of a raw table that a vault object has taken in."""
+    return max(fs.list_children(wh.spark, f"{wh.path(SILVER, name)}/_read/{feed}"), default=None)
 
 
 def load_vault(feeds: Feeds, wh: Warehouse, as_of: datetime | None = None,

@@ -8,12 +8,17 @@ and gold layers) are written to a new ``v=<version>`` folder; readers take the
 newest committed version, so replacement is atomic for them and no path is
 ever read and overwritten by one job.  A version folder that ends in ``-more``
 adds its rows to the version before it.
+
+Tables that belong together are written by one ``Change``: their folders carry its
+id, and readers see none of them before the change is complete.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +29,10 @@ from qualivault.sources import fs
 RUN_LOG_SCHEMA = ("RUN_ID string, STEP_NO int, LAYER string, STATUS string, ROWS_PROCESSED bigint, "
                   "ERROR_MESSAGE string, STARTED_AT timestamp_ntz")
 
-MORE = "-more"
+MORE, TOGETHER = "-more", "-together"
+
+# Folders written by this process: the only ones that it may delete.
+_OWN: set[str] = set()
 
 
 def utc_now() -> datetime:
@@ -49,39 +57,83 @@ class Warehouse:
     def append(self, layer: str, name: str, df: DataFrame, load_id: str | None = None) -> int:
         """Append ``df`` as one load; returns the rows written."""
         load_id = load_id or new_id()
-        target = f"{self.path(layer, name)}/LOAD_ID={load_id}"
-        df.write.mode("errorifexists").parquet(target)
+        return self._write(f"{self.path(layer, name)}/LOAD_ID={load_id}", df)
+
+    def _write(self, target: str, df: DataFrame, key: str | None = None) -> int:
+        """Write a folder, in the order of ``key`` if given, so that a lookup by it reads one file; rows written."""
+        _OWN.add(target)
+        rows = df if key is None else df.repartitionByRange(key).sortWithinPartitions(key)
+        rows.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target).count()
 
+    def _complete(self, folder: str) -> bool:
+        """Whether a folder was written to its end, and so was the change that it is part of."""
+        if not fs.exists(self.spark, f"{folder}/_SUCCESS"):
+            return False
+        change, together, _ = folder.rsplit("=", 1)[1].partition(TOGETHER)
+        return not together or fs.exists(self.spark, f"{self.root}/APP/CHANGES/{change}")
+
+    def loads(self, layer: str, name: str) -> list[str]:
+        """Ids of a table's committed loads, oldest first."""
+        base = self.path(layer, name)
+        return [c.removeprefix("LOAD_ID=") for c in fs.list_children(self.spark, base)
+                if c.startswith("LOAD_ID=") and self._complete(f"{base}/{c}")]
+
     def read_appended(self, layer: str, name: str, with_load_id: bool = False) -> DataFrame | None:
         """All committed loads of an append-only table (None if never loaded)."""
         base = self.path(layer, name)
-        loads = [c for c in fs.list_children(self.spark, base) if c.startswith("LOAD_ID=")
-                 and fs.exists(self.spark, f"{base}/{c}/_SUCCESS")]
+        loads = self.loads(layer, name)
         if not loads:
             return None
-        paths = [f"{base}/{c}" for c in loads]
+        paths = [f"{base}/LOAD_ID={load}" for load in loads]
         df = self.spark.read.option("basePath", base).parquet(*paths)
         return df if with_load_id else df.drop("LOAD_ID")
 
     # ---------------------------------------------------------------- replaced
-    def replace(self, layer: str, name: str, df: DataFrame) -> int:
+    def replace(self, layer: str, name: str, df: DataFrame, key: str | None = None) -> int:
         """Write a new version of a table; returns its row count."""
-        target = self.next_version(layer, name)
-        df.write.mode("errorifexists").parquet(target)
-        return self.spark.read.parquet(target).count()
+        return self._write(self.next_version(layer, name), df, key)
+
+    @contextmanager
+    def change(self) -> Iterator[Change]:
+        """Write several tables that readers see all at once, or not at all if the block fails."""
+        new = Change(self)
+        yield new
+        fs.touch(self.spark, f"{self.root}/APP/CHANGES/{new.id}")
 
     def current_version(self, layer: str, name: str) -> list[str]:
         """Folders of the newest version: its own, then those that add to it."""
         base, parts = self.path(layer, name), []
         for child in fs.list_children(self.spark, base):  # sorted by time
-            if child.startswith("v=") and fs.exists(self.spark, f"{base}/{child}/_SUCCESS"):
+            if child.startswith("v=") and self._complete(f"{base}/{child}"):
                 parts = [*(parts if child.endswith(MORE) else []), f"{base}/{child}"]
         return parts
 
     def next_version(self, layer: str, name: str, more: bool = False) -> str:
         """Folder for a new version, or for ``more`` rows of the newest one."""
-        return f"{self.path(layer, name)}/v={new_id()}{MORE if more else ''}"
+        return self._own(f"{self.path(layer, name)}/v={new_id()}{MORE if more else ''}")
+
+    def _own(self, folder: str) -> str:
+        _OWN.add(folder)
+        return folder
+
+    def remove_replaced(self, layer: str, name: str, keep_hours: float = 0) -> None:
+        """Delete a table's folders that newer ones replaced more than ``keep_hours`` ago.
+
+        So are folders that a stopped job left behind before the current version was
+        written.  Only folders that this process wrote are deleted.
+        """
+        base, current = self.path(layer, name), self.current_version(layer, name)
+        if not current:
+            return
+        since = written_at(current[0])
+        if time.time() - since < keep_hours * 3600:
+            return
+        for child in fs.list_children(self.spark, base):
+            folder = f"{base}/{child}"
+            if child.startswith("v=") and folder not in current and written_at(folder) < since and folder in _OWN:
+                fs.delete(self.spark, folder)
+                _OWN.discard(folder)
 
     def read(self, layer: str, name: str) -> DataFrame | None:
         paths = self.current_version(layer, name)
@@ -109,3 +161,36 @@ class Warehouse:
         if df is None:
             return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
         return df.select(*[F.col(c.split(" ")[0]) for c in RUN_LOG_SCHEMA.split(", ")])
+
+
+def part_id(folder: str) -> str:
+    """What tells a version folder from all others, without its marks."""
+    return folder.rsplit("v=", 1)[1].removesuffix(MORE).removesuffix(TOGETHER)
+
+
+def written_at(folder: str) -> float:
+    """When the writing of a version folder began, in seconds."""
+    return int(folder.rsplit("v=", 1)[1].split("-")[0]) / 1000
+
+
+class Change:
+    """New contents of several tables, read by others only once the change is complete."""
+
+    def __init__(self, wh: Warehouse):
+        self.wh, self.id = wh, new_id()
+        self._paths: dict[tuple[str, str], str] = {}
+
+    def folder(self, layer: str, name: str, more: bool = False) -> str:
+        """Folder for a table's new version, or for ``more`` rows of its newest one."""
+        return self.wh._own(f"{self.wh.path(layer, name)}/v={self.id}{TOGETHER}{MORE if more else ''}")
+
+    def replace(self, layer: str, name: str, df: DataFrame, key: str | None = None) -> int:
+        self._paths[layer, name] = self.folder(layer, name)
+        return self.wh._write(self._paths[layer, name], df, key)
+
+    def append(self, layer: str, name: str, df: DataFrame) -> int:
+        return self.wh.append(layer, name, df, self.id + TOGETHER)
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        """A table that this change has written."""
+        return self.wh.spark.read.parquet(self._paths[layer, name])

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from qualivault.sources import fs
+
 LOAD_COLUMNS = ["_RAW_LOAD_TS", "_SOURCE_FILE", "_ROW_HASH"]
 
 S, D, TS, DT, I, L = (T.StringType(), T.DoubleType(), T.TimestampNTZType(),
@@ -125,6 +127,10 @@ class Feeds:
             self._cache[name] = self._reader(name)
         return self._cache[name]
 
+    def signature(self, name: str) -> str:
+        """Text that changes with the table's files."""
+        return fs.signature(self.spark, table_path(self.folder, name))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

@@ -32,6 +32,24 @@ def signature(spark: SparkSession, path: str) -> str:
     return f"{path}|" + ",".join(sorted(parts))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, if there is none."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p.getParent())
+    fs.createNewFile(p)
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under ``path``."""
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength() if fs.exists(p) else 0
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

@@ -5,20 +5,23 @@ become null; other text is kept as delivered.  A row is rejected when its
 record id is null or blank, or when a number, date or timestamp value cannot
 be read as its type; rejected rows keep their delivered values (as JSON text)
 and the reasons.  Each feed is landed by one job that writes both outcomes
-(partitioned by ``LANDING``), so the feed is read once.
+(partitioned by ``LANDING``).
+
+Files are known by name and content.  One that was landed before is skipped; any
+other lands whole, whatever its rows say about their origin.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qualivault.functions.columns import count_where
-from qualivault.operators.joins import bounded_broadcast
 from qualivault.sources import fs
 from qualivault.sources.feeds import LOAD_COLUMNS, FeedSpec
 
@@ -28,10 +31,36 @@ NULL_TOKENS = ["NULL", "null", "N/A", ""]
 # file the row came from, and no source hash (the backfill job fills it).
 LOAD_COLUMN_DEFAULTS = {
     "_RAW_LOAD_TS": lambda: F.localtimestamp(),
-    "_SOURCE_FILE": lambda: F.element_at(F.split(F.input_file_name(), "/"), -1),
+    "_SOURCE_FILE": lambda: F.col(FILE),
     "_ROW_HASH": lambda: F.lit(None).cast("string"),
 }
 LOADED, REJECTED = "loaded", "rejected"
+FILE = "_DELIVERED_FILE"
+
+
+class Landed(NamedTuple):
+    """Files left out; rows of the others; those of them loaded, rejected, and loaded with load columns filled in."""
+
+    skipped: int
+    read: int
+    loaded: int
+    rejected: int
+    defaulted: int
+
+
+def with_file(part: DataFrame) -> DataFrame:
+    """Delivered rows with the name of their file."""
+    return part.withColumn(FILE, F.element_at(F.split(F.input_file_name(), "/"), -1))
+
+
+def file_contents(parts: Sequence[DataFrame]) -> DataFrame:
+    """FILE_NAME, FILE_ROWS and CONTENT of each delivered file: a sum over its rows, in any order."""
+    def of(part: DataFrame) -> DataFrame:
+        values = [c for c in part.columns if c != FILE]
+        row = F.xxhash64(*values, *[F.isnull(c) for c in values]).cast("decimal(19,0)")
+        return part.groupBy(F.col(FILE).alias("FILE_NAME")).agg(F.count(F.lit(1)).alias("FILE_ROWS"), F.sum(row).cast("decimal(38,0)").alias("CONTENT"))
+
+    return reduce(DataFrame.unionByName, map(of, parts))
 
 
 def normalise_text(c) -> F.Column:
@@ -42,7 +71,8 @@ def normalise_text(c) -> F.Column:
 def typed_landing(df: DataFrame, spec: FeedSpec) -> DataFrame:
     """Typed columns plus LANDING (loaded/rejected), REJECT_REASON and, for rejected
     rows, the delivered values as JSON."""
-    source_types = dict((f.name, f.dataType) for f in df.schema.fields)
+    df = df if FILE in df.columns else with_file(df)
+    source_types = dict((f.name, f.dataType) for f in df.schema.fields if f.name != FILE)
     cols, problems = [], []
     for field in spec.schema.fields:
         name, target = field.name, field.dataType
@@ -68,7 +98,7 @@ def typed_landing(df: DataFrame, spec: FeedSpec) -> DataFrame:
     problems.insert(0, F.when(key_value.isNull() | (F.trim(key_value) == ""),
                               F.lit(f"{key} is missing")))
     reason = F.concat_ws("; ", *problems)
-    original = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+    original = F.to_json(F.struct(*[F.col(c) for c in df.columns if c != FILE]))
     staged = df.select(*cols, F.when(reason == "", None).otherwise(reason).alias("REJECT_REASON"),
                        original.alias("_ORIGINAL"))
     return staged.select(
@@ -101,24 +131,18 @@ def landing_schema(spec: FeedSpec) -> T.StructType:
         T.StructField(name, T.StringType()) for name in ("REJECT_REASON", "DELIVERED_VALUES", "LANDING"))])
 
 
-def land(parts: Sequence[DataFrame], spec: FeedSpec, target: str,
-         earlier: DataFrame | None = None) -> tuple[int, int, int]:
-    """Write one feed's landing (both outcomes) under ``target``.
+def land(parts: Sequence[DataFrame], spec: FeedSpec, target: str, skip: Sequence[str] = ()) -> tuple[int, int, int]:
+    """Write one feed's landing (both outcomes) under ``target``, without the files named in ``skip``.
 
     Returns the rows loaded, the rows rejected, and how many of those loaded had
     their load columns filled in.
-
-    ``earlier`` holds the rows landed before: a file that a load already took in
-    (equal ``_RAW_LOAD_TS`` and ``_SOURCE_FILE``) is not landed again.
     """
-    rows = reduce(DataFrame.unionByName, [typed_landing(part, spec) for part in parts])
-    if earlier is not None:
-        taken_in = earlier.select("_RAW_LOAD_TS", "_SOURCE_FILE").distinct()
-        rows = rows.join(bounded_broadcast(taken_in), ["_RAW_LOAD_TS", "_SOURCE_FILE"], "left_anti") \
-            .select(rows.columns)
-    write_landed(rows, target)
+    parts = [part if FILE in part.columns else with_file(part) for part in parts]
+    if skip:
+        parts = [part.where(~F.col(FILE).isin(*skip)) for part in parts]
+    write_landed(reduce(DataFrame.unionByName, [typed_landing(part, spec) for part in parts]), target)
     loaded, filled = F.col("LANDING") == LOADED, F.col("LOAD_COLUMNS_FILLED")
-    return tuple(landed_rows(rows.sparkSession, spec, target).agg(
+    return tuple(landed_rows(parts[0].sparkSession, spec, target).agg(
         count_where(loaded), count_where(~loaded), count_where(loaded & filled)).first())
 
 

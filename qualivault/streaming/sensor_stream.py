@@ -7,35 +7,36 @@ Two Structured Streaming jobs read the landing folder of the sensor feed:
   batch vault load.  Loaders append only keys not stored yet, so a micro-batch
   that is replayed after a restart adds nothing, and the result does not
   depend on how the stream was cut.
-* ``start_feature_stream`` keeps per-batch sensor aggregates current.  Each
-  micro-batch is appended to a reading history; the batches it touches (its
-  own and those of earlier copies of its readings) are recomputed from the
-  latest copy of every reading, and the aggregate table is replaced by a new
-  version.  Re-sent readings therefore count once and late readings count.
-
-Progress lives in the Structured Streaming checkpoint; state lives in the
-warehouse under the shared folder.
+* ``start_feature_stream`` keeps per-batch sensor aggregates current.  The
+  stream's state holds the latest copy of each reading.  A later copy takes the
+  earlier one back, so re-sent readings count once, and late readings count.
+  Each micro-batch stores how it changes the sums of the batches it touches;
+  earlier readings are not read again.
+
+Progress and state live in the Structured Streaming checkpoint; tables live in
+the warehouse.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from qualivault.operators.dedupe import latest_per_key
 from qualivault.plans import silver
-from qualivault.plans.features import SENSOR_COLUMNS, sensor_reading_aggregates
-from qualivault.plans.warehouse import Warehouse, utc_now
+from qualivault.plans.features import SENSOR_COLUMNS
+from qualivault.plans.sensor_totals import ORDER, features_from_totals, reading_totals
+from qualivault.plans.warehouse import Warehouse, new_id, utc_now
 from qualivault.sources.feeds import FEED_SPECS, Feeds
 
 SENSOR_OBJECTS = ["HUB_SENSOR", "LNK_BATCH_SENSOR", "SAT_SENSOR"]
-STREAM = "STREAM"
-HISTORY = "SENSOR_READING_HISTORY"
-AGGREGATES = "SENSOR_BATCH_AGGREGATES"
-HISTORY_COLUMNS = ["READING_ID", "INGESTED_AT", "_RAW_LOAD_TS", *SENSOR_COLUMNS]
+STREAM, TOTALS = "STREAM", "SENSOR_TOTALS"
+READING = "BATCH_ID string, SENSOR_TYPE string, SENSOR_VALUE double, THRESHOLD_MIN double, THRESHOLD_MAX double, IS_OUT_OF_RANGE string"
 
 
 def reading_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -67,44 +68,44 @@ def start_vault_stream(spark: SparkSession, landing_dir: str, wh: Warehouse, che
             .trigger(availableNow=True).start())
 
 
-def apply_to_aggregates(batch: DataFrame, wh: Warehouse) -> None:
-    """Fold one micro-batch of readings into the per-batch sensor aggregates."""
-    wh.append(STREAM, HISTORY, batch.select(*HISTORY_COLUMNS))
-    history = wh.read_appended(STREAM, HISTORY)
-    new_ids = batch.select("READING_ID").distinct()
-    touched_copies = history.join(new_ids, "READING_ID", "left_semi")
-    touched_batches = touched_copies.select("BATCH_ID").where(F.col("BATCH_ID").isNotNull()).distinct()
-    readings_of_touched = history.join(
-        history.join(touched_batches, "BATCH_ID", "left_semi").select("READING_ID").distinct(),
-        "READING_ID", "left_semi")
-    latest = latest_per_key(readings_of_touched, ["READING_ID"], ["INGESTED_AT", "_RAW_LOAD_TS"],
-                            SENSOR_COLUMNS)
-    fresh = sensor_reading_aggregates(latest).join(touched_batches, "BATCH_ID", "left_semi")
-    previous = wh.read(STREAM, AGGREGATES)
-    if previous is None:
-        current = fresh
-    else:
-        current = previous.join(touched_batches, "BATCH_ID", "left_anti").unionByName(fresh)
-    wh.replace(STREAM, AGGREGATES, current)
+def latest_copy(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The reading's latest copy, if it is new, and with SIGN -1 the one that counted before."""
+    rows = [tuple(None if pd.isna(x) else x for x in row) for frame in copies for row in frame[[*ORDER, *SENSOR_COLUMNS]].itertuples(index=False)]
+    before = tuple(state.get) if state.exists else None
+
+    def place(row: tuple) -> tuple:  # nulls come first
+        return tuple((x is not None, x) for x in row)
+
+    latest = max([*rows, *([before] if before else [])], key=place)
+    if latest != before:
+        state.update(latest)
+        counted = [(*latest[2:], 1), *([(*before[2:], -1)] if before else [])]
+        yield pd.DataFrame(counted, columns=[*SENSOR_COLUMNS, "SIGN"])
+
+
+def add_totals(changes: DataFrame, batch_id: int, wh: Warehouse) -> None:
+    """Store what a micro-batch changes; one that is replayed after a restart is stored once."""
+    name = f"{batch_id:020d}"
+    if not any(load.startswith(name) for load in wh.loads(STREAM, TOTALS)):
+        wh.append(STREAM, TOTALS, reading_totals(changes), f"{name}-{new_id()}")
 
 
 def start_feature_stream(spark: SparkSession, landing_dir: str, wh: Warehouse, checkpoint: str,
                          files_per_batch: int | None = None) -> StreamingQuery:
     """Keep per-batch sensor aggregates current over all files available now."""
-    def each(batch: DataFrame, batch_id: int) -> None:
-        apply_to_aggregates(batch, wh)
-    return (reading_stream(spark, landing_dir, files_per_batch).writeStream
-            .foreachBatch(each).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    times = [F.unix_micros(F.col(c).cast("timestamp")).alias(c) for c in ORDER]
+    changes = (reading_stream(spark, landing_dir, files_per_batch).where("READING_ID is not null")
+               .select("READING_ID", *times, *SENSOR_COLUMNS).groupBy("READING_ID")
+               .applyInPandasWithState(latest_copy, f"{READING}, SIGN int", f"{', '.join(f'{c} long' for c in ORDER)}, {READING}", "append",
+                                       GroupStateTimeout.NoTimeout))
+    return (changes.writeStream.outputMode("append").foreachBatch(lambda rows, batch_id: add_totals(rows, batch_id, wh))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def streamed_sensor_features(wh: Warehouse, batch_master: DataFrame) -> DataFrame:
-    """The maintained aggregates of batches known to the batch master."""
-    agg = wh.read(STREAM, AGGREGATES)
+    """The sensor features of batches known to the batch master, as of the last micro-batch."""
     ids = batch_master.select("BATCH_ID").where(F.col("BATCH_ID").isNotNull()).distinct()
-    return agg.join(ids, "BATCH_ID", "left_semi").select(
-        "BATCH_ID", "TEMP_AVG", "TEMP_STDDEV", "TEMP_VIOLATION_COUNT", "HUMIDITY_VIOLATION_COUNT",
-        "PRESSURE_VIOLATION_COUNT", "TOTAL_IOT_VIOLATIONS", "TOTAL_SENSOR_READINGS")
+    return features_from_totals(wh.read_appended(STREAM, TOTALS)).join(ids, "BATCH_ID", "left_semi")
 
 
 def stream_object_counts(wh: Warehouse) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from qualivault.plans import landing
+from qualivault.plans.warehouse import Warehouse
 from qualivault.sources import ingest
 from qualivault.sources.feeds import FEED_SPECS
 
@@ -91,13 +94,41 @@ def test_unreadable_load_time_rejects_its_row(spark):
     assert "_RAW_LOAD_TS" in " ".join(r.REJECT_REASON for r in ingest.quarantined_rows(spark, SPEC, target).collect())
 
 
-def test_later_files_add_to_a_landing(spark, tmp_path):
-    delivered = _land(spark, CSV)[0]
-    first, second = f"{tmp_path}/v=1", f"{tmp_path}/v=2-more"
-    early = delivered.where("_SOURCE_FILE = 'f1.csv'")
-    assert ingest.land([early], SPEC, first) == (2, 2, 0)
-    assert ingest.land([delivered], SPEC, second, ingest.landed_rows(spark, SPEC, first)) == (2, 0, 0)
-    rows = ingest.loaded_rows(spark, SPEC, first, second)
-    assert rows.columns == SPEC.schema.fieldNames() and rows.count() == 4
-    again = ingest.land([delivered], SPEC, f"{tmp_path}/v=3-more", ingest.landed_rows(spark, SPEC, first, second))
-    assert again == (0, 0, 0) and ingest.loaded_rows(spark, SPEC, first, second, f"{tmp_path}/v=3-more").count() == 4
+def one_feed(spark, text, path):
+    """Delivered frames of a single file; the other feeds are empty."""
+    with open(path, "w") as fh:
+        fh.write(text)
+    delivered = ingest.read_csv_feed(spark, str(path), SPEC)
+    return lambda name: delivered if name == SPEC.name else [spark.createDataFrame([], FEED_SPECS[name].schema)]
+
+
+def test_files_land_once_and_no_new_row_is_lost(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    lines = CSV.splitlines(keepends=True)
+    first, more = "".join(lines[:3]), "".join(lines)
+
+    def landed(text, folder):
+        (tmp_path / folder).mkdir()
+        counts = landing.land_delivery(wh, one_feed(spark, text, tmp_path / folder / "f.csv")).where(F.col("FEED") == SPEC.name).first()
+        return tuple(counts)[1:5], landing.raw_feeds(wh).table(SPEC.name).count()
+
+    assert landed(first, "a") == ((0, 2, 2, 0), 2)
+    assert landed(first, "b") == ((1, 0, 0, 0), 2)  # sent again
+    assert landed(more, "c") == ((0, 6, 4, 2), 6)  # the same name, load time and source file, with further rows
+    assert landed("".join([lines[0], lines[2], lines[1]]), "d") == ((1, 0, 0, 0), 6)  # in another order
+    assert landed(first.replace("10.5", "10.6"), "e") == ((0, 2, 2, 0), 8)
+
+
+def test_stopped_landing_leaves_nothing(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    good = one_feed(spark, CSV, tmp_path / "f.csv")
+
+    def broken(name):
+        if name == "penalty_rules":
+            raise OSError("the file can't be read")
+        return good(name)
+
+    with pytest.raises(OSError):
+        landing.land_delivery(wh, broken)
+    assert wh.current_version("RAW", SPEC.name) == []
+    assert landing.land_delivery(wh, good).where(F.col("FEED") == SPEC.name).first().ROWS_LOADED == 4

@@ -12,9 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from qualivault import jobs
-from qualivault.plans import config, refresh
+from qualivault.plans import config, landing, refresh, reports
 from qualivault.plans.gold import BatchContext
 from qualivault.plans.model import ModelParams, train_release_model
+from qualivault.plans import silver, warehouse
+from qualivault.plans.features import SENSOR_COLUMNS, current_readings, sensor_reading_aggregates
+from qualivault.plans.sensor_totals import stored_sensor_features
 from qualivault.plans.silver import VAULT_NAMES
 from qualivault.plans.warehouse import Warehouse
 from qualivault.sources.feeds import Feeds
@@ -27,8 +30,8 @@ def refreshed(spark, odd):
     ctx = BatchContext(sources)
     train_release_model(spark, ctx.ml_input, ctx.current, model_dir, ModelParams(trees=3, folds=2))
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="refresh-"))
-    landed = refresh.ingest_raw_feeds(sources, wh).toPandas()
-    raw = refresh.raw_feeds(wh)
+    landed = landing.ingest_raw_feeds(sources, wh).toPandas()
+    raw = landing.raw_feeds(wh)
     ok = refresh.run_full_refresh(raw, wh, model_dir).toPandas().sort_values("STEP_NO")
     failed = refresh.run_full_refresh(raw, wh, f"{wh.root}/missing-model").toPandas().sort_values("STEP_NO")
     return sources, wh, landed, ok, failed, model_dir
@@ -127,7 +130,7 @@ def test_rule_links_are_added_once(spark, odd, tmp_path):
 
 def test_row_hashes_are_filled_in_the_warehouse(spark, odd, tmp_path):
     wanted = {r[0] for r in jobs.row_hash_backfill(spark, odd, str(tmp_path)).where("BATCH_ID is not null").select("_ROW_HASH_FILLED").collect()}
-    landed = refresh.raw_feeds(Warehouse(spark, str(tmp_path))).batch_master
+    landed = landing.raw_feeds(Warehouse(spark, str(tmp_path))).batch_master
     assert {r[0] for r in landed.select("_ROW_HASH").collect()} == wanted and None not in wanted
 
 
@@ -137,5 +140,96 @@ def test_csv_feeds_are_landed(spark, odd, tmp_path):
         feed.write.option("header", True).option("escape", '"').csv(f"{tmp_path}/in/{name}.csv")
     landed = jobs.ingest_csv_feeds(spark, f"{tmp_path}/in", f"{tmp_path}/warehouse").toPandas()
     assert (landed.ROWS_READ == landed.ROWS_LOADED + landed.ROWS_REJECTED).all() and (landed.ROWS_LOADED > 0).all()
-    batches = refresh.raw_feeds(Warehouse(spark, f"{tmp_path}/warehouse")).batch_master
+    batches = landing.raw_feeds(Warehouse(spark, f"{tmp_path}/warehouse")).batch_master
     assert batches.where("_RAW_LOAD_TS is null or _SOURCE_FILE is null").count() == 0
+
+
+def same_rows(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_second_delivery_is_read_alone(spark, odd, small_model, tmp_path):
+    """A refresh after new readings gives what one refresh with all of them does, without reading the earlier ones again."""
+    sources, time = Feeds(spark, odd), F.col("_RAW_LOAD_TS")
+    cutoff = F.lit("2026-07-01").cast("timestamp_ntz")
+    wh, whole = Warehouse(spark, str(tmp_path / "two")), Warehouse(spark, str(tmp_path / "one"))
+    for part in (time <= cutoff, time > cutoff):
+        landing.ingest_raw_feeds(Feeds(spark, odd, lambda name: sources.table(name).where(part)), wh)
+        raw, read = landing.raw_feeds(wh), []
+        plain = raw.read
+        raw.read = lambda name, parts: read.append((name, len(parts))) or plain(name, parts)
+        dict(silver.load_vault(raw, wh))
+        assert {n for name, n in read if name == "sensor_readings"} == {1}
+        refresh.build_features(raw, wh)
+    landing.ingest_raw_feeds(sources, whole)
+    silver.load_vault(landing.raw_feeds(whole), whole)
+    refresh.build_features(landing.raw_feeds(whole), whole)
+    for name in VAULT_NAMES[:-1]:
+        keys = list(next(o.keys for o in silver.VAULT_OBJECTS if o.name == name))
+        assert same_rows(*(w.read_appended("SILVER", name).select(keys) for w in (wh, whole))), name
+    for name in refresh.FEATURE_TABLES:
+        assert same_rows(wh.read("FEATURE", name), whole.read("FEATURE", name)), name
+    assert all(n == 0 for _, n in silver.load_vault(landing.raw_feeds(wh), wh))
+
+
+def test_sensor_totals_start_anew_after_a_correction(spark, odd, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    landing.ingest_raw_feeds(Feeds(spark, odd), wh)
+    stored_sensor_features(landing.raw_feeds(wh), wh)
+    landing.replace_batch_records(Feeds(spark, odd, lambda name: Feeds(spark, odd).table(name).where("BATCH_ID like '%3'")), wh, "%7")
+    raw = landing.raw_feeds(wh)
+    got = stored_sensor_features(raw, wh).toPandas().set_index("BATCH_ID").sort_index()
+    exp = sensor_reading_aggregates(current_readings(raw, SENSOR_COLUMNS)).toPandas().set_index("BATCH_ID").sort_index()
+    assert list(got.index) == list(exp.index) and not any(i.endswith("7") for i in got.index)
+    assert ((got - exp[got.columns]).abs().fillna(0) < 1e-9).all().all() and (got.isna() == exp[got.columns].isna()).all().all()
+
+
+def test_stopped_build_leaves_the_old_tables(refreshed, monkeypatch):
+    wh = refreshed[1]
+    before = {name: wh.current_version("FEATURE", name) for name in refresh.FEATURE_TABLES}
+    monkeypatch.setattr(refresh.BatchContext, "financial", property(lambda self: 1 / 0))
+    with pytest.raises(ZeroDivisionError):
+        refresh.build_features(landing.raw_feeds(wh), wh)
+    assert {name: wh.current_version("FEATURE", name) for name in refresh.FEATURE_TABLES} == before
+
+
+def test_reports_come_from_the_stored_tables(refreshed, spark):
+    wh = refreshed[1]
+    fact, ml_input = wh.read("GOLD", "BATCH_FACT"), wh.read("FEATURE", "FEAT_ML_INPUT")
+    counts = {r.REPORT: r.ROWS for r in jobs.publish_reports(spark, wh.root).collect()}
+    n = fact.count()
+    assert len(counts) == 13 and all(counts[x] == n for x in ("batch_list_view", "simulation_base", "risk_bands", "violation_share"))
+    assert counts["kpi_summary"] == counts["financial_summary"] == 1
+    base = wh.read("REPORT", "SIMULATION_BASE").toPandas().set_index("BATCH_ID").sort_index()
+    facts, inputs = (df.toPandas().set_index("BATCH_ID").sort_index() for df in (fact, ml_input))
+    assert (base.ORIG_FINAL_PROFIT.fillna(0) == facts.FINAL_PROFIT.fillna(0)).all() and (base.FAILED_TESTS == inputs.FAILED_TESTS).all()
+    assert (base.REVENUE_DATA_QUALITY == (facts.TOTAL_COMMITTED_REVENUE > 0).map({True: "ACTUAL", False: "ESTIMATED"})).all()
+    money = wh.read("REPORT", "FINANCIAL_SUMMARY").first()
+    assert money.TOTAL_REVENUE == pytest.approx(facts.TOTAL_COMMITTED_REVENUE.sum()) and money.REJECTED == (facts.FINAL_DECISION == "REJECT").sum()
+    assert money.REJECTED_PENALTY == pytest.approx(facts.TOTAL_PENALTY_EXPOSURE[facts.FINAL_DECISION == "REJECT"].sum())
+    one = facts.index[5]
+    assert jobs.stored_batch(spark, wh.root, one).first().FINAL_DECISION == facts.FINAL_DECISION[one]
+    reports.open_views(wh)
+    assert spark.sql("select count(*) from BATCH_FACT join risk_bands using (BATCH_ID)").first()[0] == n
+    scans = jobs.dashboard_report(spark, wh.root, "kpi_summary").inputFiles()
+    assert scans and all("/GOLD/BATCH_FACT/" in path for path in scans)
+
+
+def test_removal_keeps_what_is_current(spark, odd, small_model, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "ensure_trained", lambda *_, **__: small_model)
+    folder = str(tmp_path / "wh")
+    for _ in range(2):
+        jobs.run_full_refresh(spark, odd, folder)
+    wh = Warehouse(spark, folder)
+    fact = wh.read("GOLD", "BATCH_FACT").toPandas()
+    kept = jobs.remove_old_versions(spark, folder, keep_hours=1).toPandas()
+    assert (kept.BYTES_BEFORE == kept.BYTES_AFTER).all()
+    got = jobs.remove_old_versions(spark, folder).toPandas().set_index("TABLE_NAME")
+    assert (got.ROWS_BEFORE == got.ROWS_AFTER).all() and len(got) == 43
+    assert got.BYTES_AFTER["BATCH_FACT"] < 0.6 * got.BYTES_BEFORE["BATCH_FACT"]
+    assert wh.read("GOLD", "BATCH_FACT").toPandas().equals(fact)
+    again = jobs.remove_old_versions(spark, folder).toPandas()
+    assert (again.BYTES_BEFORE == again.BYTES_AFTER).all()
+    monkeypatch.setattr(warehouse, "_OWN", set())  # as in another process
+    jobs.run_full_refresh(spark, odd, folder)
+    assert jobs.warehouse_health(spark, folder).count() == 4

@@ -64,8 +64,8 @@ def test_vault_stream_equals_batch_load(spark, feeds):
 def test_feature_stream_equals_batch_features(spark, feeds):
     wh = run(spark, feeds.sensor_readings, S.start_feature_stream, chunks=4)
     got = S.streamed_sensor_features(wh, feeds.batch_master).toPandas().set_index("BATCH_ID").sort_index()
-    exp = sensor_features(feeds).toPandas().set_index("BATCH_ID").sort_index()[got.columns]
-    assert list(got.index) == list(exp.index)
+    exp = sensor_features(feeds).toPandas().set_index("BATCH_ID").sort_index()
+    assert list(got.columns) == list(exp.columns) and list(got.index) == list(exp.index)
     for c in got.columns:
         a, b = got[c], exp[c]
         assert ((a - b).abs().fillna(0) < 1e-9).all() and (a.isna() == b.isna()).all(), c
