@@ -8,52 +8,44 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from qualivault import jobs
 from qualivault.functions.decision import ml_action
 from qualivault.plans import assistant, whatif
 from qualivault.plans.gold import BatchContext
 from qualivault.plans.model import ModelParams, train_release_model
+from qualivault.plans.warehouse import Warehouse
 from qualivault.sources.feeds import Feeds
 
 
-def route_one(text, context):
-    """The ordered keyword rules, written out in Python."""
-    m = text.lower()
-    has = bool(context)
-    for intent, words, needs in assistant.ROUTES:
-        if needs and not has:
-            continue
-        if any(w in m for w in words):
-            if intent in assistant.SPLIT_BY_CONTEXT:
-                return assistant.SPLIT_BY_CONTEXT[intent][0 if has else 1]
-            return intent
-    return "general"
-
-
-# Questions made up for the test: mixed case, padding, tabs, other languages, no topic.
+# Questions made up for the test, with the report that each should get: mixed case,
+# padding, tabs, other languages, no topic.
 QUESTIONS = [
-    ("Q1", "How do I IMPROVE this batch?", "PB-000-000001"),
-    ("Q2", "How do I improve this batch?", None),
-    ("Q3", "  Which batches FAILED last week?\t", None),
-    ("Q4", "show temperature excursions", "PB-000-000002"),
-    ("Q5", "show temperature excursions", ""),
-    ("Q6", "Wie viele Chargen?", None),
-    ("Q7", "kpi summary please", None),
-    ("Q8", "any deviation here?", None),
-    ("Q9", "what if I change the parameter", None),
-    ("Q10", "FDA compliance status", "PB-000-000003"),
-    ("Q11", "cfr references", None),
+    ("How do I IMPROVE this batch?", "PB-000-000001", "batch_improvement"),
+    ("How do I improve this batch?", None, "general"),
+    ("  Which batches FAILED last week?\t", None, "failed_batches"),
+    ("which batches were released", None, "released"),
+    ("show temperature excursions", "PB-000-000002", "temp_batch"),
+    ("show temperature excursions", "", "temp_all"),
+    ("Wie viele Chargen?", None, "general"),
+    ("kpi summary please", None, "kpi_summary"),
+    ("any deviation here?", None, "deviation_all"),
+    ("any deviation here?", "PB-000-000002", "deviation_batch"),
+    ("what if I change the parameter", None, "simulation_hint"),
+    ("FDA compliance status", "PB-000-000003", "fda_batch"),
+    ("cfr references", None, "fda_all"),
+    ("Why was this batch rejected?", "PB-000-000003", "batch_detail"),
+    ("total revenue and profit", None, "financial"),
+    ("compare the products", None, "product_analysis"),
+    ("which ones are at risk", None, "high_risk"),
+    (None, None, "general"),
 ]
 
 
-def test_routing_matches_python_rules(spark, sf001):
-    df = spark.createDataFrame(QUESTIONS, "QUESTION_ID string, QUESTION_TEXT string, BATCH_CONTEXT string")
-    got = {r.QUESTION_ID: r.INTENT for r in assistant.route_questions(df).collect()}
-    for qid, text, ctx in QUESTIONS:
-        assert got[qid] == route_one(text, ctx), (qid, text)
-    real = Feeds(spark, sf001).assistant_questions
-    routed = assistant.route_questions(real).toPandas().set_index("QUESTION_ID")
-    for r in real.toPandas().itertuples():
-        assert routed.INTENT[r.QUESTION_ID] == route_one(r.QUESTION_TEXT, r.BATCH_CONTEXT)
+def test_questions_reach_their_report(spark):
+    rows = [(str(i), text, batch) for i, (text, batch, _) in enumerate(QUESTIONS)]
+    df = spark.createDataFrame(rows, "QUESTION_ID string, QUESTION_TEXT string, BATCH_CONTEXT string")
+    got = {int(r.QUESTION_ID): r.INTENT for r in assistant.route_questions(df).collect()}
+    assert [got[i] for i in range(len(QUESTIONS))] == [intent for *_, intent in QUESTIONS]
 
 
 @pytest.fixture(scope="module")
@@ -138,14 +130,38 @@ def test_rescore_invariants(spark, odd):
         b = fact.loc[r.BATCH_ID]
         if b.STERILITY_FAIL_FLAG == 1 and b.ENDOTOXIN_FAIL_FLAG == 1:
             assert r.NEW_DECISION == "REJECT" and r.NEW_FAILURE_PROB == 1.0
-        elif b.HAS_AUTO_BLOCK_RULE == 1 or b.FDA_CRITICAL_VIOLATIONS >= 3:
-            assert r.NEW_DECISION == "REJECT"
-        elif b.MAX_HOLD_DAYS > 0 and r.NEW_ML_ACTION == "RELEASE":
-            assert r.NEW_DECISION == "HOLD"
-        else:
+        elif r.NEW_OVERRIDE_REASON is None:
             assert r.NEW_DECISION == r.NEW_ML_ACTION
+        else:
+            assert r.NEW_DECISION == ("HOLD" if r.NEW_OVERRIDE_REASON == "HOLD_DAYS_APPLIED" else "REJECT")
         assert r.ORIGINAL_DECISION == b.FINAL_DECISION
         assert abs(r.DELTA_PP - 100 * (r.NEW_FAILURE_PROB - b.FAILURE_PROBABILITY)) < 1e-9
         for c in ["REVENUE_DELTA", "PROFIT_DELTA", "PENALTY_DELTA"]:
             v = getattr(r, c)
             assert abs(v * 100 - round(v * 100)) < 1e-6
+
+
+def test_rules_are_matched_to_the_scenario(spark, ctx):
+    """A scenario without the cause of a block isn't blocked, and one that adds it is."""
+    rules = spark.createDataFrame([("FDA-PEN-003", "21 CFR 1", "Deviation", "CRITICAL", None, 10.0, 30.0, True, False, 0)],
+                                  "PENALTY_RULE_ID string, CFR_REFERENCE string, VIOLATION_TYPE string, VIOLATION_CATEGORY string, APPLICABLE_PRODUCT_TYPE string, "
+                                  "MIN_PENALTY_USD double, MAX_PENALTY_USD double, AUTO_BLOCK_RELEASE boolean, MANDATORY_CAPA boolean, REGULATORY_HOLD_DAYS int")
+    ids = [r.BATCH_ID for flag in ("> 0", "= 0") for r in ctx.quality.where(f"CRITICAL_DEVIATION_COUNT {flag}").orderBy("BATCH_ID").limit(1).collect()]
+    others = [o for o in whatif.OVERRIDE_COLUMNS if o != "CRITICAL_DEVIATIONS"]
+    scenarios = spark.createDataFrame([("cured", ids[0], 0), ("as it was", ids[0], None), ("worse", ids[1], 2)], "SCENARIO_ID string, BATCH_ID string, CRITICAL_DEVIATIONS int") \
+        .withColumns({o: F.lit(None).cast("double") for o in others})
+    features = whatif.scenario_features(whatif.effective_inputs(scenarios, ctx.quality), ctx.ml_input, ctx.quality)
+    got = {r.SCENARIO_ID: (r.HAS_AUTO_BLOCK_RULE, r.TOTAL_ESTIMATED_PENALTY_USD) for r in whatif.scenario_overrides(features, rules).collect()}
+    assert got == {"cured": (0, 0.0), "as it was": (1, 20.0), "worse": (1, 20.0)}
+
+
+def test_log_entries_add_up(spark, ctx, tmp_path):
+    rows = [("a", "RETEST", True, 0.3, 10.0, 5.0), ("b", "RETEST", True, 0.5, -2.0, 7.0), ("c", "REJECT", False, 0.9, 0.0, None)]
+    log = spark.createDataFrame(rows, "SIMULATION_ID string, SIM_ML_DECISION string, DECISION_CHANGED boolean, SIM_FAILURE_PROB double, DELTA_PP double, SIM_FINAL_PROFIT double")
+    wh = Warehouse(spark, str(tmp_path))
+    wh.append("GOLD", "BATCH_SIMULATION_LOG", log)
+    for _ in range(2):  # reading adds nothing
+        got = jobs.simulation_log_metrics(spark, wh.root).toPandas().set_index("SIM_ML_DECISION")
+        assert got.ROWS.to_dict() == {"RETEST": 2, "REJECT": 1} and got.SIM_FAILURE_PROB["RETEST"] == pytest.approx(0.4) and got.DELTA_PP["RETEST"] == 4
+    one = jobs.simulation_log_metrics(spark, wh.root, by=[], measures=["SIM_FINAL_PROFIT"], filters={"DECISION_CHANGED": True}).first()
+    assert (one.ROWS, one.SIM_FINAL_PROFIT) == (2, 12.0)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from qualivault.operators.dedupe import latest_per_key
-from qualivault.operators.metrics import metric_query
+from qualivault.operators.metrics import ADDED, Average, Catalogue, metric_query
 from qualivault.operators.ranking import number_rows
 from qualivault.operators.vault import mark_current, not_yet_stored
 
@@ -52,19 +52,22 @@ def test_not_yet_stored_is_null_safe(spark):
     assert got == [("A", "y"), ("C", None)]
 
 
+
+SALES = Catalogue(("PRODUCT_TYPE", "FINAL_DECISION"), {"FAILURE_PROBABILITY": Average(), "FINAL_PROFIT": ADDED})
+
+
 def test_metric_query_default_aggregations(spark):
     df = spark.createDataFrame(
         [("Oral", "RELEASE", 0.1, 100.0), ("Oral", "REJECT", 0.9, 50.0), ("Vaccine", "HOLD", 0.5, 10.0)],
         "PRODUCT_TYPE string, FINAL_DECISION string, FAILURE_PROBABILITY double, FINAL_PROFIT double")
     got = {r.PRODUCT_TYPE: r for r in metric_query(
-        df, ["PRODUCT_TYPE"], ["FAILURE_PROBABILITY", "FINAL_PROFIT"]).collect()}
+        df, SALES, ["PRODUCT_TYPE"], ["FAILURE_PROBABILITY", "FINAL_PROFIT"]).collect()}
     assert abs(got["Oral"].FAILURE_PROBABILITY - 0.5) < 1e-12 and got["Oral"].FINAL_PROFIT == 150.0
-    filtered = metric_query(df, [], ["FINAL_PROFIT"],
-                            filters=[F.col("FINAL_DECISION") != "REJECT"]).first()
+    filtered = metric_query(df, SALES, [], ["FINAL_PROFIT"], {"FINAL_DECISION": ["RELEASE", "HOLD"]}).first()
     assert filtered.FINAL_PROFIT == 110.0
 
 
 def test_metric_query_names_unknown_columns(spark):
     df = spark.createDataFrame([("Oral", 1.0)], "PRODUCT_TYPE string, FINAL_PROFIT double")
     with pytest.raises(KeyError, match="PLANT_ID"):
-        metric_query(df, ["PLANT_ID"])
+        metric_query(df, SALES, ["PLANT_ID"])
