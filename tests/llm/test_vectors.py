@@ -55,3 +55,26 @@ def test_repeated_rows_count_once(spark, block_rows):
     rows += rows[:5] + rows[:2] + rows[-1:]
     got = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), block_rows=block_rows)
     assert sorted(map(tuple, got.collect())) == expected(rows)
+
+
+def test_many_equal_vectors_are_compared_once(spark):
+    one, near, other = [1.0] * 8, [1.0] * 7 + [1.2], [1.0, -1.0] * 4
+    rows = [(i, one, 1) for i in range(30_000)] + [(i, near, 1) for i in range(30_000, 30_010)] + [(40_000, other, 1), (40_001, one, 2)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA))
+    links = {(r.n_links, r.component_id): r["count"] for r in got.groupBy("n_links", "component_id").count().collect()}
+    assert links == {(30_009, 0): 30_010, (0, 40_000): 1, (0, 40_001): 1}
+
+
+@pytest.mark.parametrize("common", [0.0, 0.5, 0.8])
+def test_pairs_at_the_limit_are_found(spark, common):
+    """Pairs at a cosine of just 0.98, among vectors that have much in common."""
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    x = unit(np.sqrt(common) * unit(np.ones(64)) + np.sqrt(1 - common) * unit(rng.standard_normal((1500, 64))))
+    aside = rng.standard_normal(x.shape)
+    aside = unit(aside - (aside * x).sum(1, keepdims=True) * x)
+    y = 0.9801 * x + np.sqrt(1 - 0.9801**2) * aside
+    rows = [(i, [float(v) for v in row], 1) for i, row in enumerate(np.concatenate([x, y]))]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    found = got.where("vec_id >= 1500 and component_id <= vec_id - 1500").count()
+    assert found >= 0.985 * 1500
