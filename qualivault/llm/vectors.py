@@ -30,7 +30,7 @@ from qualivault.llm.repeats import whole_groups
 
 COSINE = 0.98
 RECALL = 0.998
-MOST_TABLES = 96
+FIRST_TABLES, MOST_TABLES = 16, 128
 PIECE_BITS = 16
 SAMPLE_ROWS = 20_000
 BLOCK_ROWS = 512
@@ -69,16 +69,20 @@ def pieces(x: np.ndarray, mean: np.ndarray, directions: np.ndarray, bits: int =
 
 def tables_for(unit: np.ndarray, cosine: float, bits: int, recall: float) -> tuple[np.ndarray, np.ndarray]:
     """Mean and directions, with as many pieces as pairs at the limit need to share one with probability ``recall``."""
-    mean, directions = learn_rotations(unit, MOST_TABLES * bits)
     x = unit[:2000]
     aside = np.random.default_rng(11).standard_normal(x.shape)
     aside -= (aside * x).sum(1, keepdims=True) * x
     length = np.linalg.norm(aside, axis=1, keepdims=True)
     partner = cosine * x + np.sqrt(1 - cosine**2) * aside / np.where(length > 1e-9, length, 1)
-    shared = (pieces(x, mean, directions, bits) == pieces(partner, mean, directions, bits)).mean(0)
-    missed = np.cumprod(1 - np.minimum(shared, 1 - 1e-12))
-    tables = min(MOST_TABLES, int(np.count_nonzero(missed > 1 - recall)) + 1)
-    return mean, directions[:, :tables * bits]
+    most = FIRST_TABLES
+    while True:
+        mean, directions = learn_rotations(unit, most * bits)
+        shared = (pieces(x, mean, directions, bits) == pieces(partner, mean, directions, bits)).mean(0)
+        enough = np.flatnonzero(np.cumprod(1 - shared) <= 1 - recall)
+        if len(enough) or most >= MOST_TABLES:
+            tables = int(enough[0]) + 1 if len(enough) else most
+            return mean, directions[:, :tables * bits]
+        most *= 2
 
 
 def _codes(mean: np.ndarray, directions: np.ndarray, bits: int):
