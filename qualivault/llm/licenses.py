@@ -46,6 +46,23 @@ NOTICES = [
     ("EPL-1.0", "under the terms of the Eclipse Public License v1.0"),
     ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
     ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software"),
+    ("MIT", "licensed under the MIT License"),
+    ("MIT", "under the terms of the MIT License"),
+    ("Apache-2.0", "under the terms of the Apache License, Version 2.0"),
+    ("Apache-2.0", "the Apache 2.0 License"),
+    ("BSD-3-Clause", "the BSD 3-Clause License"),
+    ("BSD-2-Clause", "the BSD 2-Clause License"),
+    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
+    ("BSD-2-Clause", "SPDX-License-Identifier: BSD-2-Clause"),
+    ("GPL-2.0", "SPDX-License-Identifier: GPL-2.0"),
+    ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0"),
+    ("LGPL-2.1", "SPDX-License-Identifier: LGPL-2.1"),
+    ("LGPL-3.0", "SPDX-License-Identifier: LGPL-3.0"),
+    ("AGPL-3.0", "SPDX-License-Identifier: AGPL-3.0"),
+    ("MPL-2.0", "SPDX-License-Identifier: MPL-2.0"),
+    ("EPL-2.0", "SPDX-License-Identifier: EPL-2.0"),
+    ("BSL-1.0", "SPDX-License-Identifier: BSL-1.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 ]
 

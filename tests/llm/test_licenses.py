@@ -59,6 +59,9 @@ def test_tells_related_licences_apart(spark):
             ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."), ("AGPL-3.0", "Uses the GNU Affero General Public License version 3."),
             ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0 which is available at"), ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0 which"),
             ("BSL-1.0", "// Distributed under the Boost Software License, Version 1.0."),
+            ("MIT", "It is licensed under the MIT license."), ("MIT", "You may use it under the terms of the MIT license."),
+            ("Apache-2.0", "Code is under the Apache 2.0 license."), ("BSD-3-Clause", "See the BSD 3-Clause License"),
+            ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0"), ("GPL-3.0", "# SPDX-License-Identifier: GPL-3.0-or-later"),
             ("Zlib", "This software is provided 'as-is', without any express or implied\nwarranty. In no event will the authors be held liable for any damages\narising from the use of this software.")]
     docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
     assert sorted((r.doc_id, r.license) for r in find_licenses(docs).collect()) == [(i, name) for i, (name, _) in enumerate(rows)]
