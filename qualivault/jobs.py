@@ -691,9 +691,10 @@ def dashboard_report(spark, warehouse, report="batch_list_view"):
     return reports.REPORTS[report](reports.warehouse_context(Warehouse(spark, warehouse)))
 
 
-def stored_batch(spark, warehouse, batch_id: str):
-    """One batch's decision detail from the stored fact, which is ordered by batch."""
-    return views.batch_drilldown(Warehouse(spark, warehouse).read("GOLD", "BATCH_FACT"), batch_id)
+def stored_batch(spark, warehouse, batch_id: str | None = None):
+    """One batch's decision detail (by default the riskiest batch) from the stored fact, which is ordered by batch."""
+    fact = Warehouse(spark, warehouse).read("GOLD", "BATCH_FACT")
+    return views.batch_drilldown(fact, batch_id or riskiest_batch(fact))
 
 
 def remove_old_versions(spark, warehouse, keep_hours=0):
