@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from qualivault.llm import decontaminate
-from qualivault.llm.decontaminate import find_benchmark_text
+from qualivault.llm.decontaminate import clean_documents, find_benchmark_text
 
 
 def words(text):
@@ -33,7 +33,10 @@ def expected(docs, items, window):
     return sorted(out, key=str)
 
 
-def test_finds_every_window(spark):
+@pytest.mark.parametrize("block_bytes", [decontaminate.BLOCK_BYTES, 300])
+def test_finds_every_window(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(decontaminate, "PIECE_BYTES", block_bytes // 10)
     rng = random.Random(2)  # made-up texts
     text = lambda n: rng.choice([" ", ", ", "-"]).join(rng.choice(["The", "cat", "sät", "on", "9", "mat", "É"]) for _ in range(n))
     items = [(i, text(rng.choice([2, 4, 5, 9, 20]))) for i in range(12)] + [(50, None), (51, "..."), (10, text(6)), (None, text(7))]
@@ -47,17 +50,27 @@ def test_finds_every_window(spark):
     assert sorted(map(tuple, got.drop("items", "spans").collect()), key=str) == expected(docs, items, 5)
 
 
+def test_clean_documents_need_no_more_for_a_benchmark_in_blocks(spark, monkeypatch):
+    rng = random.Random(3)  # made-up texts
+    text = lambda n: " ".join(str(rng.randint(0, 99)) for _ in range(n))
+    items = spark.createDataFrame([(i, text(30)) for i in range(20)], "item_id long, text string")
+    copied = [r.text for r in items.collect()]
+    docs = [(i, text(50) + " " + (rng.choice(copied) if i % 3 == 0 else ""), {"a": i}) for i in range(60)] + [(None, None, None), (3, "", None)]
+    docs = spark.createDataFrame(docs, "k1 long, text string, tags map<string, int>")
+    whole = sorted(map(str, clean_documents(docs, items).collect()))
+    assert len(whole) == 42
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 400)
+    assert sorted(map(str, clean_documents(docs, items).collect())) == whole
+
+
 def test_spans_and_items(spark):
     got = find_benchmark_text(spark.createDataFrame([(1, "x A b, c d y a b c")], "doc_id long, text string"),
                               spark.createDataFrame([(7, "a b c d")], "item_id long, text string"), window=3).first()
     assert (got["items"], [tuple(s) for s in got.spans]) == (["7"], [(1, 5), (6, 9)])
 
 
-def test_empty_tables_and_oversized_benchmark(spark, monkeypatch):
+def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_benchmark_text(docs, none).first().n_hit == 0
     assert find_benchmark_text(docs.limit(0), none).collect() == []
-    monkeypatch.setattr(decontaminate, "MAX_BENCHMARK_BYTES", 3)
-    with pytest.raises(ValueError, match="executors hold at most"):
-        find_benchmark_text(docs, spark.createDataFrame([(1, "abcd")], "item_id long, text string"))
