@@ -1,6 +1,7 @@
 """Search for licence notices in texts.
 
-Notices are compared by shingles of five words.  Windows of a text retrieve the
+Notices are compared by shingles of five words; a shorter notice is one shingle of all
+its words.  Windows of a text retrieve the
 notices they may hold by MinHash: with 32 bands of one row, a window that shares
 a fifth of its shingles with a notice meets it in some band with probability
 0.999.  What is retrieved is then verified by exact containment.
@@ -11,7 +12,9 @@ text is read, and only the rare others are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qualivault.llm.frames import keep, row_key
@@ -19,7 +22,10 @@ from qualivault.llm.frames import keep, row_key
 SHINGLE = 5
 CONTAINMENT = 0.8
 BANDS = 32
-MAX_TEMPLATE_SHINGLES = 1_000_000
+#: More shingles than these aren't sent to every executor but joined by shuffles.
+MAX_SENT_SHINGLES = 1_000_000
+#: Up to so many notices, short ones are looked for only at words that one of them begins with.
+MAX_BEGINS = 10_000
 #: Notices by the identifier of their licence.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -63,6 +69,14 @@ NOTICES = [
     ("MPL-2.0", "SPDX-License-Identifier: MPL-2.0"),
     ("EPL-2.0", "SPDX-License-Identifier: EPL-2.0"),
     ("BSL-1.0", "SPDX-License-Identifier: BSL-1.0"),
+    ("MIT", "SPDX-License-Identifier: MIT"),
+    ("ISC", "SPDX-License-Identifier: ISC"),
+    ("Zlib", "SPDX-License-Identifier: Zlib"),
+    ("Unlicense", "SPDX-License-Identifier: Unlicense"),
+    ("GPL-3.0", "licensed under GPLv3"),
+    ("GPL-3.0", "licensed under the GPLv3"),
+    ("GPL-2.0", "licensed under GPLv2"),
+    ("GPL-2.0", "licensed under the GPLv2"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 ]
 
@@ -72,11 +86,24 @@ def notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(NOTICES, "license string, notice string")
 
 
-def _positions(rows: DataFrame, text: str, keys: list[str]) -> DataFrame:
-    """A row for every five consecutive words: place and hash.  Words are letters and digits in lower case."""
-    words = rows.select(*keys, F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)).alias("words")).where(F.size("words") >= SHINGLE)
-    at = F.transform(F.sequence(F.lit(1), F.size("words") - SHINGLE + 1), lambda i: F.xxhash64(F.slice("words", i, F.lit(SHINGLE))))
-    return words.select(*keys, F.posexplode(at).alias("at", "shingle"))
+def _words(rows: DataFrame, text: str, keys: list[str]) -> DataFrame:
+    """The words of a text: runs of letters and digits in lower case."""
+    return rows.select(*keys, F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)).alias("words"))
+
+
+def _positions(words: DataFrame, keys: list[str], widths: list[int | Column], begins: list[str] | None = None) -> DataFrame:
+    """A row for every run of so many words: width, place and hash.
+
+    Runs shorter than ``SHINGLE`` count only where they start with a word of ``begins``, if given.
+    """
+    def runs(width: int | Column) -> Column:
+        at = F.sequence(F.lit(1), F.size("words") - width + 1)
+        if begins is not None and width < SHINGLE:
+            at = F.filter(at, lambda i: F.element_at("words", i).isin(begins))
+        return F.when(F.size("words") >= width, F.transform(at, lambda i: F.struct(
+            F.lit(width).alias("width"), (i - 1).alias("at"), F.xxhash64(F.slice("words", i, F.lit(width))).alias("shingle"))))
+
+    return words.select(*keys, F.explode(F.array(*map(runs, widths))).alias("runs")).select(*keys, F.inline("runs"))
 
 
 def _min_hashes(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -92,36 +119,42 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None, id_col: s
     A row is a run of words (``start`` to ``end``, exclusive) that has at least
     ``containment`` of a notice's shingles.  Copies of a notice that follow each
     other within its length are one run.  ``templates`` has ``license`` and
-    ``notice``; ``NOTICES`` where it isn't given.
+    ``notice``, which may be a whole licence; ``NOTICES`` where it isn't given.
 
-    Texts that are null, empty or shorter than five words have no notices, and
-    templates like that find none.  Repeated rows count as one; null ids stay null.  Other columns are
-    ignored.  Raises ``ValueError`` beyond ``MAX_TEMPLATE_SHINGLES``, as every
-    executor holds the templates.
+    Texts that are null, empty or shorter than a notice don't have it, and
+    templates without words find none.  Repeated rows count as one; null ids stay null.  Other columns are
+    ignored.
     """
     templates = notices(docs.sparkSession) if templates is None else templates
-    wanted = keep(_positions(templates.select("license", "notice").distinct(), "notice", ["license", "notice"]))
-    if (n := wanted.count()) > MAX_TEMPLATE_SHINGLES:
-        raise ValueError(f"the templates have {n} shingles; executors hold at most {MAX_TEMPLATE_SHINGLES}")
-    sets = wanted.groupBy("license", "notice").agg(F.count_distinct("shingle").alias("n"), (F.max("at") + SHINGLE).alias("words"))
+    templates = templates.select("license", "notice").distinct().withColumn("template", F.xxhash64("license", "notice"))
+    words = _words(templates, "notice", ["template"]).where(F.size("words") > 0)
+    wanted = keep(_positions(words.withColumn("n_words", F.least(F.size("words"), F.lit(SHINGLE))), ["template"], [F.col("n_words")]))
     # windows of twice the notice's length, rounded up to a power of two, overlap by half
-    sized = sets.withColumn("step", F.pow(F.lit(2), F.ceil(F.log2("words"))).cast("int"))
-    steps = [r.step for r in sized.select("step").distinct().collect()] or [1]
+    sets = keep(wanted.groupBy("template", "width").agg(F.count_distinct("shingle").alias("n"), (F.max("at") + F.col("width")).alias("words"))
+                .withColumn("step", F.pow(F.lit(2), F.ceil(F.log2("words"))).cast("int")))
+    n_shingles, n_sets = wanted.count(), sets.count()
+    send = F.broadcast if max(n_shingles, BANDS * n_sets) <= MAX_SENT_SHINGLES else lambda rows: rows
+    steps = {r.width: sorted(r.steps) for r in sets.groupBy("width").agg(F.collect_set("step").alias("steps")).collect()} or {SHINGLE: [1]}
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    rows = rows.select(*row_key(F.col("doc_id"), F.col("text")), "doc_id", "text")
-    known = keep(_positions(rows, "text", ["k1", "k2", "doc_id"]).join(F.broadcast(wanted.select("shingle").distinct()), "shingle").distinct())
-    windows = (known.withColumn("step", F.explode(F.array(*(F.lit(s) for s in sorted(steps)))))
+    texts = _words(rows.select(*row_key(F.col("doc_id"), F.col("text")), "doc_id", "text"), "text", ["k1", "k2", "doc_id"])
+    begins = None
+    if n_sets <= MAX_BEGINS:
+        short = words.where(F.size("words") < SHINGLE).select(F.element_at("words", 1).alias("word")).distinct()
+        begins = [r.word for r in short.collect()]
+    known = keep(_positions(texts, ["k1", "k2", "doc_id"], list(steps), begins).join(send(wanted.select("width", "shingle").distinct()), ["width", "shingle"]).distinct())
+    own_steps = reduce(lambda other, width: F.when(F.col("width") == width, F.array(*map(F.lit, steps[width]))).otherwise(other), steps, F.lit(None))
+    windows = (known.withColumn("step", F.explode(own_steps))
                .withColumn("window", F.explode(F.array(F.floor(F.col("at") / F.col("step")), F.floor(F.col("at") / F.col("step")) - 1))))
-    bands = _min_hashes(windows, ["k1", "k2", "step", "window"])
-    of_notices = _min_hashes(wanted.join(sized, ["license", "notice"]), ["license", "notice", "step"])
-    candidates = bands.join(F.broadcast(of_notices), ["step", "band", "low"]).select("k1", "k2", "license", "notice").distinct()
+    bands = _min_hashes(windows, ["k1", "k2", "width", "step", "window"])
+    of_notices = _min_hashes(wanted.join(sets, ["template", "width"]), ["template", "width", "step"])
+    candidates = bands.join(send(of_notices), ["width", "step", "band", "low"]).select("k1", "k2", "template").distinct()
 
-    shared = (known.join(F.broadcast(wanted.select("license", "notice", "shingle").distinct()), "shingle")
-              .join(candidates, ["k1", "k2", "license", "notice"], "left_semi").join(F.broadcast(sets), ["license", "notice"]))
-    in_text = Window.partitionBy("k1", "k2", "license", "notice").orderBy("at")
+    shared = (known.join(send(wanted.select("template", "width", "shingle").distinct()), ["width", "shingle"])
+              .join(candidates, ["k1", "k2", "template"], "left_semi").join(send(sets.select("template", "n", "words")), "template"))
+    in_text = Window.partitionBy("k1", "k2", "template").orderBy("at")
     runs = (shared.withColumn("new", F.coalesce(F.col("at") - F.lag("at").over(in_text) > F.col("words"), F.lit(True)).cast("int"))
             .withColumn("run", F.sum("new").over(in_text)))
-    return (runs.groupBy("k1", "k2", "license", "notice", "run")
-            .agg(F.first("doc_id").alias("doc_id"), F.min("at").alias("start"), (F.max("at") + SHINGLE).alias("end"), (F.count_distinct("shingle") / F.first("n")).alias("containment"))
-            .where(F.col("containment") >= containment).select("doc_id", "license", "notice", "start", "end", "containment"))
+    return (runs.groupBy("k1", "k2", "template", "run")
+            .agg(F.first("doc_id").alias("doc_id"), F.min("at").alias("start"), F.max(F.col("at") + F.col("width")).alias("end"), (F.count_distinct("shingle") / F.first("n")).alias("containment"))
+            .where(F.col("containment") >= containment).join(templates, "template").select("doc_id", "license", "notice", "start", "end", "containment"))
