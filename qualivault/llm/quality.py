@@ -175,10 +175,15 @@ def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return keep(rows.mapInArrow(_features, "doc_id long, " + ", ".join(f"{f} double" for f in FEATURES)))
 
 
+def _labelled(rows: DataFrame, labels: DataFrame, id_col: str, quality_col: str) -> DataFrame:
+    """Rows with a label that are not held out, and their ``quality``."""
+    marks = labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(quality_col).cast("int").alias("quality")).where("quality in (0, 1)")
+    return rows.where(~held_out(F.col("doc_id"))).join(marks, "doc_id")
+
+
 def learn(features: DataFrame, labels: DataFrame, id_col: str, quality_col: str, sample_rows: int) -> Model:
     """The model, from a bounded sample of the labelled documents that are not held out."""
-    marks = labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(quality_col).cast("int").alias("quality")).where("quality in (0, 1)")
-    known = features.where(~held_out(F.col("doc_id"))).join(marks, "doc_id")
+    known = _labelled(features, labels, id_col, quality_col)
     learned = np.array([list(r) for r in sample(known, "quality", sample_rows).select(*FEATURES, "quality").collect()], float).reshape(-1, len(FEATURES) + 1)
     learned = learned[np.lexsort(learned.T)]
     return fit(learned[:, :-1], learned[:, -1])
@@ -205,5 +210,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 def good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", quality_col: str = "quality",
                    threshold: float = THRESHOLD, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The documents that ``score_quality`` predicts to be good, with all their columns."""
-    model = docs.sparkSession.sparkContext.broadcast(learn(_rows(docs, id_col, text_col), labels, id_col, quality_col, sample_rows))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    # the sample is drawn from ids alone, so only its own texts are worked on before all are scored
+    ids = sample(_labelled(rows.select("doc_id"), labels, id_col, quality_col), "quality", sample_rows).select("doc_id").distinct()
+    chosen = _rows(rows.join(F.broadcast(keep(ids)), "doc_id", "left_semi"), "doc_id", "text")
+    model = docs.sparkSession.sparkContext.broadcast(learn(chosen, labels, id_col, quality_col, sample_rows))
     return filtered(docs, text_col, lambda texts: model.value.score(text_features(texts)) >= threshold)
