@@ -3,7 +3,8 @@
 A batch's features follow from sums over its current readings.  A reading that is sent
 again adds its new copy to these sums and takes the earlier one back.  The sums are exact
 decimals, so what is taken back leaves no trace, and they can be stored as differences:
-one small table for each delivery or micro-batch, added up when features are read.
+one small table for each delivery or micro-batch, added up when features are read.  Once
+there are ``MERGE_AT`` of them, one table with their sums takes their place.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from qualivault.plans.landing import LandedFeeds
 from qualivault.plans.warehouse import Warehouse, part_id
 
 FEATURE, TOTALS = "FEATURE", "SENSOR_TOTALS"
+MERGE_AT, MERGED = 16, "-merged"
 ORDER = ["INGESTED_AT", "_RAW_LOAD_TS"]
 COPY = ["READING_ID", *ORDER, *SENSOR_COLUMNS]
 #: Values count to six decimals and up to a billion.
@@ -40,9 +42,34 @@ def reading_totals(readings: DataFrame, sign: str = "SIGN") -> DataFrame:
         *[total(F.col(c).cast("int")).alias(c) for c in COUNTS])
 
 
+def _added_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("BATCH_ID").agg(*[F.sum(c).alias(c) for c in totals.columns if c != "BATCH_ID"])
+
+
+def add_totals(wh: Warehouse, layer: str, totals: DataFrame, load_id: str, state: str = "") -> None:
+    """Store how sums change.  Ids of loads begin with the ``state`` that they belong to and sort by age."""
+    wh.append(layer, TOTALS, totals, load_id)
+    loads = _current_loads(wh, layer, state)
+    if len(loads) >= MERGE_AT:
+        wh.append(layer, TOTALS, _added_up(read_totals(wh, layer, state)), loads[-1] + MERGED)
+
+
+def _current_loads(wh: Warehouse, layer: str, state: str) -> list[str]:
+    """The last table of merged sums, if there is one, and all loads after it."""
+    loads = [load for load in wh.loads(layer, TOTALS) if load.startswith(state)]
+    merged = [i for i, load in enumerate(loads) if load.endswith(MERGED)]
+    return loads[merged[-1]:] if merged else loads
+
+
+def read_totals(wh: Warehouse, layer: str, state: str = "") -> DataFrame:
+    """The stored sums, in parts."""
+    loads = _current_loads(wh, layer, state)
+    return wh.read_appended(layer, TOTALS, with_load_id=True).where(F.col("LOAD_ID").isin(loads)).drop("LOAD_ID")
+
+
 def features_from_totals(totals: DataFrame) -> DataFrame:
     """The columns of the sensor aggregates, from sums in any number of parts."""
-    sums = totals.groupBy("BATCH_ID").agg(*[F.sum(c).alias(c) for c in totals.columns if c != "BATCH_ID"]).where("READINGS > 0")
+    sums = _added_up(totals).where("READINGS > 0")
     n, total, squares = F.col("TEMPS"), F.col("TEMP_SUM"), F.col("TEMP_SQUARES")
     exact = (n.cast("decimal(10,0)") * squares.try_cast("decimal(27,12)")) - total.try_cast("decimal(18,6)") * total.try_cast("decimal(18,6)")
     rough = n * squares.cast("double") - total.cast("double") ** 2
@@ -77,10 +104,9 @@ def stored_sensor_features(feeds: LandedFeeds, wh: Warehouse) -> DataFrame:
     """
     parts = {part_id(part): part for part in feeds.parts("sensor_readings")}
     state = f"{next(iter(parts))}+"  # loads are named after the table's first part and the last one taken in
-    done = [load.removeprefix(state) for load in wh.loads(FEATURE, TOTALS) if load.startswith(state)]
+    done = [load.removeprefix(state).removesuffix(MERGED) for load in wh.loads(FEATURE, TOTALS) if load.startswith(state)]
     new = feeds.after("sensor_readings", parts[max(done)] if done else None)
     if new:
         earlier = feeds.read("sensor_readings", list(parts.values())[:-len(new)]) if done else None
-        wh.append(FEATURE, TOTALS, changed_totals(feeds.read("sensor_readings", new), earlier), state + part_id(new[-1]))
-    rows = wh.read_appended(FEATURE, TOTALS, with_load_id=True)
-    return features_from_totals(rows.where(F.col("LOAD_ID").startswith(state)).drop("LOAD_ID"))
+        add_totals(wh, FEATURE, changed_totals(feeds.read("sensor_readings", new), earlier), state + part_id(new[-1]), state)
+    return features_from_totals(read_totals(wh, FEATURE, state))

@@ -30,12 +30,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from qualivault.plans import silver
 from qualivault.plans.features import SENSOR_COLUMNS
-from qualivault.plans.sensor_totals import ORDER, features_from_totals, reading_totals
+from qualivault.plans.sensor_totals import ORDER, TOTALS, add_totals, features_from_totals, read_totals, reading_totals
 from qualivault.plans.warehouse import Warehouse, new_id, utc_now
 from qualivault.sources.feeds import FEED_SPECS, Feeds
 
 SENSOR_OBJECTS = ["HUB_SENSOR", "LNK_BATCH_SENSOR", "SAT_SENSOR"]
-STREAM, TOTALS = "STREAM", "SENSOR_TOTALS"
+STREAM = "STREAM"
 READING = "BATCH_ID string, SENSOR_TYPE string, SENSOR_VALUE double, THRESHOLD_MIN double, THRESHOLD_MAX double, IS_OUT_OF_RANGE string"
 
 
@@ -83,11 +83,11 @@ def latest_copy(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState) -
         yield pd.DataFrame(counted, columns=[*SENSOR_COLUMNS, "SIGN"])
 
 
-def add_totals(changes: DataFrame, batch_id: int, wh: Warehouse) -> None:
+def store_changes(changes: DataFrame, batch_id: int, wh: Warehouse) -> None:
     """Store what a micro-batch changes; one that is replayed after a restart is stored once."""
     name = f"{batch_id:020d}"
     if not any(load.startswith(name) for load in wh.loads(STREAM, TOTALS)):
-        wh.append(STREAM, TOTALS, reading_totals(changes), f"{name}-{new_id()}")
+        add_totals(wh, STREAM, reading_totals(changes), f"{name}-{new_id()}")
 
 
 def start_feature_stream(spark: SparkSession, landing_dir: str, wh: Warehouse, checkpoint: str,
@@ -98,14 +98,14 @@ def start_feature_stream(spark: SparkSession, landing_dir: str, wh: Warehouse, c
                .select("READING_ID", *times, *SENSOR_COLUMNS).groupBy("READING_ID")
                .applyInPandasWithState(latest_copy, f"{READING}, SIGN int", f"{', '.join(f'{c} long' for c in ORDER)}, {READING}", "append",
                                        GroupStateTimeout.NoTimeout))
-    return (changes.writeStream.outputMode("append").foreachBatch(lambda rows, batch_id: add_totals(rows, batch_id, wh))
+    return (changes.writeStream.outputMode("append").foreachBatch(lambda rows, batch_id: store_changes(rows, batch_id, wh))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def streamed_sensor_features(wh: Warehouse, batch_master: DataFrame) -> DataFrame:
     """The sensor features of batches known to the batch master, as of the last micro-batch."""
     ids = batch_master.select("BATCH_ID").where(F.col("BATCH_ID").isNotNull()).distinct()
-    return features_from_totals(wh.read_appended(STREAM, TOTALS)).join(ids, "BATCH_ID", "left_semi")
+    return features_from_totals(read_totals(wh, STREAM)).join(ids, "BATCH_ID", "left_semi")
 
 
 def stream_object_counts(wh: Warehouse) -> DataFrame:

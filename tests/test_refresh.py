@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from qualivault import jobs
-from qualivault.plans import config, landing, refresh, reports
+from qualivault.plans import config, landing, refresh, reports, sensor_totals
 from qualivault.plans.gold import BatchContext
 from qualivault.plans.model import ModelParams, train_release_model
 from qualivault.plans import silver, warehouse
@@ -148,8 +148,9 @@ def same_rows(a, b):
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-def test_second_delivery_is_read_alone(spark, odd, small_model, tmp_path):
+def test_second_delivery_is_read_alone(spark, odd, small_model, tmp_path, monkeypatch):
     """A refresh after new readings gives what one refresh with all of them does, without reading the earlier ones again."""
+    monkeypatch.setattr(sensor_totals, "MERGE_AT", 2)
     sources, time = Feeds(spark, odd), F.col("_RAW_LOAD_TS")
     cutoff = F.lit("2026-07-01").cast("timestamp_ntz")
     wh, whole = Warehouse(spark, str(tmp_path / "two")), Warehouse(spark, str(tmp_path / "one"))
@@ -164,6 +165,7 @@ def test_second_delivery_is_read_alone(spark, odd, small_model, tmp_path):
     landing.ingest_raw_feeds(sources, whole)
     silver.load_vault(landing.raw_feeds(whole), whole)
     refresh.build_features(landing.raw_feeds(whole), whole)
+    assert [load.endswith("-merged") for load in wh.loads("FEATURE", "SENSOR_TOTALS")] == [False, False, True]
     for name in VAULT_NAMES[:-1]:
         keys = list(next(o.keys for o in silver.VAULT_OBJECTS if o.name == name))
         assert same_rows(*(w.read_appended("SILVER", name).select(keys) for w in (wh, whole))), name

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from qualivault.plans import silver
+from qualivault.plans import sensor_totals, silver
 from qualivault.plans.features import sensor_features
 from qualivault.plans.warehouse import Warehouse
 from qualivault.sources.feeds import Feeds
@@ -61,7 +61,9 @@ def test_vault_stream_equals_batch_load(spark, feeds):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
 
 
-def test_feature_stream_equals_batch_features(spark, feeds):
+@pytest.mark.parametrize("merge_at", [2, 3])
+def test_feature_stream_equals_batch_features(spark, feeds, monkeypatch, merge_at):
+    monkeypatch.setattr(sensor_totals, "MERGE_AT", merge_at)
     wh = run(spark, feeds.sensor_readings, S.start_feature_stream, chunks=4)
     got = S.streamed_sensor_features(wh, feeds.batch_master).toPandas().set_index("BATCH_ID").sort_index()
     exp = sensor_features(feeds).toPandas().set_index("BATCH_ID").sort_index()
