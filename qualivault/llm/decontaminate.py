@@ -174,7 +174,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
     Null and empty texts have no words, and items without words find nothing.
     Repeated rows are judged alike, one by one; null ids stay null.  Other
     columns are ignored.  The benchmark may have any size; the documents are
-    read once for every ``BLOCK_BYTES`` of it.
+    read once for each of its blocks.
     """
     blocks = _blocks(benchmark, item_id_col, item_text_col, window)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
