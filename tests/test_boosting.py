@@ -46,3 +46,14 @@ def test_one_split_follows_from_the_sums(spark):
 def test_a_sample_bounds_what_is_fitted(rows):
     small = fit_trees(rows, FEATURES, "y", "w", "id", TreeParams(trees=3, max_rows=100))
     assert len(small.value) == 3
+
+
+def test_rows_in_many_tasks_are_all_learned_from(spark, rows):
+    # without drawing rows, sums over partitions are those of one task, up to rounding
+    params = dict(trees=5, max_depth=3, learning_rate=0.3, row_subsample=1)
+    alone, together = (fit_trees(rows, FEATURES, "y", "w", "id", TreeParams(task_rows=n, **params)) for n in (1500, 1000))
+    assert (alone.feature == together.feature).all() and (alone.threshold == together.threshold).all()
+    assert together.value == pytest.approx(alone.value) and together.gain == pytest.approx(alone.gain)
+    drawn = fit_trees(rows, FEATURES, "y", "w", "id", TreeParams(trees=15, max_depth=3, learning_rate=0.6, task_rows=1000))
+    scored = rows.select("y", probability(drawn, FEATURES).alias("p")).toPandas()
+    assert ((scored.p > 0.5) == (scored.y == 1)).mean() > 0.97
