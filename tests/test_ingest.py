@@ -132,3 +132,12 @@ def test_stopped_landing_leaves_nothing(spark, tmp_path):
         landing.land_delivery(wh, broken)
     assert wh.current_version("RAW", SPEC.name) == []
     assert landing.land_delivery(wh, good).where(F.col("FEED") == SPEC.name).first().ROWS_LOADED == 4
+
+
+def test_files_are_split_unless_a_text_goes_on_in_the_next_line(spark, tmp_path):
+    # made-up rows: only the second file has a line break inside a text
+    plain, broken = tmp_path / "a.csv", tmp_path / "b.csv"
+    plain.write_text('"X","Y"\n"1","a ""quoted"" text"\n')
+    broken.write_text('"X","Y"\n"1","first line\n\nthird line"\n')
+    assert not ingest.has_line_breaks(spark, [str(plain)])
+    assert ingest.has_line_breaks(spark, [str(plain), str(broken)])
