@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from qualivault.operators.boosting import TreeParams, fit_trees, load_trees, probability, save_trees
+from qualivault.operators.boosting import TreeParams, _grow, _Layout, _Rows, fit_trees, load_trees, probability, save_trees
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +57,24 @@ def test_rows_in_many_tasks_are_all_learned_from(spark, rows):
     drawn = fit_trees(rows, FEATURES, "y", "w", "id", TreeParams(trees=15, max_depth=3, learning_rate=0.6, task_rows=1000))
     scored = rows.select("y", probability(drawn, FEATURES).alias("p")).toPandas()
     assert ((scored.p > 0.5) == (scored.y == 1)).mean() > 0.97
+
+
+def test_a_level_adds_up_only_the_lighter_child_of_each_node():
+    rng = np.random.default_rng(2)
+    binned = rng.integers(0, 8, (4, 1000)).astype(np.uint8)
+    params = TreeParams(max_depth=4, row_subsample=1, feature_subsample=1)
+    layout = _Layout([np.arange(7.0)] * 4)
+    rows = _Rows(layout, binned, (binned[0] > 5) * 1.0, np.ones(1000)).begin(0, 2.0**-40, params)
+    added = []
+
+    def sums(split, level, counted):
+        found = rows.sums(split, level, counted)
+        added.append(int(counted[rows.node].sum()))
+        return found
+
+    split, value = _grow(sums, layout, rows.features, params)
+    assert split[:2, 0].tolist() == [0, 5] and added[0] == 1000 and max(added[1:]) <= 500
+    # a leaf's value follows from all of its rows, added up or not
+    rows.add(split, value, params)
+    g, h = (np.bincount(np.unique(rows.margin, return_inverse=True)[1], x) for x in rows.slopes)
+    assert np.unique(rows.margin) == pytest.approx(-np.sign(g) * np.maximum(abs(g) - 0.05, 0) / (h + 1) * 0.05)
