@@ -66,13 +66,17 @@ def sat_versions(source: DataFrame, key: str, hash_name: str, version_cols: Sequ
                        F.lit(record_source).alias("RECORD_SOURCE"))
 
 
-def not_yet_stored(candidates: DataFrame, existing: DataFrame | None,
-                   keys: Sequence[str]) -> DataFrame:
-    """Candidates whose ``keys`` (compared null-safely) the target does not hold."""
+def not_yet_stored(candidates: DataFrame, existing: DataFrame | None, keys: Sequence[str],
+                   never_null: bool = False) -> DataFrame:
+    """Candidates whose ``keys`` the target does not hold.
+
+    They are compared null-safely, unless they are ``never_null``: then candidates that were
+    grouped by the keys are matched where they are, without another shuffle.
+    """
     if existing is None:
         return candidates
-    stored = existing.select(*keys).distinct()
-    cond = [candidates[k].eqNullSafe(stored[k]) for k in keys]
+    stored = existing.select(*keys)
+    cond = [candidates[k] == stored[k] if never_null else candidates[k].eqNullSafe(stored[k]) for k in keys]
     return candidates.join(stored, cond, "left_anti")
 
 

@@ -39,6 +39,10 @@ class VaultObject:
     keys: tuple[str, ...]
     feeds: tuple[str, ...]
 
+    def new_rows(self, candidates: DataFrame, existing: DataFrame | None) -> DataFrame:
+        """Candidates that the object does not hold yet.  Keys of hubs and links are never null."""
+        return V.not_yet_stored(candidates, existing, self.keys, never_null=not self.name.startswith("SAT_"))
+
 
 def _hub(feed, key, hash_name, source):
     def build(feeds: Feeds, existing: DataFrame | None, as_of: datetime) -> DataFrame:
@@ -135,69 +139,69 @@ def _rule_link(feeds, existing, as_of, sensor_links=None):
 
 
 VAULT_OBJECTS: list[VaultObject] = [
-    VaultObject("HUB_BATCH", _hub_batch, ("HK_BATCH",), ("batch_master",)),
+    VaultObject("HUB_BATCH", _hub_batch, ("BATCH_ID",), ("batch_master",)),
     VaultObject("HUB_PRODUCT", _hub("batch_master", "PRODUCT_ID", "HK_PRODUCT", "MES::batch_master"),
-                ("HK_PRODUCT",), ("batch_master",)),
+                ("PRODUCT_ID",), ("batch_master",)),
     VaultObject("HUB_CUSTOMER", _hub("customer_agreements", "CUSTOMER_ID", "HK_CUSTOMER",
-                                     "CRM::customer_agreements"), ("HK_CUSTOMER",), ("customer_agreements",)),
+                                     "CRM::customer_agreements"), ("CUSTOMER_ID",), ("customer_agreements",)),
     VaultObject("HUB_AGREEMENT", _hub("customer_agreements", "AGREEMENT_ID", "HK_AGREEMENT",
-                                      "CRM::customer_agreements"), ("HK_AGREEMENT",), ("customer_agreements",)),
+                                      "CRM::customer_agreements"), ("AGREEMENT_ID",), ("customer_agreements",)),
     VaultObject("HUB_SENSOR", _hub("sensor_readings", "SENSOR_ID", "HK_SENSOR",
-                                   "IOT::sensor_readings"), ("HK_SENSOR",), ("sensor_readings",)),
+                                   "IOT::sensor_readings"), ("SENSOR_ID",), ("sensor_readings",)),
     VaultObject("HUB_LAB_TEST", _hub("lab_tests", "TEST_ID", "HK_LAB_TEST", "LIMS::lab_tests"),
-                ("HK_LAB_TEST",), ("lab_tests",)),
+                ("TEST_ID",), ("lab_tests",)),
     VaultObject("HUB_DEVIATION", _hub("deviations", "DEVIATION_ID", "HK_DEVIATION",
-                                      "QMS::deviations"), ("HK_DEVIATION",), ("deviations",)),
+                                      "QMS::deviations"), ("DEVIATION_ID",), ("deviations",)),
     VaultObject("HUB_FDA_RULE", _hub("penalty_rules", "PENALTY_RULE_ID", "HK_FDA_RULE",
-                                     "FDA::penalty_rules"), ("HK_FDA_RULE",), ("penalty_rules",)),
-    VaultObject("SAT_BATCH", _sat_batch, ("HK_BATCH", "LOAD_DATE", "UPDATED_AT"), ("batch_master",)),
-    VaultObject("SAT_PRODUCT", _sat_product, ("HK_PRODUCT", "PRODUCT_NAME", "PRODUCT_TYPE"), ("batch_master",)),
+                                     "FDA::penalty_rules"), ("PENALTY_RULE_ID",), ("penalty_rules",)),
+    VaultObject("SAT_BATCH", _sat_batch, ("BATCH_ID", "LOAD_DATE", "UPDATED_AT"), ("batch_master",)),
+    VaultObject("SAT_PRODUCT", _sat_product, ("PRODUCT_ID", "PRODUCT_NAME", "PRODUCT_TYPE"), ("batch_master",)),
     VaultObject("SAT_CUSTOMER", _sat_customer,
-                ("HK_CUSTOMER", "CUSTOMER_NAME", "CUSTOMER_TYPE", "REGULATORY_MARKET"), ("customer_agreements",)),
+                ("CUSTOMER_ID", "CUSTOMER_NAME", "CUSTOMER_TYPE", "REGULATORY_MARKET"), ("customer_agreements",)),
     VaultObject("SAT_AGREEMENT", _sat_by_load(
         "customer_agreements", "AGREEMENT_ID", "HK_AGREEMENT",
         ["CUSTOMER_ID", "PRODUCT_ID", "AGREED_QTY", "UNIT_PRICE", "TOTAL_VALUE",
          "PENALTY_PCT_PER_DAY", "MAX_PENALTY_PCT", "STATUS", "CONTRACT_START_DATE",
-         "CONTRACT_END_DATE"], "CRM::customer_agreements"), ("HK_AGREEMENT", "LOAD_DATE"), ("customer_agreements",)),
+         "CONTRACT_END_DATE"], "CRM::customer_agreements"), ("AGREEMENT_ID", "LOAD_DATE"), ("customer_agreements",)),
     VaultObject("SAT_BATCH_FULFILLMENT", _sat_fulfillment, ("FULFILLMENT_ID", "LOAD_DATE"), ("batch_fulfillment",)),
     VaultObject("SAT_MATERIAL_COST", _sat_material, ("MATERIAL_ID", "LOAD_DATE"), ("material_purchases",)),
     VaultObject("SAT_FDA_RULE", _sat_by_load(
         "penalty_rules", "PENALTY_RULE_ID", "HK_FDA_RULE",
         ["CFR_REFERENCE", "VIOLATION_TYPE", "VIOLATION_CATEGORY", "APPLICABLE_PRODUCT_TYPE",
          "MIN_PENALTY_USD", "MAX_PENALTY_USD", "AUTO_BLOCK_RELEASE", "MANDATORY_CAPA",
-         "REGULATORY_HOLD_DAYS", "IS_ACTIVE"], "FDA::penalty_rules"), ("HK_FDA_RULE", "LOAD_DATE"), ("penalty_rules",)),
-    VaultObject("SAT_SENSOR", _sat_sensor, ("HK_SENSOR", "SENSOR_TYPE", "LOCATION"), ("sensor_readings",)),
+         "REGULATORY_HOLD_DAYS", "IS_ACTIVE"], "FDA::penalty_rules"), ("PENALTY_RULE_ID", "LOAD_DATE"), ("penalty_rules",)),
+    VaultObject("SAT_SENSOR", _sat_sensor, ("SENSOR_ID", "SENSOR_TYPE", "LOCATION"), ("sensor_readings",)),
     VaultObject("SAT_LAB_TEST", _sat_by_load(
         "lab_tests", "TEST_ID", "HK_LAB_TEST",
         ["TEST_NAME", "TEST_CATEGORY", "TEST_RESULT", "SPEC_MIN", "SPEC_MAX", "RESULT_STATUS",
-         "REPEAT_TEST_FLAG"], "LIMS::lab_tests"), ("HK_LAB_TEST", "LOAD_DATE"), ("lab_tests",)),
+         "REPEAT_TEST_FLAG"], "LIMS::lab_tests"), ("TEST_ID", "LOAD_DATE"), ("lab_tests",)),
     VaultObject("SAT_DEVIATION", _sat_by_load(
         "deviations", "DEVIATION_ID", "HK_DEVIATION",
         ["DEVIATION_TYPE", "SEVERITY", "CAPA_STATUS", "DETECTED_STAGE"], "QMS::deviations"),
-        ("HK_DEVIATION", "LOAD_DATE"), ("deviations",)),
+        ("DEVIATION_ID", "LOAD_DATE"), ("deviations",)),
     VaultObject("LNK_BATCH_PRODUCT", _link("batch_master", ["BATCH_ID", "PRODUCT_ID"],
                                            ["HK_BATCH", "HK_PRODUCT"], "MES::batch_master"),
-                ("HK_LINK",), ("batch_master",)),
+                ("BATCH_ID", "PRODUCT_ID"), ("batch_master",)),
     VaultObject("LNK_CUSTOMER_AGREEMENT", _link(
         "customer_agreements", ["CUSTOMER_ID", "AGREEMENT_ID"], ["HK_CUSTOMER", "HK_AGREEMENT"],
-        "CRM::customer_agreements"), ("HK_LINK",), ("customer_agreements",)),
+        "CRM::customer_agreements"), ("CUSTOMER_ID", "AGREEMENT_ID"), ("customer_agreements",)),
     VaultObject("LNK_AGREEMENT_PRODUCT", _link(
         "customer_agreements", ["AGREEMENT_ID", "PRODUCT_ID"], ["HK_AGREEMENT", "HK_PRODUCT"],
-        "CRM::customer_agreements"), ("HK_LINK",), ("customer_agreements",)),
+        "CRM::customer_agreements"), ("AGREEMENT_ID", "PRODUCT_ID"), ("customer_agreements",)),
     VaultObject("LNK_BATCH_AGREEMENT", _link(
         "batch_fulfillment", ["BATCH_ID", "AGREEMENT_ID", "PRODUCT_ID"],
         ["HK_BATCH", "HK_AGREEMENT", "HK_PRODUCT"], "ERP::batch_fulfillment", where=_fulfilled),
-        ("HK_LINK",), ("batch_fulfillment",)),
+        ("BATCH_ID", "AGREEMENT_ID", "PRODUCT_ID"), ("batch_fulfillment",)),
     VaultObject("LNK_BATCH_SENSOR", _link(
         "sensor_readings", ["BATCH_ID", "SENSOR_ID"], ["HK_BATCH", "HK_SENSOR"],
-        "IOT::sensor_readings"), ("HK_LINK",), ("sensor_readings",)),
+        "IOT::sensor_readings"), ("BATCH_ID", "SENSOR_ID"), ("sensor_readings",)),
     VaultObject("LNK_BATCH_LAB_TEST", _link("lab_tests", ["BATCH_ID", "TEST_ID"],
                                             ["HK_BATCH", "HK_LAB_TEST"], "LIMS::lab_tests"),
-                ("HK_LINK",), ("lab_tests",)),
+                ("BATCH_ID", "TEST_ID"), ("lab_tests",)),
     VaultObject("LNK_BATCH_DEVIATION", _link("deviations", ["BATCH_ID", "DEVIATION_ID"],
                                              ["HK_BATCH", "HK_DEVIATION"], "QMS::deviations"),
-                ("HK_LINK",), ("deviations",)),
-    VaultObject("LNK_BATCH_FDA_RULE", _rule_link, ("HK_LINK",),
+                ("BATCH_ID", "DEVIATION_ID"), ("deviations",)),
+    VaultObject("LNK_BATCH_FDA_RULE", _rule_link, ("BATCH_ID", "PENALTY_RULE_ID"),
                 ("batch_master", "sensor_readings", "lab_tests", "deviations", "penalty_rules")),
 ]
 
@@ -215,7 +219,7 @@ class VaultLoadError(RuntimeError):
 def load_object(obj: VaultObject, feeds: Feeds, wh: Warehouse, as_of: datetime) -> int:
     existing = wh.read_appended(SILVER, obj.name)
     if not isinstance(feeds, LandedFeeds):
-        return wh.append(SILVER, obj.name, V.not_yet_stored(obj.build(feeds, existing, as_of), existing, obj.keys))
+        return wh.append(SILVER, obj.name, obj.new_rows(obj.build(feeds, existing, as_of), existing))
     new = {feed: feeds.after(feed, last_read(wh, obj.name, feed)) for feed in obj.feeds}
     if existing is not None and not any(new.values()):
         return 0
@@ -223,7 +227,7 @@ def load_object(obj: VaultObject, feeds: Feeds, wh: Warehouse, as_of: datetime)
         candidates = _rule_link(feeds, existing, as_of, wh.read_appended(SILVER, "LNK_BATCH_SENSOR"))
     else:
         candidates = obj.build(Feeds(feeds.spark, feeds.folder, lambda name: feeds.read(name, new[name])), None, as_of)
-    rows = wh.append(SILVER, obj.name, V.not_yet_stored(candidates, existing, obj.keys))
+    rows = wh.append(SILVER, obj.name, obj.new_rows(candidates, existing))
     for feed, parts in new.items():
         if parts:
             fs.touch(wh.spark, f"{wh.path(SILVER, obj.name)}/_read/{feed}/{parts[-1]}")

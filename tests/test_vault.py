@@ -119,3 +119,13 @@ def test_watermark_job_adds_only_new_batches(spark, odd):
     merged = second.merge(full, on="BATCH_ID", suffixes=("", "_ALL"))
     assert (merged.HK_BATCH == merged.HK_BATCH_ALL).all()
     assert (merged.LOAD_DATE == merged.LOAD_DATE_ALL).all()
+
+
+@pytest.mark.parametrize("name", ["HUB_LAB_TEST", "LNK_BATCH_SENSOR"])
+def test_a_rerun_shuffles_candidates_and_stored_keys_once(loads, name):
+    feeds, wh, *_ = loads
+    obj = next(o for o in silver.VAULT_OBJECTS if o.name == name)
+    stored = wh.read_appended(silver.SILVER, name).hint("merge")
+    new = obj.new_rows(obj.build(feeds, stored, None), stored)
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and new.count() == 0
