@@ -71,3 +71,11 @@ def test_feature_stream_equals_batch_features(spark, feeds, monkeypatch, merge_a
     for c in got.columns:
         a, b = got[c], exp[c]
         assert ((a - b).abs().fillna(0) < 1e-9).all() and (a.isna() == b.isna()).all(), c
+
+
+def test_vault_stream_reads_only_the_columns_it_needs(spark, odd, tmp_path, monkeypatch):
+    Feeds(spark, odd).sensor_readings.limit(5).write.parquet(str(tmp_path / "landing"))
+    seen = []
+    monkeypatch.setattr(S, "apply_to_vault", lambda batch, wh: seen.append(sorted(batch.columns)))
+    S.start_vault_stream(spark, str(tmp_path / "landing"), Warehouse(spark, str(tmp_path / "wh")), str(tmp_path / "state")).awaitTermination()
+    assert seen == [["BATCH_ID", "LOCATION", "SENSOR_ID", "SENSOR_TYPE", "_RAW_LOAD_TS"]]
