@@ -235,3 +235,11 @@ def test_removal_keeps_what_is_current(spark, odd, small_model, tmp_path, monkey
     monkeypatch.setattr(warehouse, "_OWN", set())  # as in another process
     jobs.run_full_refresh(spark, odd, folder)
     assert jobs.warehouse_health(spark, folder).count() == 4
+
+
+def test_a_refresh_trains_on_the_model_input_that_it_stores(spark, odd, tmp_path, monkeypatch, small_model):
+    given = []
+    monkeypatch.setattr(jobs, "ensure_trained", lambda *_, ml_input, **__: given.extend(ml_input.inputFiles()) or small_model)
+    log = jobs.run_full_refresh(spark, odd, str(tmp_path))
+    assert log.first().RUN_RESULT == "SUCCESS"
+    assert given and all("/FEATURE/FEAT_ML_INPUT/" in file for file in given)
