@@ -7,6 +7,8 @@ and the layer contents, not model quality.
 from __future__ import annotations
 
 import tempfile
+from threading import Barrier
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -243,3 +245,22 @@ def test_a_refresh_trains_on_the_model_input_that_it_stores(spark, odd, tmp_path
     log = jobs.run_full_refresh(spark, odd, str(tmp_path))
     assert log.first().RUN_RESULT == "SUCCESS"
     assert given and all("/FEATURE/FEAT_ML_INPUT/" in file for file in given)
+
+
+def test_tables_that_need_no_other_are_built_side_by_side(spark, monkeypatch, tmp_path):
+    together, read = Barrier(3, timeout=20), []
+
+    def replace(change, layer, name, rows, key):
+        if rows in ("quality", "financial", "enhanced"):
+            together.wait()  # fails unless all three are under way
+        else:
+            assert ctx.quality == "stored FEAT_BATCH_QUALITY_FEATURES"
+        read.append(rows)
+        return len(rows)
+
+    monkeypatch.setattr(warehouse.Change, "replace", replace)
+    monkeypatch.setattr(warehouse.Change, "read", lambda change, layer, name: f"stored {name}")
+    ctx = SimpleNamespace(**{frame: frame for frame in refresh.FEATURE_FRAMES})
+    counts = refresh._replace_all(ctx, Warehouse(spark, str(tmp_path)), refresh.FEATURE, refresh.FEATURE_FRAMES)
+    assert counts == [(name, len(frame)) for frame, name in refresh.FEATURE_FRAMES.items()]
+    assert set(read[3:]) == {"ml_input", "violations"}
