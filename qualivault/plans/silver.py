@@ -4,7 +4,8 @@
 then the rule link) with the function that proposes its candidate rows and
 the columns that identify a stored row.  ``load_vault`` appends to each object
 only the candidates it does not hold yet, so a load can be stopped after any
-object and simply run again.
+object and simply run again.  Objects of one kind don't depend on each other and are
+loaded side by side.
 
 Each object remembers the last part of its feeds that it has read.  From a
 warehouse's own raw tables it then reads later parts only, and nothing if there
@@ -14,8 +15,10 @@ are none.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +33,8 @@ from qualivault.sources import fs
 from qualivault.sources.feeds import Feeds
 
 SILVER = "SILVER"
+#: Most vault objects that are loaded at once.
+SIDE_BY_SIDE = 4
 
 
 @dataclass(frozen=True)
@@ -43,6 +48,11 @@ class VaultObject:
         """Candidates that the object does not hold yet.  Keys of hubs and links are never null."""
         return V.not_yet_stored(candidates, existing, self.keys, never_null=not self.name.startswith("SAT_"))
 
+    @property
+    def kind(self) -> str:
+        """HUB, SAT or LNK; RULES for the rule link, which is built from other links."""
+        return "RULES" if self.build is _rule_link else self.name.split("_")[0]
+
 
 def _hub(feed, key, hash_name, source):
     def build(feeds: Feeds, existing: DataFrame | None, as_of: datetime) -> DataFrame:
@@ -241,23 +251,28 @@ def last_read(wh: Warehouse, name: str, feed: str) -> str | None:
 
 def load_vault(feeds: Feeds, wh: Warehouse, as_of: datetime | None = None,
                stop_after: str | None = None, on_object=None) -> list[tuple[str, int]]:
-    """Load every vault object in order; returns (object, rows inserted) pairs.
+    """Load all hubs, then satellites, links and the rule link; returns (object, rows inserted) pairs.
 
-    ``stop_after`` stops the load (raising ``LoadStopped``) once that object is
-    loaded, to exercise restarts.  ``on_object(name, rows)`` observes progress.
+    ``stop_after`` stops the load (raising ``LoadStopped``) once that object and those
+    before it are loaded, to exercise restarts.  ``on_object(name, rows)`` observes progress.
     """
     as_of = as_of or utc_now()
+    last = VAULT_NAMES.index(stop_after) + 1 if stop_after else None
     done = []
-    for obj in VAULT_OBJECTS:
-        try:
-            n = load_object(obj, feeds, wh, as_of)
-        except Exception as err:
-            raise VaultLoadError(f"vault load failed at {obj.name}: {err}") from err
-        done.append((obj.name, n))
-        if on_object:
-            on_object(obj.name, n)
-        if stop_after == obj.name:
-            raise LoadStopped(obj.name)
+    for _, kind in groupby(VAULT_OBJECTS[:last], key=lambda obj: obj.kind):
+        with ThreadPoolExecutor(max_workers=SIDE_BY_SIDE) as pool:
+            loads = [(obj.name, pool.submit(load_object, obj, feeds, wh, as_of)) for obj in kind]
+            for name, load in loads:
+                try:
+                    n = load.result()
+                except Exception as err:
+                    pool.shutdown(wait=False, cancel_futures=True)
+                    raise VaultLoadError(f"vault load failed at {name}: {err}") from err
+                done.append((name, n))
+                if on_object:
+                    on_object(name, n)
+    if stop_after:
+        raise LoadStopped(stop_after)
     return done
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,3 +130,17 @@ def test_a_rerun_shuffles_candidates_and_stored_keys_once(loads, name):
     new = obj.new_rows(obj.build(feeds, stored, None), stored)
     plan = new._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2 and new.count() == 0
+
+
+def test_objects_of_one_kind_load_side_by_side(monkeypatch):
+    together, loaded = Barrier(2, timeout=20), []
+
+    def load(obj, feeds, wh, as_of):
+        if obj.name in ("HUB_BATCH", "HUB_PRODUCT", "LNK_BATCH_PRODUCT", "LNK_CUSTOMER_AGREEMENT"):
+            together.wait()  # fails unless both are under way
+        loaded.append(obj.kind)
+        return 1
+
+    monkeypatch.setattr(silver, "load_object", load)
+    assert [name for name, _ in silver.load_vault(None, None)] == silver.VAULT_NAMES
+    assert loaded == sorted(loaded, key=["HUB", "SAT", "LNK", "RULES"].index)
