@@ -141,3 +141,11 @@ def test_files_are_split_unless_a_text_goes_on_in_the_next_line(spark, tmp_path)
     broken.write_text('"X","Y"\n"1","first line\n\nthird line"\n')
     assert not ingest.has_line_breaks(spark, [str(plain)])
     assert ingest.has_line_breaks(spark, [str(plain), str(broken)])
+
+
+def test_delivered_values_are_written_out_for_rejected_rows_only(spark):
+    rows = spark.createDataFrame([("MAT-1", "1"), ("MAT-2", "one")], "MATERIAL_ID string, QUANTITY string")
+    landed = ingest.typed_landing(rows, SPEC)
+    plan = landed._jdf.queryExecution().analyzed().toString()
+    assert plan.count("to_json(") == plan.count("THEN to_json(") > 0
+    assert [r.DELIVERED_VALUES for r in landed.orderBy("MATERIAL_ID").collect()] == [None, '{"MATERIAL_ID":"MAT-2","QUANTITY":"one"}']
